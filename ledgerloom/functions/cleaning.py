@@ -153,7 +153,7 @@ def repair_code_once(c: Column | str) -> Column:
     c = _col(c)
     scientific = is_number_text(c) & F.lower(c).rlike("e[+-]")
     as_double = c.try_cast("double")
-    whole = F.floor(as_double) == as_double
+    whole = (as_double % F.lit(1.0)) == 0
     whole_text = c.try_cast("decimal(38,0)").cast("string")
     fraction_text = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
     expanded = (F.when(whole, whole_text)

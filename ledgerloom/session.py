@@ -40,14 +40,17 @@ def build_session(master: str | None = None, app_name: str = "ledgerloom",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared working folder: the checkpoint directory of the session.
+    """The cluster's shared working folder for staged tables and streaming progress.
 
-    Jobs write staged tables and streaming progress under it, never to a
-    machine-local temporary folder.
+    This is the session's checkpoint directory (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``); when none is set, the SQL warehouse folder,
+    which a cluster also keeps on shared storage. Never a machine-local temp folder.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir", None)
     if not path:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
