@@ -50,12 +50,18 @@ def _stage(store: TableStore, name: str, checked: DataFrame) -> tuple[str, Stage
     each side from the written data (partition values only, no column data is read)."""
     path = store.staging_path(name)
     status = F.when(F.col("accepted"), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
-    checked.withColumn(STATUS, status).drop("accepted").write.partitionBy(STATUS).parquet(path)
+    staged = checked.withColumn(STATUS, status).drop("accepted")
+    staged.write.partitionBy(STATUS).parquet(path)
     counts = {r[STATUS]: r["count"]
-              for r in store.spark.read.parquet(path).groupBy(STATUS).count().collect()}
+              for r in _read_stage(store, path, staged).groupBy(STATUS).count().collect()}
     return path, StageCounts(counts.get(ACCEPTED, 0), counts.get(REJECTED, 0))
 
 
+def _read_stage(store: TableStore, path: str, staged: DataFrame) -> DataFrame:
+    """Staged rows with their known schema (an empty stage holds no data files)."""
+    return store.spark.read.schema(staged.schema).parquet(path)
+
+
 def _summary(store: TableStore, counts: StageCounts, loaded: bool) -> DataFrame:
     processed, inserted = counts.processed, (counts.accepted if loaded else 0)
     errors = counts.rejected
@@ -192,7 +198,7 @@ def load_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
     path, counts = _stage(store, table, checked)
     _commit_rejects(store, f"{table}_quarantine", path, counts,
                     ["source_file", "row_no", "reasons"])
-    staged = store.spark.read.parquet(path)
+    staged = _read_stage(store, path, checked.drop("accepted").withColumn(STATUS, F.lit("")))
     totals = staged.agg(
         F.coalesce(F.sum("debit_value"), F.lit(0)).cast("decimal(38,2)").alias("total_debit"),
         F.coalesce(F.sum("credit_value"), F.lit(0)).cast("decimal(38,2)").alias("total_credit"),
