@@ -198,9 +198,24 @@ def parse_date(c: Column | str, formats: tuple[str, ...] = specs.LEDGER_DATE_FOR
 
     Month abbreviations match in any case and impossible dates fail. Parsing is done
     in the session time zone and converted back in it, so wall-clock values are kept.
+    With the default formats each text is only tried against the formats its shape
+    allows ('/' -> month-first; ':' -> date and time; day then letters -> day-month
+    names; otherwise ISO date), in the same order, so the first match is unchanged
+    while most rows need a single parse attempt.
     """
     s = strip(c)
-    return F.coalesce(*[F.try_to_timestamp(s, F.lit(f)) for f in formats]).cast("timestamp_ntz")
+
+    def attempt(*fmts: str) -> Column:
+        return F.coalesce(*[F.try_to_timestamp(s, F.lit(f)) for f in fmts])
+
+    if tuple(formats) != specs.LEDGER_DATE_FORMATS:
+        return attempt(*formats).cast("timestamp_ntz")
+    iso, iso_time, day_name_short, day_name_long, month_first = formats
+    parsed = (F.when(s.contains("/"), attempt(month_first))
+              .when(s.contains(":"), attempt(iso_time))
+              .when(s.rlike("^[0-9]{1,2}-[A-Za-z]"), attempt(day_name_short, day_name_long))
+              .otherwise(attempt(iso)))
+    return parsed.cast("timestamp_ntz")
 
 
 def safe_name(c: Column | str) -> Column:

@@ -157,13 +157,10 @@ def upsert_expense(monthly_grid: DataFrame, store: TableStore,
                    table: str = "expense") -> UpsertResult:
     """Merge the monthly metric sheets into the stored expense table in one step."""
     current = store.read(table)
-    counts = mg.upsert_counts(monthly_grid, current)
     latest = mg.latest_per_key(mg.valid_source_rows(monthly_grid))
-    result = mg.upsert(current, latest)
-    counts_row = store.spark.createDataFrame([counts.first().asDict()],
-                                             "updates bigint, inserts bigint, dropped bigint, "
-                                             "skipped_files bigint")
-    out = store.replace(table, result)
+    out = store.replace(table, mg.upsert(current, latest))
+    # Segments are immutable, so the counts still see the version before the merge.
+    counts_row = mg.upsert_counts(monthly_grid, current)
     skipped = mg.sheet_status(monthly_grid).where(~F.col("ok")).select("source_file", "sheet")
     dropped = mg.source_rows(monthly_grid).where(~F.col("key_ok")).select("source_file", "row_no")
     return UpsertResult(out, counts_row, skipped, dropped)

@@ -11,29 +11,37 @@ A job writes its segment first and commits a new manifest only after the segment
 write job succeeded, so readers see either the old or the new version, never a
 partial one, and a failed write leaves the previous version readable. Manifests
 are written by Spark's own commit protocol, so a manifest folder only becomes visible
-once complete. An existing Parquet dataset can be registered as version 0 without
-copying it; it is only read, never modified.
+once complete. An existing Parquet dataset can be registered as a table's starting
+content without copying it; it is only read, never modified.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from ledgerloom.session import shared_dir
 
-_MANIFEST_ROW = "segments array<string>, columns array<string>"
-_MANIFEST_SCHEMA = "segments array<string>, columns array<string>, version int"
+_MANIFEST_ROW = "segments array<string>, columns array<string>, schema string"
+_MANIFEST_SCHEMA = "segments array<string>, columns array<string>, schema string, version int"
 
 
 @dataclass
 class TableStore:
     spark: SparkSession
     root: str
+    # Starting content of tables with no committed version yet (never written to).
+    bases: dict[str, tuple[str, list[str] | None]] = field(default_factory=dict)
+    # Manifests this instance has read or committed, so metadata is read once per job.
+    _known: dict[str, tuple[int, list[str], list[str] | None]] = field(default_factory=dict)
+    # Schema of each table's rows, used when every segment of a version is empty.
+    _schemas: dict[str, str | None] = field(default_factory=dict)
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -42,15 +50,27 @@ class TableStore:
         return f"{self._table_dir(name)}/log"
 
     def current(self, name: str) -> tuple[int, list[str], list[str] | None] | None:
-        """(version, segments, columns) of the latest committed version, or None."""
+        """(version, segments, columns) of the latest committed version, or None.
+
+        A registered base counts as version -1 until the first commit.
+        """
+        if name in self._known:
+            return self._known[name]
         try:
             log = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._log(name))
         except AnalysisException:
-            return None
-        row = log.orderBy(F.col("version").desc()).first()
+            row = None
+        else:
+            row = log.orderBy(F.col("version").desc()).first()
         if row is None:
+            if name in self.bases:
+                path, columns = self.bases[name]
+                return -1, [path], columns
             return None
-        return int(row.version), list(row.segments), (list(row.columns) if row.columns else None)
+        state = int(row.version), list(row.segments), (list(row.columns) if row.columns else None)
+        self._known[name] = state
+        self._schemas[name] = row.schema
+        return state
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -61,7 +81,17 @@ class TableStore:
         if state is None:
             raise KeyError(f"no stored table {name!r} under {self.root}")
         _, segments, columns = state
-        frames = [self.spark.read.parquet(s) for s in segments]
+        frames = []
+        for segment in segments:
+            try:
+                frames.append(self.spark.read.parquet(segment))
+            except AnalysisException:
+                continue  # a segment written from no rows holds no data files
+        if not frames:
+            schema = self._schemas.get(name)
+            if schema is None:
+                raise KeyError(f"stored table {name!r} has no rows and no recorded schema")
+            frames = [self.spark.createDataFrame([], StructType.fromJson(json.loads(schema)))]
         if columns:
             frames = [f.select(*columns) for f in frames]
         out = frames[0]
@@ -70,27 +100,35 @@ class TableStore:
         return out
 
     def _commit(self, name: str, version: int, segments: list[str],
-                columns: list[str] | None = None) -> None:
-        manifest = self.spark.createDataFrame([(segments, columns)], _MANIFEST_ROW)
+                columns: list[str] | None = None, schema: str | None = None) -> None:
+        schema = schema or self._schemas.get(name)
+        manifest = self.spark.createDataFrame([(segments, columns, schema)], _MANIFEST_ROW)
         (manifest.coalesce(1).write.mode("errorifexists")
          .json(f"{self._log(name)}/version={version}"))
+        self._known[name] = (version, list(segments), columns)
+        self._schemas[name] = schema
 
     def register(self, name: str, path: str, columns: list[str] | None = None) -> None:
-        """Make an existing Parquet dataset version 0 of ``name`` (read-only, no copy)."""
-        if self.current(name) is None:
-            self._commit(name, 0, [path], columns)
+        """Use an existing Parquet dataset as the content of ``name`` until the first
+        commit (read-only, no copy, no job)."""
+        self.bases[name] = (path, columns)
 
     def commit_segment(self, name: str, segment: str, columns: list[str] | None = None,
-                       append: bool = False) -> DataFrame:
+                       append: bool = False, schema: StructType | None = None) -> DataFrame:
         """Commit an already written Parquet folder as the new content of ``name`` (or,
-        with ``append``, as an added segment). Used after a job staged and checked it."""
+        with ``append``, as an added segment). Used after a job staged and checked it.
+        ``schema`` (of the segment's rows) lets an empty table be read back."""
         state = self.current(name)
+        schema_json = schema.json() if schema is not None else None
         if state is None:
-            self._commit(name, 0, [segment], columns)
+            self._commit(name, 0, [segment], columns, schema_json)
+        elif state[0] < 0:
+            self._commit(name, 0, (state[1] + [segment]) if append else [segment],
+                         columns or state[2], schema_json)
         elif append:
-            self._commit(name, state[0] + 1, state[1] + [segment], columns or state[2])
+            self._commit(name, state[0] + 1, state[1] + [segment], columns or state[2], schema_json)
         else:
-            self._commit(name, state[0] + 1, [segment], columns)
+            self._commit(name, state[0] + 1, [segment], columns, schema_json)
         return self.read(name)
 
     def staging_path(self, name: str) -> str:
@@ -105,12 +143,12 @@ class TableStore:
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the whole content of ``name`` in one step; returns the new version."""
         segment = self._write_segment(name, df)
-        return self.commit_segment(name, segment)
+        return self.commit_segment(name, segment, schema=df.schema)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add ``df``'s rows to ``name``; earlier rows stay. Returns the new version."""
         segment = self._write_segment(name, df)
-        return self.commit_segment(name, segment, append=True)
+        return self.commit_segment(name, segment, append=True, schema=df.schema)
 
     def write_new(self, name: str, df: DataFrame) -> DataFrame:
         """Write a side table (rejects, reports) as a fresh version of ``name``."""
