@@ -1,0 +1,225 @@
+"""Write rows as .xlsx workbooks on the executors: month exports and grid exports.
+
+A workbook is one zip file, so one task must assemble it, but no task ever holds a
+whole group of rows. Rows are first ranked inside their workbook without a global
+sort (per-file counts give offsets; ranks run within one file), then cut into sheet
+parts of at most the sheet row limit. Each part is rendered to sheet XML by its own
+task into the shared folder, and a final task per workbook zips its parts by
+streaming them from storage. Strings are written inline, so no workbook-wide string
+table is needed.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import math
+import os
+import re
+import zipfile
+from xml.sax.saxutils import escape
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerloom import specs
+from ledgerloom.session import ship_package
+from ledgerloom.sinks.writers import month_labels
+
+_CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]|_x[0-9A-Fa-f]{4}_")
+
+_CONTENT_TYPES = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+    '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+    '<Default Extension="xml" ContentType="application/xml"/>'
+    '<Override PartName="/xl/workbook.xml" '
+    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+    "{sheets}</Types>")
+_SHEET_TYPE = ('<Override PartName="/xl/worksheets/sheet{n}.xml" '
+               'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>')
+_ROOT_RELS = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
+    'relationships/officeDocument" Target="xl/workbook.xml"/></Relationships>')
+_WORKBOOK = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+    'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
+    "{sheets}</sheets></workbook>")
+_WORKBOOK_RELS = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+    "{rels}</Relationships>")
+_SHEET_HEAD = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+               '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+               "<sheetData>")
+_SHEET_TAIL = "</sheetData></worksheet>"
+
+
+def _column_letters(i: int) -> str:
+    out = ""
+    i += 1
+    while i:
+        i, r = divmod(i - 1, 26)
+        out = chr(65 + r) + out
+    return out
+
+
+def _cell_text(text: str) -> str:
+    """XML-safe text; characters XML cannot hold (and literal escapes) as _xHHHH_."""
+    return escape(_CONTROL.sub(
+        lambda m: "_x005F" + m.group(0)[2:] if m.group(0).startswith("_x")
+        else f"_x{ord(m.group(0)):04X}_", text))
+
+
+def render_row(row_no: int, values: list) -> str:
+    cells = []
+    for i, v in enumerate(values):
+        if v is None or (isinstance(v, float) and math.isnan(v)):
+            continue
+        ref = f"{_column_letters(i)}{row_no}"
+        if isinstance(v, bool) or not isinstance(v, (int, float)):
+            cells.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">'
+                         f"{_cell_text(str(v))}</t></is></c>")
+        elif isinstance(v, float) and math.isinf(v):
+            cells.append(f'<c r="{ref}" t="inlineStr"><is><t>{"inf" if v > 0 else "-inf"}</t></is></c>')
+        else:
+            cells.append(f'<c r="{ref}"><v>{repr(float(v)) if isinstance(v, float) else v}</v></c>')
+    return f'<row r="{row_no}">' + "".join(cells) + "</row>"
+
+
+def assemble(path: str, sheet_parts: list[tuple[str, str]]) -> None:
+    """Zip rendered sheet XML files (name, local path) into one workbook at ``path``."""
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("[Content_Types].xml", _CONTENT_TYPES.format(
+            sheets="".join(_SHEET_TYPE.format(n=i + 1) for i in range(len(sheet_parts)))))
+        z.writestr("_rels/.rels", _ROOT_RELS)
+        z.writestr("xl/workbook.xml", _WORKBOOK.format(sheets="".join(
+            f'<sheet name="{escape(name)}" sheetId="{i + 1}" r:id="rId{i + 1}"/>'
+            for i, (name, _) in enumerate(sheet_parts))))
+        z.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS.format(rels="".join(
+            f'<Relationship Id="rId{i + 1}" Type="http://schemas.openxmlformats.org/'
+            f'officeDocument/2006/relationships/worksheet" Target="worksheets/sheet{i + 1}.xml"/>'
+            for i in range(len(sheet_parts)))))
+        for i, (_, part) in enumerate(sheet_parts):
+            with z.open(f"xl/worksheets/sheet{i + 1}.xml", "w") as dst, open(part, "rb") as src:
+                while chunk := src.read(1 << 20):
+                    dst.write(chunk)
+
+
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def rank_within(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """1-based rank of each row inside ``group`` ordered by ``order`` (first column =
+    the file), without a global sort: per (group, file) counts give offsets, ranks run
+    within one file."""
+    file_col = order[0]
+    counts = df.groupBy(group, file_col).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, file_col,
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    in_file = Window.partitionBy(group, file_col).orderBy(*order[1:])
+    return (df.withColumn("_in_file", F.row_number().over(in_file))
+            .join(offsets, [group, file_col])
+            .withColumn("_rank", F.col("_offset") + F.col("_in_file"))
+            .drop("_offset", "_in_file"))
+
+
+def export_workbooks(rows: DataFrame, folder: str, label: str = "month",
+                     order: tuple[str, ...] = ("source_file", "row_no", "month_pos"),
+                     limit: int = specs.SHEET_DATA_ROW_LIMIT) -> DataFrame:
+    """One workbook per non-NULL label under ``folder``; returns the manifest
+    (month, file_name, rows, parts). Fails before writing if two labels share a name."""
+    ship_package(rows.sparkSession)
+    month_labels(rows, label)  # raises on a file-name collision
+    columns = rows.columns
+    data = rows.where(F.col(label).isNotNull())
+    ranked = rank_within(data, label, list(order)).withColumn(
+        "_part", ((F.col("_rank") - 1) / limit).cast("bigint"))
+    parts_dir = f"{folder.rstrip('/')}/_parts"
+    header = list(columns)
+
+    def render(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_rank")
+        name = safe_name_text(str(pdf[label].iloc[0]))
+        part = int(pdf["_part"].iloc[0])
+        path = _local(f"{parts_dir}/{name}/sheet{part + 1:05d}.xml")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as out:
+            out.write(_SHEET_HEAD)
+            out.write(render_row(1, header))
+            values = pdf[header].astype(object).where(pdf[header].notna(), None).values.tolist()
+            for i, vals in enumerate(values, start=2):
+                out.write(render_row(i, vals))
+            out.write(_SHEET_TAIL)
+        return pd.DataFrame({label: [pdf[label].iloc[0]], "part": [part], "path": [path],
+                             "rows": [len(pdf)]})
+
+    rendered = ranked.groupBy(label, "_part").applyInPandas(
+        render, f"{label} string, part bigint, path string, rows bigint")
+
+    def zip_parts(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("part")
+        name = safe_name_text(str(pdf[label].iloc[0]))
+        sheet = "Sheet1"
+        sheets = [(sheet if i == 0 else f"{sheet} ({i + 1})", p)
+                  for i, p in enumerate(pdf["path"])]
+        assemble(_local(f"{folder.rstrip('/')}/{name}.xlsx"), sheets)
+        return pd.DataFrame({"month": [pdf[label].iloc[0]], "file_name": [f"{name}.xlsx"],
+                             "rows": [int(pdf["rows"].sum())], "parts": [len(pdf)]})
+
+    manifest = rendered.groupBy(label).applyInPandas(
+        zip_parts, "month string, file_name string, rows bigint, parts int")
+    # Write the manifest so the workbooks are produced once, then serve it from storage.
+    manifest_path = f"{folder.rstrip('/')}/_manifest"
+    manifest.write.mode("overwrite").parquet(manifest_path)
+    return rows.sparkSession.read.parquet(manifest_path)
+
+
+def safe_name_text(label: str) -> str:
+    """Python form of the file-safe label rule, for naming files inside tasks."""
+    return label.replace("/", "_").replace("\\", "_").replace(":", "_")
+
+
+def grid_to_workbooks(grid: DataFrame, folder: str) -> DataFrame:
+    """Write a grid (source_file, sheet, row_no, cells) back out as workbooks, one per
+    source_file, preserving sheet names, row numbers and cell texts. Returns
+    (source_file, path, sheets)."""
+    ship_package(grid.sparkSession)
+    sheets_dir = f"{folder.rstrip('/')}/_parts"
+
+    def render(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("row_no")
+        source, sheet = pdf["source_file"].iloc[0], pdf["sheet"].iloc[0]
+        key = hashlib.sha1(f"{source}\x00{sheet}".encode()).hexdigest()
+        path = _local(f"{sheets_dir}/{key}.xml")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as out:
+            out.write(_SHEET_HEAD)
+            for row_no, cells in zip(pdf["row_no"], pdf["cells"]):
+                out.write(render_row(int(row_no), [None if c is None else str(c) for c in cells]))
+            out.write(_SHEET_TAIL)
+        return pd.DataFrame({"source_file": [source], "sheet": [sheet], "path": [path]})
+
+    parts = grid.groupBy("source_file", "sheet").applyInPandas(
+        render, "source_file string, sheet string, path string")
+
+    def zip_book(pdf: pd.DataFrame) -> pd.DataFrame:
+        source = pdf["source_file"].iloc[0]
+        target = _local(f"{folder.rstrip('/')}/{source}")
+        if not target.endswith(".xlsx"):
+            target += ".xlsx"
+        assemble(target, list(zip(pdf["sheet"], pdf["path"])))
+        return pd.DataFrame({"source_file": [source], "path": [target], "sheets": [len(pdf)]})
+
+    out = parts.groupBy("source_file").applyInPandas(
+        zip_book, "source_file string, path string, sheets int")
+    manifest_path = f"{folder.rstrip('/')}/_manifest"
+    out.write.mode("overwrite").parquet(manifest_path)
+    return grid.sparkSession.read.parquet(manifest_path)
+

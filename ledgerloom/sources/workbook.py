@@ -1,0 +1,225 @@
+"""Decode a folder of .xlsx workbooks into a grid, on the executors.
+
+``spark.read.format("binaryFile")`` lists and reads the files; ``mapInArrow`` decodes
+each workbook inside its task with the standard library (``zipfile`` and a streaming
+XML parse), emitting one grid row per sheet row in bounded Arrow batches. A workbook
+cannot be split, so parallelism comes from the number of files; a file's rows are
+bounded by the sheet row limit.
+
+Cell rules: shared, inline and formula strings give their text; numbers give their
+shortest decimal form with a whole value losing its '.0'; cells formatted as dates
+give 'yyyy-MM-dd HH:mm:ss' (1900 and 1904 date systems); error cells give NULL;
+booleans give 'True' or 'False'. Missing cells inside a row are NULL, interior blank
+rows are empty lists, and trailing blank rows are dropped.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree.ElementTree import iterparse
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerloom.session import ship_package
+
+GRID_SCHEMA = "source_file string, sheet string, row_no bigint, cells array<string>"
+_ARROW_SCHEMA = pa.schema([("source_file", pa.string()), ("sheet", pa.string()),
+                           ("row_no", pa.int64()), ("cells", pa.list_(pa.string()))])
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+# Built-in number formats that display dates or times.
+_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_BATCH_ROWS = 8192
+
+
+def column_index(ref: str) -> int:
+    """0-based column of a cell reference such as 'AB12'."""
+    n = 0
+    for ch in ref:
+        if ch.isalpha():
+            n = n * 26 + (ord(ch.upper()) - 64)
+        else:
+            break
+    return n - 1
+
+
+def unescape(text: str) -> str:
+    """Undo the _xHHHH_ escapes spreadsheets use for characters XML cannot hold."""
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text)
+
+
+def number_text(value: str) -> str:
+    x = float(value)
+    if x.is_integer() and abs(x) < 1e16:
+        return str(int(x))
+    return repr(x)
+
+
+def serial_to_text(value: str, date1904: bool) -> str:
+    base = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
+    moment = base + dt.timedelta(days=float(value))
+    moment = (moment + dt.timedelta(microseconds=500_000)).replace(microsecond=0)
+    return moment.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def _is_date_format(code: str) -> bool:
+    code = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code.lower())
+    return any(ch in code for ch in "ymdhs")
+
+
+class _Workbook:
+    def __init__(self, data: bytes):
+        self.zip = zipfile.ZipFile(io.BytesIO(data))
+        names = set(self.zip.namelist())
+        self.shared = self._shared_strings() if "xl/sharedStrings.xml" in names else []
+        self.date_styles = self._date_styles() if "xl/styles.xml" in names else set()
+        self.date1904, self.sheets = self._sheets()
+
+    def _shared_strings(self) -> list[str]:
+        out = []
+        for _, el in iterparse(self.zip.open("xl/sharedStrings.xml")):
+            if el.tag == _MAIN + "si":
+                out.append(unescape("".join(t.text or "" for t in el.iter(_MAIN + "t"))))
+                el.clear()
+        return out
+
+    def _date_styles(self) -> set[int]:
+        custom: dict[int, str] = {}
+        styles: set[int] = set()
+        xf_index = 0
+        in_cell_xfs = False
+        for event, el in iterparse(self.zip.open("xl/styles.xml"), events=("start", "end")):
+            if el.tag == _MAIN + "numFmt" and event == "end":
+                custom[int(el.get("numFmtId"))] = el.get("formatCode", "")
+            elif el.tag == _MAIN + "cellXfs":
+                in_cell_xfs = event == "start"
+            elif el.tag == _MAIN + "xf" and in_cell_xfs and event == "end":
+                fmt = int(el.get("numFmtId", "0"))
+                if fmt in _DATE_FORMAT_IDS or (fmt in custom and _is_date_format(custom[fmt])):
+                    styles.add(xf_index)
+                xf_index += 1
+        return styles
+
+    def _sheets(self) -> tuple[bool, list[tuple[str, str]]]:
+        targets = {}
+        for _, el in iterparse(self.zip.open("xl/_rels/workbook.xml.rels")):
+            if el.tag == _PKG_REL + "Relationship":
+                target = el.get("Target").lstrip("/")
+                targets[el.get("Id")] = target if target.startswith("xl/") else "xl/" + target
+        date1904, sheets = False, []
+        for _, el in iterparse(self.zip.open("xl/workbook.xml")):
+            if el.tag == _MAIN + "workbookPr":
+                date1904 = el.get("date1904") in ("1", "true")
+            elif el.tag == _MAIN + "sheet":
+                sheets.append((el.get("name"), targets[el.get(_REL + "id")]))
+        return date1904, sheets
+
+    def _cell_text(self, c) -> str | None:
+        kind = c.get("t", "n")
+        if kind == "inlineStr":
+            node = c.find(_MAIN + "is")
+            return None if node is None else unescape("".join(t.text or "" for t in node.iter(_MAIN + "t")))
+        v = c.find(_MAIN + "v")
+        if v is None or v.text is None:
+            return None
+        if kind == "s":
+            return self.shared[int(v.text)]
+        if kind == "str":
+            return unescape(v.text)
+        if kind == "b":
+            return "True" if v.text.strip() == "1" else "False"
+        if kind == "e":
+            return None
+        if int(c.get("s", "0")) in self.date_styles:
+            return serial_to_text(v.text, self.date1904)
+        return number_text(v.text)
+
+    def rows(self, part: str) -> Iterator[tuple[int, list[str | None]]]:
+        """(row number, cells) for every row up to the last one holding a value."""
+        pending_blank: set[int] = set()
+        last = 0
+        for _, el in iterparse(self.zip.open(part)):
+            if el.tag != _MAIN + "row":
+                continue
+            row_no = int(el.get("r")) if el.get("r") else last + 1
+            cells: dict[int, str] = {}
+            position = -1
+            for c in el.iter(_MAIN + "c"):
+                position = column_index(c.get("r")) if c.get("r") else position + 1
+                text = self._cell_text(c)
+                if text is not None:
+                    cells[position] = text
+            el.clear()
+            if not cells:
+                pending_blank.add(row_no)
+                last = row_no
+                continue
+            pending_blank.update(range(last + 1, row_no))
+            for blank in sorted(pending_blank):
+                yield blank, []
+            pending_blank = set()
+            width = max(cells) + 1
+            yield row_no, [cells.get(i) for i in range(width)]
+            last = row_no
+
+
+def decode_workbook(path: str, data: bytes, sheets: set[str] | None = None
+                    ) -> Iterator[tuple[str, str, int, list[str | None]]]:
+    """Grid rows (source_file, sheet, row_no, cells) of one workbook's sheets."""
+    book = _Workbook(data)
+    for name, part in book.sheets:
+        if sheets is not None and name not in sheets:
+            continue
+        for row_no, cells in book.rows(part):
+            yield path, name, row_no, cells
+
+
+def _decode_batches(batches, sheets: set[str] | None, relative_to: str | None):
+    buffer: list[tuple] = []
+
+    def flush():
+        cols = list(zip(*buffer))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.string()),
+             pa.array(cols[2], pa.int64()), pa.array(cols[3], pa.list_(pa.string()))],
+            schema=_ARROW_SCHEMA)
+
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content").to_pylist()
+        for path, data in zip(paths, contents):
+            name = path
+            if relative_to and name.startswith(relative_to):
+                name = name[len(relative_to):].lstrip("/")
+            for row in decode_workbook(name, data, sheets):
+                buffer.append(row)
+                if len(buffer) >= _BATCH_ROWS:
+                    yield flush()
+                    buffer = []
+    if buffer:
+        yield flush()
+
+
+def read_workbooks(spark: SparkSession, folder: str, sheets: list[str] | None = None,
+                   glob: str = "*.xlsx", relative_names: bool = True) -> DataFrame:
+    """Decode every workbook under ``folder`` into grid rows.
+
+    ``sheets`` limits decoding to the named sheets (the others are skipped inside the
+    task); ``source_file`` is the path below ``folder`` when ``relative_names``.
+    """
+    ship_package(spark)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+    wanted = set(sheets) if sheets else None
+    prefix = None
+    if relative_names:
+        root = folder.rstrip("/")
+        prefix = root if root.startswith("file:") else "file:" + root if root.startswith("/") else root
+    return files.mapInArrow(lambda it: _decode_batches(it, wanted, prefix), GRID_SCHEMA)

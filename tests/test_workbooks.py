@@ -1,0 +1,100 @@
+"""Workbook codec: a grid written out and read back, hand-written sheet XML, and the
+month export manifest."""
+
+import io
+import os
+import uuid
+import zipfile
+
+from pyspark.sql import functions as F
+
+from ledgerloom.sinks.workbooks import export_workbooks, grid_to_workbooks
+from ledgerloom.sources.tables import load
+from ledgerloom.sources.workbook import decode_workbook, read_workbooks
+
+
+def trimmed(cells):
+    cells = list(cells)
+    while cells and cells[-1] is None:
+        cells.pop()
+    return cells
+
+
+def scratch(spark):
+    return os.path.join(spark.sparkContext.getCheckpointDir(), "books-" + uuid.uuid4().hex[:8])
+
+
+def test_grid_round_trip(spark, data_root):
+    grid = load(spark, os.path.join(data_root, "odd"), "budget_grid")
+    folder = scratch(spark)
+    grid_to_workbooks(grid, folder)
+    back = read_workbooks(spark, folder)
+    a = sorted(((r.source_file, r.sheet, r.row_no, trimmed(r.cells)) for r in back.collect()), key=repr)
+    # rows made only of blank cells come back as empty rows; trailing ones are dropped
+    expected = [(r.source_file, r.sheet, r.row_no, trimmed(r.cells)) for r in grid.collect()]
+    last_filled = {}
+    for f, s, n, c in expected:
+        if c:
+            last_filled[(f, s)] = max(last_filled.get((f, s), 0), n)
+    b = sorted(((f, s, n, c) for f, s, n, c in expected if n <= last_filled.get((f, s), 0)), key=repr)
+    assert a == b
+
+
+def _xlsx(sheet_xml: str, shared: list[str], styles: str, date1904=False) -> bytes:
+    buf = io.BytesIO()
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml",
+                   f'<workbook xmlns="{main}" xmlns:r="{rel}"><workbookPr date1904="{int(date1904)}"/>'
+                   f'<sheets><sheet name="Living cost merge" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId7" Target="worksheets/data.xml" Type="x"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">' + "".join(
+            f"<si><t>{s}</t></si>" if i % 2 == 0 else f"<si><r><t>{s[:1]}</t></r><r><t>{s[1:]}</t></r></si>"
+            for i, s in enumerate(shared)) + "</sst>")
+        z.writestr("xl/styles.xml", styles)
+        z.writestr("xl/worksheets/data.xml", f'<worksheet xmlns="{main}"><sheetData>{sheet_xml}</sheetData></worksheet>')
+    return buf.getvalue()
+
+
+def test_hand_written_sheet():
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    styles = (f'<styleSheet xmlns="{main}"><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/>'
+              '</numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/>'
+              '<xf numFmtId="4"/></cellXfs></styleSheet>')
+    sheet = ('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c></row>'
+             '<row r="3"><c r="A3"><v>12500</v></c><c r="B3"><v>12500.5</v></c>'
+             '<c r="C3" s="1"><v>45748</v></c><c r="D3" s="2"><v>45748.5</v></c>'
+             '<c r="E3" t="e"><v>#N/A</v></c><c r="F3" t="str"><f>A3*2</f><v>25000 baht</v></c>'
+             '<c r="G3" t="b"><v>1</v></c><c r="H3" t="inlineStr"><is><t>007</t></is></c>'
+             '<c r="I3" s="3"><v>7.0</v></c></row>'
+             '<row r="4"/><row r="5"><c r="A5"><f>SUM(A1:A3)</f></c></row>')
+    rows = list(decode_workbook("w.xlsx", _xlsx(sheet, ["Department Code", "Plan"], styles)))
+    assert rows == [
+        ("w.xlsx", "Living cost merge", 1, ["Department Code", None, "Plan"]),
+        ("w.xlsx", "Living cost merge", 2, []),
+        ("w.xlsx", "Living cost merge", 3, ["12500", "12500.5", "2025-04-01 00:00:00",
+                                            "2025-04-01 12:00:00", None, "25000 baht", "True", "007", "7"]),
+    ]
+    rows_1904 = list(decode_workbook("w.xlsx", _xlsx('<row r="1"><c r="A1" s="1"><v>0</v></c></row>',
+                                                     [], styles, date1904=True)))
+    assert rows_1904[0][3] == ["1904-01-01 00:00:00"]
+
+
+def test_month_export_manifest(spark, data_root):
+    from ledgerloom.operators import reshape as rs
+
+    grid = load(spark, os.path.join(data_root, "sf0.001"), "budget_grid")
+    rows = rs.derive_metrics(rs.budget_master(grid))
+    folder = scratch(spark)
+    manifest = export_workbooks(rows, folder, limit=20)
+    counts = {r.month: r["count"] for r in rows.where(F.col("month").isNotNull()).groupBy("month").count().collect()}
+    got = {r.month: (r.file_name, r.rows, r.parts) for r in manifest.collect()}
+    assert got == {m: (m.replace("/", "_").replace("\\", "_").replace(":", "_") + ".xlsx", n, -(-n // 20))
+                   for m, n in counts.items()}
+    some = next(iter(got.values()))
+    back = read_workbooks(spark, folder, glob=some[0]).collect()
+    assert len([r for r in back if r.row_no > 1]) == some[1]
+    assert len({r.sheet for r in back}) == some[2]
