@@ -110,3 +110,8 @@ def export_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     rows = rs.derive_metrics(rs.budget_master(_grid(spark, folder)))
     return export(rows, f"{store.root}/workbooks")
 
+
+
+def budget_files_missing_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Budget workbooks that have no sheet named as the reshape expects."""
+    return jobs.files_missing_sheet(_grid(spark, folder))

@@ -119,7 +119,13 @@ SELECT month, {safe_name('month')} || '.xlsx' AS file_name, count(*)::BIGINT AS
 FROM master WHERE month IS NOT NULL GROUP BY month
 """
 
+BUDGET_FILES_MISSING_SHEET_SQL = f"""
+SELECT source_file FROM budget_grid GROUP BY source_file
+HAVING count(*) FILTER (WHERE sheet = {q(specs.BUDGET_SHEET)}) = 0
+"""
+
 QUERIES = {
+    "budget_files_missing_sheet": BUDGET_FILES_MISSING_SHEET_SQL,
     "export_workbooks": EXPORT_WORKBOOKS_SQL,
     "plan_metrics": PLAN_METRICS_SQL,
     "unpivot_months": UNPIVOT_MONTHS_SQL,

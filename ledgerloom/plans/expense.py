@@ -177,3 +177,28 @@ def require_rows(spark: SparkSession, folder: str) -> DataFrame:
     return ex.require_rows(_sheet(spark, folder), _monthly(spark, folder),
                            load(spark, folder, "ledger_export"))
 
+
+
+def refresh_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Long-sheet rows the refresh would reject, with every broken rule."""
+    from pyspark.sql import functions as F
+
+    from ledgerloom.sources.catalog import column_rules
+
+    rules = column_rules(load(spark, folder, "column_catalog"), specs.EXPENSE_TABLE)
+    rows = ex.refresh_rows(_sheet(spark, folder), rules)
+    return rows.where(~F.col("accepted")).select(*KEYS, "reasons")
+
+
+def upsert_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly update rows dropped because a key part is missing after cleaning."""
+    from pyspark.sql import functions as F
+
+    return mg.source_rows(_monthly(spark, folder)).where(~F.col("key_ok")).select(*KEYS)
+
+
+def upsert_skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly update sheets skipped whole for a missing required header."""
+    from pyspark.sql import functions as F
+
+    return mg.sheet_status(_monthly(spark, folder)).where(~F.col("ok")).select("source_file", "sheet")

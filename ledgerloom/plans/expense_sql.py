@@ -55,6 +55,20 @@ def _violations(table: str) -> str:
     return " OR ".join(parts)
 
 
+def _reasons(table: str) -> str:
+    """SQL list of 'length:<column>' / 'null:<column>' for every rule the row breaks."""
+    parts = []
+    for name, typ in specs.EXPENSE_COLUMNS:
+        rule = f"FROM column_catalog WHERE table_name = {q(table)} AND column_name = {q(name)}"
+        if typ == "string":
+            limit = f"(SELECT character_maximum_length {rule})"
+            parts.append(f"CASE WHEN COALESCE({limit} <> -1 AND length({name}) > {limit}, false) "
+                         f"THEN {q('length:' + name)} END")
+        parts.append(f"CASE WHEN COALESCE((SELECT is_nullable {rule}) = 'NO' AND {name} IS NULL, false) "
+                     f"THEN {q('null:' + name)} END")
+    return "list_filter([" + ", ".join(parts) + "], lambda r: r IS NOT NULL)"
+
+
 REFRESH_ROWS = f"""
 {DISTINCT_SHEET},
 cleaned AS (SELECT source_file, row_no, {CLEANED_COLUMNS} FROM sheet),
@@ -294,7 +308,30 @@ refreshed AS (SELECT {EXPENSE_SELECT} FROM checked WHERE NOT rejected),
 {_upsert_sql('refreshed')}
 """
 
+REFRESH_REJECTS_SQL = f"""
+WITH {DISTINCT_SHEET},
+cleaned AS (SELECT source_file, row_no, {CLEANED_COLUMNS} FROM sheet),
+checked AS (SELECT source_file, row_no, {_reasons(specs.EXPENSE_TABLE)} AS reasons FROM cleaned)
+SELECT * FROM checked WHERE len(reasons) > 0
+"""
+
+UPSERT_DROPPED_ROWS_SQL = f"""
+WITH {MONTHLY_SOURCE}
+SELECT source_file, row_no FROM monthly_src
+WHERE month IS NULL OR cost_center_code IS NULL OR account_code IS NULL
+"""
+
+UPSERT_SKIPPED_FILES_SQL = f"""
+WITH {MONTHLY_SOURCE},
+sheets AS (SELECT DISTINCT source_file, sheet FROM monthly_grid)
+SELECT s.source_file, s.sheet FROM sheets s LEFT JOIN monthly_hdr h
+  ON s.source_file = h.source_file AND s.sheet = h.sheet WHERE NOT COALESCE(h.ok, false)
+"""
+
 QUERIES = {
+    "refresh_rejects": REFRESH_REJECTS_SQL,
+    "upsert_dropped_rows": UPSERT_DROPPED_ROWS_SQL,
+    "upsert_skipped_files": UPSERT_SKIPPED_FILES_SQL,
     "clean_text": CLEAN_TEXT_SQL,
     "clean_code": CLEAN_CODE_SQL,
     "parse_int": PARSE_INT_SQL,
