@@ -7,8 +7,6 @@ raises on bad input: unparseable text becomes NULL (or 0 where a job asks for it
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,14 +83,12 @@ def month_to_date(c: Column | str, year: int = specs.BUDGET_YEAR) -> Column:
     lower-cased text decides, so 'Summary' is March and 'Dec-Jan' is January.
     """
     s = clean_code(c)
-    number = F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
-    by_number = F.get(F.array(F.lit(None).cast("int"), *[F.lit(m) for m in range(1, 13)]), number)
+    months = F.array(F.lit(None).cast("int"), *[F.lit(m) for m in range(1, 13)])
+    by_number = F.get(months, F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int")))
     lowered = F.lower(s)
-    by_name = reduce(
-        lambda acc, item: acc.when(lowered.contains(item[1]), F.lit(item[0])),
-        list(enumerate(specs.MONTH_ABBREVIATIONS, start=1))[1:],
-        F.when(lowered.contains(specs.MONTH_ABBREVIATIONS[0]), F.lit(1)),
-    )
+    found = F.transform(F.array(*[F.lit(a) for a in specs.MONTH_ABBREVIATIONS]),
+                        lambda a: lowered.contains(a))
+    by_name = F.get(months, F.array_position(found, F.lit(True)).cast("int"))
     return F.make_date(F.lit(year), F.coalesce(by_number, by_name), F.lit(1))
 
 
@@ -118,19 +114,29 @@ def amount_text(c: Column | str) -> Column:
     return strip(F.regexp_replace(_col(c), ",", ""))
 
 
-def amount_value(c: Column | str) -> Column:
-    """Exact money value: blank or NULL -> 0, non-number -> 0, number rounded half away
-    from zero to 2 decimals; NULL only when it exceeds decimal(38,2)."""
-    t = amount_text(c)
+def amount_from_text(c: Column | str, text: Column | str) -> Column:
+    """amount_value, given the raw column and its prepared amount_text."""
+    t = _col(text)
     return (F.when(_col(c).isNull() | (t == ""), F.lit(0).cast("decimal(38,2)"))
             .when(is_number_text(t), t.try_cast("decimal(38,2)"))
             .otherwise(F.lit(0).cast("decimal(38,2)")))
 
 
+def overflow_from_text(text: Column | str) -> Column:
+    """amount_overflows, given the prepared amount_text."""
+    t = _col(text)
+    return F.coalesce(is_number_text(t) & t.try_cast("decimal(18,2)").isNull(), F.lit(False))
+
+
+def amount_value(c: Column | str) -> Column:
+    """Exact money value: blank or NULL -> 0, non-number -> 0, number rounded half away
+    from zero to 2 decimals; NULL only when it exceeds decimal(38,2)."""
+    return amount_from_text(c, amount_text(c))
+
+
 def amount_overflows(c: Column | str) -> Column:
     """True when the amount is a number that the stored decimal(18,2) cannot hold."""
-    t = amount_text(c)
-    return F.coalesce(is_number_text(t) & t.try_cast("decimal(18,2)").isNull(), F.lit(False))
+    return overflow_from_text(amount_text(c))
 
 
 def amount_stored(c: Column | str) -> Column:

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom import specs
 from ledgerloom.functions.cleaning import (
-    amount_overflows,
+    amount_from_text,
+    amount_text,
     amount_value,
+    overflow_from_text,
     parse_date,
     repair_code_once,
     split_period,
+    strip,
 )
 from ledgerloom.sources.catalog import ColumnRule, reasons_column, violation_checks
 
@@ -49,12 +52,18 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     the optimizer keeps the first pass as its own computed column.
     """
     period = split_period("period")
+    # Texts that several cleaners read are prepared once in their own projection.
+    lines = lines.withColumns({
+        "_date": strip("date"),
+        "_debit": amount_text("debit_accounted_amount"),
+        "_credit": amount_text("credit_accounted_amount"),
+    })
     first = lines.select(
         *LINE_KEYS, "period",
         period.getField("period_year").alias("period_year"),
         period.getField("period_month").alias("period_month"),
         period.getField("period_sort").alias("period_sort"),
-        parse_date("date").alias("date"),
+        parse_date("_date").alias("date"),
         "invoice_no", "account_code", "account_name",
         repair_code_once("sub_account_code").alias("sub_account_code"),
         F.col("department").alias("cost_center_code"),
@@ -63,10 +72,10 @@ def clean_lines(lines: DataFrame) -> DataFrame:
         F.col("issuance_dept").alias("issuanee_dept"),
         "supplier_code", "supplier_name",
         repair_code_once("supplier_site_code").alias("supplier_site_code"),
-        amount_value("debit_accounted_amount").alias("debit_value"),
-        amount_value("credit_accounted_amount").alias("credit_value"),
-        amount_overflows("debit_accounted_amount").alias("debit_overflow"),
-        amount_overflows("credit_accounted_amount").alias("credit_overflow"),
+        amount_from_text("debit_accounted_amount", "_debit").alias("debit_value"),
+        amount_from_text("credit_accounted_amount", "_credit").alias("credit_value"),
+        overflow_from_text("_debit").alias("debit_overflow"),
+        overflow_from_text("_credit").alias("credit_overflow"),
     )
     return first.withColumns({
         "sub_account_code": repair_code_once("sub_account_code"),

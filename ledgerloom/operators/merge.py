@@ -59,14 +59,16 @@ def source_rows(grid: DataFrame, header_row: int = specs.MONTHLY_HEADER_ROW) ->
     complete = F.forall(F.array(*[F.lit(h) for h in required]),
                         lambda h: F.array_contains(F.col("header"), h))
     rows = rows.where(complete)
-    raw = {name: column_by_header(header) for name, header in specs.MONTHLY_HEADERS}
-    out = rows.select(
+    # Pick each header's cell once; the cleaners below reference these columns.
+    raw = rows.select("source_file", "row_no", *[
+        column_by_header(header).alias(f"raw_{name}") for name, header in specs.MONTHLY_HEADERS])
+    out = raw.select(
         "source_file", "row_no",
-        month_to_date(raw["month"]).alias("month"),
-        clean_text(raw["cost_center_code"], specs.UPSERT_KEY_LENGTH).alias("cost_center_code"),
-        clean_text(raw["account_code"], specs.UPSERT_KEY_LENGTH).alias("account_code"),
-        strip(raw["account_code"]).alias("account_code_raw"),
-        *[parse_decimal(raw[m]).alias(m) for m in METRICS],
+        month_to_date("raw_month").alias("month"),
+        clean_text("raw_cost_center_code", specs.UPSERT_KEY_LENGTH).alias("cost_center_code"),
+        clean_text("raw_account_code", specs.UPSERT_KEY_LENGTH).alias("account_code"),
+        strip("raw_account_code").alias("account_code_raw"),
+        *[parse_decimal(f"raw_{m}").alias(m) for m in METRICS],
     )
     return out.withColumn("key_ok", F.col("month").isNotNull()
                           & F.col("cost_center_code").isNotNull()
