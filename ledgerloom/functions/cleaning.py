@@ -7,6 +7,8 @@ raises on bad input: unparseable text becomes NULL (or 0 where a job asks for it
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,9 +88,13 @@ def month_to_date(c: Column | str, year: int = specs.BUDGET_YEAR) -> Column:
     months = F.array(F.lit(None).cast("int"), *[F.lit(m) for m in range(1, 13)])
     by_number = F.get(months, F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int")))
     lowered = F.lower(s)
-    found = F.transform(F.array(*[F.lit(a) for a in specs.MONTH_ABBREVIATIONS]),
-                        lambda a: lowered.contains(a))
-    by_name = F.get(months, F.array_position(found, F.lit(True)).cast("int"))
+    # A CASE chain in calendar order (compiled code; a lambda over the names would be
+    # evaluated row by row outside code generation).
+    by_name = reduce(
+        lambda acc, item: acc.when(lowered.contains(item[1]), F.lit(item[0])),
+        list(enumerate(specs.MONTH_ABBREVIATIONS, start=1))[1:],
+        F.when(lowered.contains(specs.MONTH_ABBREVIATIONS[0]), F.lit(1)),
+    )
     return F.make_date(F.lit(year), F.coalesce(by_number, by_name), F.lit(1))
 
 

@@ -20,18 +20,27 @@ from pyspark.sql import functions as F
 
 from ledgerloom import specs
 from ledgerloom.functions.cleaning import clean_text, month_to_date, parse_decimal, strip
-from ledgerloom.sources.grid import column_by_header, data_rows, header_rows
+from ledgerloom.sources.grid import header_positions, header_rows
 
 KEYS = list(specs.UPSERT_KEYS)
 METRICS = list(specs.METRIC_COLUMNS)
 EXPENSE_NAMES = [name for name, _ in specs.EXPENSE_COLUMNS]
 
 
+def _by_header(grid: DataFrame, header_row: int, how: str) -> DataFrame:
+    """Data rows with the cell of every upsert header picked as ``raw_<name>``."""
+    names = dict(specs.MONTHLY_HEADERS)
+    positions = header_positions(grid, header_row, names)
+    rows = grid.where(F.col("row_no") > header_row).join(positions, ["source_file", "sheet"], how)
+    return rows.select("source_file", "row_no", "complete", *[
+        F.get(F.col("cells"), F.col(f"pos_{name}")).alias(f"raw_{name}") for name in names])
+
+
 def select_rename(grid: DataFrame, header_row: int = specs.MONTHLY_HEADER_ROW) -> DataFrame:
     """Monthly sheet cells picked by header name and given their stored names (raw text)."""
-    rows = data_rows(grid, header_row, how="left")
+    rows = _by_header(grid, header_row, "left")
     return rows.select("source_file", "row_no", *[
-        column_by_header(header).alias(name) for name, header in specs.MONTHLY_HEADERS])
+        F.col(f"raw_{name}").alias(name) for name, _ in specs.MONTHLY_HEADERS])
 
 
 def sheet_status(grid: DataFrame, header_row: int = specs.MONTHLY_HEADER_ROW) -> DataFrame:
@@ -54,14 +63,7 @@ def source_rows(grid: DataFrame, header_row: int = specs.MONTHLY_HEADER_ROW) ->
 
     Adds ``key_ok`` (no key part NULL) and ``account_code_raw`` (stripped, uncut).
     """
-    rows = data_rows(grid, header_row, how="inner")
-    required = [h for _, h in specs.MONTHLY_HEADERS]
-    complete = F.forall(F.array(*[F.lit(h) for h in required]),
-                        lambda h: F.array_contains(F.col("header"), h))
-    rows = rows.where(complete)
-    # Pick each header's cell once; the cleaners below reference these columns.
-    raw = rows.select("source_file", "row_no", *[
-        column_by_header(header).alias(f"raw_{name}") for name, header in specs.MONTHLY_HEADERS])
+    raw = _by_header(grid, header_row, "inner").where("complete")
     out = raw.select(
         "source_file", "row_no",
         month_to_date("raw_month").alias("month"),

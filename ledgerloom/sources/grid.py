@@ -49,6 +49,23 @@ def budget_rows(grid: DataFrame, sheet: str = specs.BUDGET_SHEET,
     return data_rows(grid, header_row, sheet, how="left")
 
 
+def header_positions(grid: DataFrame, header_row: int, names: dict[str, str],
+                     sheet: str | None = None) -> DataFrame:
+    """Per sheet: the 0-based position of the leftmost header cell equal to each name
+    (-1 when absent) as ``pos_<key>``, plus ``complete`` (every name present).
+
+    Computed once per sheet on its header row, so data rows only index their cells.
+    """
+    headers = header_rows(grid, header_row, sheet)
+    pos = {key: (F.array_position(F.col("header"), F.lit(name)) - 1).cast("int")
+           for key, name in names.items()}
+    complete = F.lit(True)
+    for key, name in names.items():
+        complete = complete & F.array_contains(F.col("header"), F.lit(name))
+    return headers.select(*SHEET_KEYS, *[p.alias(f"pos_{k}") for k, p in pos.items()],
+                          complete.alias("complete"))
+
+
 def column_by_header(name: str, header: str = "header", cells: str = "cells") -> Column:
     """Cell under the leftmost header cell equal to ``name`` (exact); NULL if absent."""
     pos = F.array_position(F.col(header), F.lit(name))
