@@ -25,9 +25,7 @@ from ledgerloom.sources.catalog import ColumnRule, reasons_column, violation_che
 
 LINE_KEYS = ("source_file", "row_no")
 LEDGER_NAMES = tuple(name for name, _ in specs.LEDGER_COLUMNS)
-# Export column -> stored column, where the name changes.
-RENAMES = {"department": "cost_center_code", "department_name": "cost_center_name",
-           "issuance_dept": "issuanee_dept"}
+# Codes that spreadsheets mangle into scientific notation or a trailing '.0'.
 REPAIRED_CODES = ("sub_account_code", "supplier_site_code")
 
 
@@ -80,12 +78,13 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return first.withColumns({
         "sub_account_code": repair_code_once("sub_account_code"),
         "supplier_site_code": repair_code_once("supplier_site_code"),
-        "debit_accounted_amount": _stored(F.col("debit_value")),
-        "credit_accounted_amount": _stored(F.col("credit_value")),
+        "debit_accounted_amount": stored_amount(F.col("debit_value")),
+        "credit_accounted_amount": stored_amount(F.col("credit_value")),
     })
 
 
-def _stored(value: F.Column) -> F.Column:
+def stored_amount(value: F.Column) -> F.Column:
+    """An exact amount as the ledger stores it: decimal(18,2), NULL when 0 or too large."""
     v = value.try_cast("decimal(18,2)")
     return F.when(v != 0, v)
 

@@ -6,7 +6,7 @@ the whole scan -> unpivot -> project runs as one codegen stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import specs
@@ -85,6 +85,18 @@ def plan_metrics(grid: DataFrame) -> DataFrame:
     )
 
 
+def add_missing_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add every absent column of ``columns`` (name -> Spark type) as typed NULLs."""
+    return df.withColumns({name: F.lit(None).cast(typ) for name, typ in columns.items()
+                           if name not in df.columns})
+
+
+def reorder_columns(df: DataFrame, order: list[str]) -> DataFrame:
+    """Columns in the order given, ignoring names the frame lacks; the rest follow."""
+    first = [c for c in order if c in df.columns]
+    return df.select(*first, *[c for c in df.columns if c not in first])
+
+
 def filter_month(sheet: DataFrame, label: str, column: str = "month") -> DataFrame:
     """Rows whose month label equals ``label`` exactly."""
     return sheet.where(F.col(column) == F.lit(label))
@@ -100,12 +112,7 @@ def distinct_months(sheet: DataFrame, column: str = "month") -> DataFrame:
              .groupBy(column)
              .agg(F.min(F.struct("source_file", "row_no")).alias("first")))
     return first.select(
-        column, F.row_number().over(_window_by("first")).cast("int").alias("first_seen"))
-
-
-def _window_by(*cols: str):
-    from pyspark.sql import Window
-    return Window.orderBy(*cols)
+        column, F.row_number().over(Window.orderBy("first")).cast("int").alias("first_seen"))
 
 
 def month_major_order(grid: DataFrame) -> DataFrame:
@@ -116,8 +123,6 @@ def month_major_order(grid: DataFrame) -> DataFrame:
     per-file counts (one row per file) meet in a window; the per-file rank runs within
     one file, bounded by the sheet's row limit.
     """
-    from pyspark.sql import Window
-
     rows = budget_rows(grid).select("source_file", "row_no")
     per_file = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
     running = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)

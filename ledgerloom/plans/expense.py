@@ -29,28 +29,34 @@ def _distinct_sheet(spark: SparkSession, folder: str) -> DataFrame:
 # --- cleaners over the long sheet --------------------------------------------
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Department codes and account names of each sheet row, trimmed, blanks as NULL, cut to 20 and 100 characters."""
     return _distinct_sheet(spark, folder).select(
         *KEYS, fc.clean_text("department_code", 20).alias("department_code"),
         fc.clean_text("account_name", 100).alias("account_name"))
 
 
 def clean_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Account codes of each sheet row, trimmed and blanks as NULL, never cut."""
     return _distinct_sheet(spark, folder).select(*KEYS, fc.clean_code("account_code").alias("account_code"))
 
 
 def parse_int(spark: SparkSession, folder: str) -> DataFrame:
+    """Item numbers of each sheet row as integers (plain decimal text, truncated)."""
     return _distinct_sheet(spark, folder).select(*KEYS, fc.parse_int("item_no").alias("item_no"))
 
 
 def parse_decimal(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan amounts of each sheet row as doubles; unparseable text is NULL."""
     return _distinct_sheet(spark, folder).select(*KEYS, fc.parse_decimal("plan").alias("plan"))
 
 
 def coerce_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan amounts of each sheet row as doubles, 0 when unparseable (as the reshape does)."""
     return _distinct_sheet(spark, folder).select(*KEYS, fc.coerce_plan("plan").alias("plan"))
 
 
 def month_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Month labels of each sheet row as the first day of that month in the budget year."""
     return _distinct_sheet(spark, folder).select(*KEYS, fc.month_to_date("month").alias("month"))
 
 
@@ -60,18 +66,22 @@ def apply_cleaning_spec(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_month(spark: SparkSession, folder: str, label: str = "April") -> DataFrame:
+    """Sheet rows whose month label equals ``label`` exactly."""
     return rs.filter_month(_sheet(spark, folder), label)
 
 
 def distinct_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct month labels numbered in order of first appearance."""
     return rs.distinct_months(_sheet(spark, folder))
 
 
 def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned upsert keys of each sheet row, rows with a missing key part removed."""
     return ex.drop_null_keys(_sheet(spark, folder))
 
 
 def align_to_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet columns paired with the stored expense columns present in the catalog."""
     return ex.align_to_target(spark, _sheet(spark, folder).columns,
                               load(spark, folder, "column_catalog"))
 
@@ -79,18 +89,22 @@ def align_to_target(spark: SparkSession, folder: str) -> DataFrame:
 # --- stored expense table -----------------------------------------------------
 
 def normalize_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored expense table with NaN turned into NULL in plan and metrics."""
     return ex.normalize_nulls(load(spark, folder, "expense"))
 
 
 def derive_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored expense table with the five metrics recomputed from plan."""
     return rs.derive_metrics(load(spark, folder, "expense"))
 
 
 def plan_by_cost_center(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and plan per cost centre and month of the stored expense table."""
     return ex.plan_by_cost_center(load(spark, folder, "expense"))
 
 
 def plan_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan against actual net spend per month, cost centre and account."""
     return ex.plan_vs_actual(load(spark, folder, "expense"), load(spark, folder, "ledger"))
 
 
@@ -139,41 +153,50 @@ def _monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_rename(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert columns of the monthly sheets picked by header and renamed (raw text)."""
     return mg.select_rename(_monthly(spark, folder))
 
 
 def require_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Required headers missing from each monthly sheet."""
     required = tuple(h for _, h in specs.MONTHLY_HEADERS)
     return gd.require_columns(_monthly(spark, folder), required)
 
 
 def last_write_wins(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per update key: the metrics of the latest sheet row."""
     return mg.latest_per_key(mg.valid_source_rows(_monthly(spark, folder)))
 
 
 def update_matched(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored expense table with matching keys' metrics overwritten, flagged."""
     latest = mg.latest_per_key(mg.valid_source_rows(_monthly(spark, folder)))
     return mg.update_matched(load(spark, folder, "expense"), latest)
 
 
 def insert_unmatched(spark: SparkSession, folder: str) -> DataFrame:
+    """Update keys that match no stored row, with their metrics."""
     latest = mg.latest_per_key(mg.valid_source_rows(_monthly(spark, folder)))
     return mg.insert_unmatched(load(spark, folder, "expense"), latest)
 
 
 def upsert_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Updates, inserts, dropped rows and skipped sheets of one upsert."""
     return mg.upsert_counts(_monthly(spark, folder), load(spark, folder, "expense"))
 
 
 def upsert_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Per update key, the number of stored rows it overwrites."""
     return mg.key_fanout(_monthly(spark, folder), load(spark, folder, "expense"))
 
 
 def long_code_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Update rows whose account code is cut to 20 characters, and whether the cut key matches."""
     return mg.long_code_misses(_monthly(spark, folder), load(spark, folder, "expense"))
 
 
 def require_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-row count per load input and whether a job may start on it."""
     return ex.require_rows(_sheet(spark, folder), _monthly(spark, folder),
                            load(spark, folder, "ledger_export"))
 

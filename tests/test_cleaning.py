@@ -103,3 +103,14 @@ def test_na_tokens(spark):
     df = spark.createDataFrame([(["NaN", " NaN", "007", "", "#N/A", None, "nan "],)], "cells array<string>")
     got = df.select(fc.na_tokens_to_null("cells").alias("c")).first().c
     assert got == [None, " NaN", "007", None, None, None, "nan "]
+
+
+def test_add_and_reorder_columns(spark):
+    from ledgerloom.operators.reshape import add_missing_columns, reorder_columns
+
+    df = spark.createDataFrame([("a", 1.0)], "b string, plan double")
+    out = reorder_columns(add_missing_columns(df, {"plan": "double", "ratio_plan_MC": "double"}),
+                          ["ratio_plan_MC", "missing", "b"])
+    assert out.columns == ["ratio_plan_MC", "b", "plan"]
+    assert out.first().asDict() == {"ratio_plan_MC": None, "b": "a", "plan": 1.0}
+    assert dict(out.dtypes)["ratio_plan_MC"] == "double"
