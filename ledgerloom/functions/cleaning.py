@@ -171,8 +171,8 @@ def repair_code_once(c: Column | str) -> Column:
     expanded = (F.when(whole, whole_text)
                 .when(F.abs(as_double) >= F.lit(1e-4), fraction_text))
     repaired = F.when(scientific, F.coalesce(expanded, c)).otherwise(c)
-    return F.when(repaired.endswith(".0"),
-                  repaired.substr(F.lit(1), F.length(repaired) - 2)).otherwise(repaired)
+    # Drop one trailing '.0'; '\z' anchors at the very end even if the text ends in a newline.
+    return F.regexp_replace(repaired, r"\.0\z", "")
 
 
 def repair_code(c: Column | str, times: int = 2) -> Column:
