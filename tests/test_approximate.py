@@ -3,12 +3,17 @@
 import math
 import os
 
+import pytest
+
 from ledgerloom.plans import ledger
+
+SCALES = ["sf0.001", "sf0.01", "sf0.1", "odd"]
 from support import duck
 
 
-def test_distinct_counts_within_bound(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("scale", SCALES)
+def test_distinct_counts_within_bound(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
     got = {r.period_sort: r for r in ledger.ledger_distinct_approx(spark, folder).collect()}
     _, exact = duck(folder, "SELECT period_sort, count(DISTINCT invoice_no), count(DISTINCT supplier_code), "
                             "count(*) FROM ledger GROUP BY ALL")
@@ -23,8 +28,9 @@ def test_distinct_counts_within_bound(spark, data_root):
                 assert abs(est - true) <= 0.05 * true
 
 
-def test_quantiles_within_rank_bound(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("scale", SCALES)
+def test_quantiles_within_rank_bound(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
     got = {r.account_code: r for r in ledger.ledger_amount_quantiles(spark, folder).collect()}
     _, rows = duck(folder, "SELECT account_code, list(CAST(debit_accounted_amount AS DOUBLE) ORDER BY "
                            "debit_accounted_amount) FROM ledger WHERE debit_accounted_amount IS NOT NULL "
