@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import specs
 from ledgerloom.functions.cleaning import clean_text, coerce_plan, metric, month_to_date
+from ledgerloom.operators.ordering import running_offsets
 from ledgerloom.sources.grid import budget_rows, cell, column_by_header
 
 MASTER_ORDER = ("source_file", "row_no", "month_pos") + specs.BUDGET_ID_COLUMNS + (
@@ -105,32 +106,29 @@ def filter_month(sheet: DataFrame, label: str, column: str = "month") -> DataFra
 def distinct_months(sheet: DataFrame, column: str = "month") -> DataFrame:
     """Distinct non-null month labels numbered by first occurrence in sheet order.
 
-    Labels are reduced per partition before the shuffle; the numbering window then runs
-    over one row per distinct label, a vocabulary of month spellings.
+    Labels are reduced map-side to their first (source_file, row_no); the numbering is
+    a running count over those rows, computed in range slices.
     """
     first = (sheet.where(F.col(column).isNotNull())
              .groupBy(column)
-             .agg(F.min(F.struct("source_file", "row_no")).alias("first")))
-    return first.select(
-        column, F.row_number().over(Window.orderBy("first")).cast("int").alias("first_seen"))
+             .agg(F.min(F.struct("source_file", "row_no")).alias("first"),
+                  F.lit(1).alias("one")))
+    numbered = running_offsets(first, [], "first", "one")
+    return numbered.select(column, (F.col("offset") + 1).cast("int").alias("first_seen"))
 
 
 def month_major_order(grid: DataFrame) -> DataFrame:
     """Rank of every master row in month-major order: month_pos, source_file, row_no.
 
     Computed without a global sort: every data row appears once per month position, so
-    seq = month index * data rows + rows of earlier files + rank within the file. Only
-    per-file counts (one row per file) meet in a window; the per-file rank runs within
-    one file, bounded by the sheet's row limit.
+    seq = month index * data rows + rows of earlier files + rank within the file. File
+    offsets are running sums over per-file counts computed in range slices; the
+    per-file rank runs within one file, bounded by the sheet's row limit.
     """
     rows = budget_rows(grid).select("source_file", "row_no")
     per_file = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
-    running = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    offsets = per_file.select(
-        "source_file",
-        F.coalesce(F.sum("n").over(running), F.lit(0)).alias("file_offset"),
-        F.sum("n").over(everything).alias("total"))
+    offsets = running_offsets(per_file, [], "source_file", "n").select(
+        "source_file", F.col("offset").alias("file_offset"), F.col("group_total").alias("total"))
     ranked = rows.withColumn(
         "in_file", F.row_number().over(Window.partitionBy("source_file").orderBy("row_no")))
     positions = F.array(*[F.struct(F.lit(i).alias("month_index"), F.lit(p).alias("month_pos"))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import specs
+from ledgerloom.operators.ordering import running_offsets
 from ledgerloom.session import ship_package
 from ledgerloom.sinks.writers import month_labels
 
@@ -116,13 +117,12 @@ def _local(path: str) -> str:
 
 def rank_within(df: DataFrame, group: str, order: list[str]) -> DataFrame:
     """1-based rank of each row inside ``group`` ordered by ``order`` (first column =
-    the file), without a global sort: per (group, file) counts give offsets, ranks run
-    within one file."""
+    the file), without a global sort: running sums over per-(group, file) counts give
+    offsets, ranks run within one file."""
     file_col = order[0]
     counts = df.groupBy(group, file_col).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, file_col,
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = running_offsets(counts, [group], file_col, "_n").select(
+        group, file_col, F.col("offset").alias("_offset"))
     in_file = Window.partitionBy(group, file_col).orderBy(*order[1:])
     return (df.withColumn("_in_file", F.row_number().over(in_file))
             .join(offsets, [group, file_col])
