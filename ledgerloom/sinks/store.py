@@ -80,7 +80,12 @@ class TableStore:
         state = self.current(name)
         if state is None:
             raise KeyError(f"no stored table {name!r} under {self.root}")
-        _, segments, columns = state
+        return self.read_segments(name, state[1])
+
+    def read_segments(self, name: str, segments: list[str]) -> DataFrame:
+        """Some segments of ``name``'s latest version, projected on its columns."""
+        state = self.current(name)
+        columns = state[2] if state else None
         frames = []
         for segment in segments:
             try:
@@ -131,6 +136,14 @@ class TableStore:
             self._commit(name, state[0] + 1, [segment], columns, schema_json)
         return self.read(name)
 
+    def commit_segments(self, name: str, segments: list[str], columns: list[str] | None = None,
+                        schema: StructType | None = None) -> None:
+        """Make exactly ``segments`` (already written) the new version of ``name``."""
+        state = self.current(name)
+        version = 0 if state is None or state[0] < 0 else state[0] + 1
+        self._commit(name, version, list(segments), columns or (state[2] if state else None),
+                     schema.json() if schema is not None else None)
+
     def staging_path(self, name: str) -> str:
         """A fresh folder for a job to stage ``name``'s next segment in."""
         return f"{self._table_dir(name)}/data/{uuid.uuid4().hex}"

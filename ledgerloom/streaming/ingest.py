@@ -24,6 +24,7 @@ from ledgerloom import specs
 from ledgerloom.operators import ledger as lg
 from ledgerloom.operators import merge as mg
 from ledgerloom.operators import reshape as rs
+from ledgerloom.operators.ordering import stable
 from ledgerloom.sinks.store import TableStore
 from ledgerloom.functions.cleaning import safe_name
 from ledgerloom.sinks.writers import MONTH_FILE
@@ -141,6 +142,50 @@ def running_totals(store: TableStore, table: str = "ledger") -> DataFrame:
 # ---------------------------------------------------------------------------
 
 LATEST = "expense_latest_updates"
+MONTH_PART = "_month_part"
+
+
+def _month_part() -> F.Column:
+    return F.coalesce(F.date_format(F.col("month"), "yyyy-MM-dd"), F.lit("none"))
+
+
+def _segment_month(segment: str) -> str | None:
+    marker = f"/{MONTH_PART}="
+    return segment.rsplit(marker, 1)[1] if marker in segment else None
+
+
+def months_of(df: DataFrame) -> set[str]:
+    """Distinct month partition values of ``df`` (one per budget month, a small set)."""
+    return {str(r[0]) for r in df.select(_month_part()).distinct().collect()}
+
+
+def rewrite_months(store: TableStore, table: str, months: set[str], new_rows) -> None:
+    """Replace only the month segments of ``table`` named in ``months``.
+
+    ``new_rows(current)`` receives the current rows of those months and returns their
+    new rows (which must fall in the same months). Other months' segments are kept as
+    they are. A table whose content is not yet split by month is rewritten once,
+    split by month.
+    """
+    state = store.current(table)
+    segments = state[1] if state else []
+    split = bool(segments) and all(_segment_month(s) is not None for s in segments)
+    if split:
+        keep = [s for s in segments if _segment_month(s) not in months]
+        touched = [s for s in segments if _segment_month(s) in months]
+    else:
+        keep, touched = [], segments
+    if touched:
+        current = store.read_segments(table, touched)
+    else:
+        schema = store.read(table).schema if segments else None
+        current = store.spark.createDataFrame([], schema) if schema is not None else None
+    rows = new_rows(current)
+    path = store.staging_path(table)
+    rows.withColumn(MONTH_PART, _month_part()).write.partitionBy(MONTH_PART).parquet(path)
+    written = sorted(months_of(store.spark.read.schema(rows.schema).parquet(path)))
+    store.commit_segments(table, keep + [f"{path}/{MONTH_PART}={m}" for m in written],
+                          list(rows.columns), rows.schema)
 
 
 def upsert_monthly(spark: SparkSession, landing: str, run: StreamRun,
@@ -151,24 +196,34 @@ def upsert_monthly(spark: SparkSession, landing: str, run: StreamRun,
     row) is kept as a table; a batch only re-applies keys whose winner changed, so
     files arriving out of order end in the same table as one batch upsert. Applying
     the same batch twice gives the same table, so replays are harmless.
+
+    The key includes the month, so both tables are kept as one segment per month and
+    a batch rewrites only the months its updates touch.
     """
     stream, _ = read_landed(spark, landing, run)
     distinct = stream.dropDuplicates(["source_file", "sheet", "row_no"])
+    winner = list(specs.UPSERT_KEYS) + ["source_file", "row_no"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             store = run.store
-            fresh = mg.latest_per_key(mg.valid_source_rows(batch))
-            winner = list(specs.UPSERT_KEYS) + ["source_file", "row_no"]
-            if store.exists(LATEST):
-                previous = store.read(LATEST)
-                merged = mg.latest_per_key(previous.unionByName(fresh))
-                changed = merged.join(previous.select(*winner), winner, "left_anti")
-            else:
-                merged, changed = fresh, fresh
-            store.replace(LATEST, merged)
-            store.replace(table, mg.upsert(store.read(table), changed.select(*merged.columns)))
+            fresh = stable(mg.latest_per_key(mg.valid_source_rows(batch)))
+            months = months_of(fresh)
+            changed_holder: dict[str, DataFrame] = {}
+
+            def merge_latest(previous: DataFrame | None) -> DataFrame:
+                if previous is None:
+                    changed_holder["changed"] = fresh
+                    return fresh
+                merged = stable(mg.latest_per_key(previous.unionByName(fresh)))
+                changed_holder["changed"] = merged.join(previous.select(*winner), winner, "left_anti")
+                return merged
+
+            rewrite_months(store, LATEST, months, merge_latest)
+            changed = stable(changed_holder["changed"])
+            rewrite_months(store, table, months_of(changed),
+                           lambda current: mg.upsert(current, changed))
             skipped = mg.sheet_status(batch).where(~F.col("ok")).select("source_file", "sheet")
             dropped = (mg.source_rows(batch).where(~F.col("key_ok"))
                        .select("source_file", "row_no"))
