@@ -163,6 +163,27 @@ class TableStore:
         segment = self._write_segment(name, df)
         return self.commit_segment(name, segment, append=True, schema=df.schema)
 
+    def compact(self, name: str, max_segments: int = 32, match: str = "",
+                label: str = "compacted") -> bool:
+        """Merge the segments this store wrote for ``name`` (those whose path contains
+        ``match``) into one segment named ``<label>-<id>`` when there are more than
+        ``max_segments`` of them. Registered external datasets stay as they are. The
+        merged copy is committed as a new version, so readers never see a gap."""
+        state = self.current(name)
+        if state is None:
+            return False
+        own = [seg for seg in state[1] if seg.startswith(self._table_dir(name)) and match in seg]
+        if len(own) <= max_segments:
+            return False
+        merged = self.read_segments(name, own)
+        segment = f"{self._table_dir(name)}/data/{label}-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(segment)
+        first = state[1].index(own[0])
+        others = [seg for seg in state[1] if seg not in own]
+        self.commit_segments(name, others[:first] + [segment] + others[first:], state[2],
+                             merged.schema)
+        return True
+
     def write_new(self, name: str, df: DataFrame) -> DataFrame:
         """Write a side table (rejects, reports) as a fresh version of ``name``."""
         return self.replace(name, df)

@@ -42,6 +42,8 @@ class StreamRun:
     max_files_per_trigger: int | None = None
     # Only files whose name matches this glob are read from the landing folder.
     file_glob: str | None = None
+    # Appended segments of a table are merged once there are more than this many.
+    max_segments: int = 32
 
     @property
     def checkpoint(self) -> str:
@@ -95,6 +97,11 @@ def ingest_ledger(spark: SparkSession, landing: str, rules: list[ColumnRule], ru
     distinct = stream.dropDuplicates(["source_file", "row_no"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Merge earlier batches' segments first: those batches are recorded as done,
+        # so none of them can be replayed and need its own segment to be recognised.
+        for name in (table, f"{table}_quarantine", f"{table}_stream_totals"):
+            run.store.compact(name, run.max_segments, match=f"/{run.name}-",
+                              label=f"{run.name}-compacted")
         checked = lg.with_reasons(lg.candidates(batch), rules)
         status = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
         segment = run.batch_segment(f"{table}_stream_stage", batch_id)
@@ -118,7 +125,7 @@ def ingest_ledger(spark: SparkSession, landing: str, rules: list[ColumnRule], ru
 def appended_ledger_rows(store: TableStore, table: str, stream_name: str) -> DataFrame:
     """Rows that the named stream appended to ``table`` (earlier content excluded)."""
     state = store.current(table)
-    segments = [s for s in (state[1] if state else []) if f"/{stream_name}-batch-" in s]
+    segments = [s for s in (state[1] if state else []) if f"/{stream_name}-" in s]
     if not segments:
         return store.spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in specs.LEDGER_COLUMNS))
     frames = [store.spark.read.parquet(s).select(*LEDGER_NAMES) for s in segments]

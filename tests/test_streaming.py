@@ -42,7 +42,7 @@ def test_ledger_stream_with_restart(spark, data_root):
         f"{landing}/first")
     export.write.parquet(f"{landing}/second")
     store = job_store(spark, "stream-test")
-    run = ingest.StreamRun(store, "ledger_stream", max_files_per_trigger=1)
+    run = ingest.StreamRun(store, "ledger_stream", max_files_per_trigger=1, max_segments=1)
     first = spark.read.parquet(f"{landing}/first").drop("_p")
     first.write.parquet(f"{landing}/in/a")
     ingest.ingest_ledger(spark, f"{landing}/in", rules, run)
@@ -51,6 +51,10 @@ def test_ledger_stream_with_restart(spark, data_root):
     batch = jobs.load_ledger(export, catalog, job_store(spark, "batch-ledger")).appended
     ok, msg = same_rows(appended.collect(), batch.collect())
     assert ok, msg
+    # earlier batches were merged along the way, and the registered ledger is untouched
+    segments = store.current("ledger")[1]
+    assert any("-compacted-" in seg for seg in segments)
+    assert len([seg for seg in segments if "/ledger_stream-" in seg]) <= 2
     totals = ingest.running_totals(store).first()
     assert totals.total_debit == jobs.load_ledger(
         export, catalog, job_store(spark, "batch-ledger-2")).totals.first().total_debit
