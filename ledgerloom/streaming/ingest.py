@@ -263,6 +263,9 @@ def reshape_budget(spark: SparkSession, landing: str, run: StreamRun, month_path
     distinct = stream.dropDuplicates(["source_file", "sheet", "row_no"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # As in the ledger stream: merge only segments of batches recorded as done.
+        run.store.compact(table, run.max_segments, match=f"/{run.name}-",
+                          label=f"{run.name}-compacted")
         segment = run.batch_segment(table, batch_id)
         rows = rs.budget_master(batch)
         rows.write.mode("overwrite").parquet(segment)

@@ -82,7 +82,7 @@ def test_budget_stream_matches_batch(spark, data_root):
     land(grid, landing, 2, "source_file")
     grid.where(F.col("row_no") < 10).write.parquet(f"{landing}/again")  # a partial re-delivery
     store = job_store(spark, "budget-stream-test")
-    run = ingest.StreamRun(store, "budget_stream", max_files_per_trigger=1)
+    run = ingest.StreamRun(store, "budget_stream", max_files_per_trigger=1, max_segments=1)
     months = f"{store.root}/months"
     master = ingest.reshape_budget(spark, landing, run, months)
     ok, msg = same_rows(master.collect(), rs.budget_master(grid).collect())
