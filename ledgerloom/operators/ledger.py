@@ -284,18 +284,26 @@ def duplicate_rows(ledger: DataFrame) -> DataFrame:
 def repeated_lines(export: DataFrame) -> DataFrame:
     """Export lines equal in all data columns to an earlier line (file, then row order).
 
-    Groups of equal lines are reduced to their first identity and size with a hash
-    aggregate, then joined back on the data columns (NULL-safe); each group key is
-    unique on the aggregated side, so a large group only splits across tasks.
+    Only lines whose 64-bit hash of the data columns repeats can be copies, so the
+    wide rows are narrowed first by a hash count (shuffling 8-byte hashes) and a semi
+    join. The exact step then runs on those candidates: groups of equal lines (NULL
+    equal to NULL) are reduced to their first identity with a hash aggregate and
+    joined back, so a hash collision never pairs different lines and a huge group of
+    copies is split across tasks by the join rather than held by one window.
     """
     lines = drop_blank_rows(distinct_lines(export))
     data = list(specs.LEDGER_DATA_COLUMNS)
-    groups = (lines.groupBy(*data)
+    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in data])
+    keyed = lines.withColumn("_h", F.xxhash64(nulls, *data))
+    repeated = (keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("_h"))
+    cands = keyed.join(repeated, "_h", "left_semi").drop("_h")
+    groups = (cands.groupBy(*data)
               .agg(F.min(F.struct(*LINE_KEYS)).alias("first"), F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1)
               .select(*[F.col(c).alias(f"g_{c}") for c in data], "first"))
-    cond = [lines[c].eqNullSafe(groups[f"g_{c}"]) for c in data]
-    joined = lines.join(groups, cond, "inner")
+    cond = [cands[c].eqNullSafe(groups[f"g_{c}"]) for c in data]
+    joined = cands.join(groups, cond, "inner")
     return joined.where(
         F.struct("source_file", "row_no") != F.col("first")
     ).select("source_file", "row_no", F.col("first.source_file").alias("first_file"),
