@@ -275,9 +275,27 @@ def amount_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .select("account_code", "n", F.get("q", 0).alias("p50"), F.get("q", 1).alias("p95")))
 
 
+def repeated_hash_candidates(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` whose 64-bit hash of ``columns`` (NULL positions included) occurs
+    more than once: a superset of the rows that have an exact copy.
+
+    Only hashes are shuffled to count them; the semi join against the repeated hashes
+    keeps the wide rows where they are when that set is small enough to broadcast.
+    """
+    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    keyed = df.withColumn("_h", F.xxhash64(nulls, *columns))
+    repeated = (keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("_h"))
+    return keyed.join(repeated, "_h", "left_semi").drop("_h")
+
+
 def duplicate_rows(ledger: DataFrame) -> DataFrame:
-    """Distinct stored rows occurring more than once, with their number of copies."""
-    return (ledger.groupBy(*ledger.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct stored rows occurring more than once, with their number of copies.
+
+    Narrowed first to rows whose hash repeats; the exact count runs on those only.
+    """
+    cands = repeated_hash_candidates(ledger, list(ledger.columns))
+    return (cands.groupBy(*ledger.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
@@ -293,11 +311,7 @@ def repeated_lines(export: DataFrame) -> DataFrame:
     """
     lines = drop_blank_rows(distinct_lines(export))
     data = list(specs.LEDGER_DATA_COLUMNS)
-    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in data])
-    keyed = lines.withColumn("_h", F.xxhash64(nulls, *data))
-    repeated = (keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("_h"))
-    cands = keyed.join(repeated, "_h", "left_semi").drop("_h")
+    cands = repeated_hash_candidates(lines, data)
     groups = (cands.groupBy(*data)
               .agg(F.min(F.struct(*LINE_KEYS)).alias("first"), F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1)
