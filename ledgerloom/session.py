@@ -77,8 +77,13 @@ def ship_package(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    base = shared_dir(spark).rstrip("/")
+    if "://" in base and not base.startswith("file:"):
+        # A distributed file system: clusters install the package on every node.
+        _SHIPPED.add(app)
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark).rstrip('/')}/ledgerloom-code-{uuid.uuid4().hex[:12]}.zip"
+    target = f"{base}/ledgerloom-code-{uuid.uuid4().hex[:12]}.zip"
     local = target[len("file:"):] if target.startswith("file:") else target
     os.makedirs(os.path.dirname(local), exist_ok=True)
     with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as z:
