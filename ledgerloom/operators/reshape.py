@@ -14,10 +14,6 @@ from ledgerloom.functions.cleaning import clean_text, coerce_plan, metric, month
 from ledgerloom.operators.ordering import running_offsets
 from ledgerloom.sources.grid import budget_rows, cell, column_by_header
 
-MASTER_ORDER = ("source_file", "row_no", "month_pos") + specs.BUDGET_ID_COLUMNS + (
-    "month", "plan") + specs.METRIC_COLUMNS
-
-
 def unpivot_months(rows: DataFrame, positions: tuple[int, ...] = specs.MONTH_POSITIONS,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per data row and month position: month = header cell, value = cell text.
