@@ -111,3 +111,21 @@ def test_store_keeps_previous_version_on_failure(spark):
     assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2]
     store.append("t", spark.range(3, 5))
     assert store.read("t").count() == 5
+
+
+def test_ledger_refusal_gate_keeps_old_rows(spark):
+    # made-up export where 3 of 4 lines carry amounts too large for the ledger
+    rows = [line(14, debit="1" * 30), line(15, debit="2" * 30), line(16, debit="3" * 30), line(17)]
+    store = job_store(spark, "ledger-gate")
+    store.register("ledger", _existing_ledger(spark, store.root))
+    result = jobs.load_ledger(export(spark, rows), catalog(spark), store, refuse_over_share=True)
+    assert result.appended.count() == 0 and store.read("ledger").count() == 1
+    assert result.summary.first().ok is False
+    assert result.quarantine.count() == 3
+
+
+def _existing_ledger(spark, root):
+    path = f"{root}/existing-ledger"
+    schema = ", ".join(f"{n} {t}" for n, t in specs.LEDGER_COLUMNS)
+    spark.createDataFrame([tuple([None] * len(specs.LEDGER_COLUMNS))], schema).write.parquet(path)
+    return path
