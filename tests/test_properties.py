@@ -2,9 +2,10 @@
 generated text, and row-count invariants of the jobs."""
 
 import datetime as dt
+import math
 import os
 import re
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,6 +79,52 @@ def py_amount(v):
     return value if len(value.as_tuple().digits) <= 38 else None
 
 
+CODE_PIECES = st.sampled_from(["1", "23", "0", "5", ".", ".0", "e+", "E-", "e", "+", "-", "11",
+                               "3", "A", "-1", "0.0"])
+CODES = st.lists(st.lists(CODE_PIECES, max_size=5).map("".join), min_size=30, max_size=80)
+PERIOD_PIECES = st.sampled_from(["Apr", "APR", "Dec", "Sep", "-", "25", "2025", " ", "x", ""])
+PERIODS = st.lists(st.lists(PERIOD_PIECES, max_size=4).map("".join), min_size=30, max_size=80)
+WIDE = Context(prec=120)
+
+
+def py_repair_once(v):
+    if v is None:
+        return None
+    out = v
+    if NUMBER.fullmatch(v) and re.search("e[+-]", v.lower()):
+        d = float(v)
+        exact = WIDE.create_decimal(v)
+        expanded = None
+        if not math.isinf(d) and d % 1.0 == 0:
+            whole = exact.quantize(Decimal(1), rounding=ROUND_HALF_UP, context=WIDE)
+            if len(whole.as_tuple().digits) <= 38:
+                expanded = "0" if whole == 0 else format(whole, "f")
+        elif abs(d) >= 1e-4:
+            frac = exact.quantize(Decimal("1e-18"), rounding=ROUND_HALF_UP, context=WIDE)
+            if not math.isinf(d) and abs(frac) < Decimal(10) ** 20:
+                expanded = format(frac, "f").rstrip("0")
+        out = expanded if expanded is not None else v
+    return out[:-2] if out.endswith(".0") else out
+
+
+def py_period(v):
+    if v is None or len(v.split("-")) != 2:
+        return (None, None, None)
+    first, second = v.split("-")
+    name, number = specs.PERIOD_MONTHS.get(first, ("", ""))
+    year = "20" + second
+    return (year, name, year + number)
+
+
+@settings(max_examples=6, deadline=None)
+@given(CODES, PERIODS)
+def test_code_and_period_rules(spark, codes, periods):
+    codes = codes + ["1.23457E+11", "1.5e-3", "-2.5E+2", "1.5E-7", "0e+0", None]
+    assert spark_values(spark, fc.repair_code_once, codes) == [py_repair_once(v) for v in codes]
+    got = [tuple(p) if p is not None else None for p in spark_values(spark, fc.split_period, periods)]
+    assert got == [py_period(v) for v in periods]
+
+
 @settings(max_examples=6, deadline=None)
 @given(TEXTS)
 def test_text_rules(spark, values):
