@@ -21,6 +21,9 @@ WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 # An ASCII decimal number: optional sign, digits with at most one point (or a point then
 # digits), optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# An ASCII number whose digits are all zeros, whatever its exponent (Spark's text to
+# decimal cast counts '0E120' as 121 integral digits, so zero is recognised first).
+ZERO_PATTERN = r"^[+-]?(0+[.]?0*|[.]0+)([eE][+-]?[0-9]+)?$"
 # Plain decimal text as an integer column accepts it: optional '-', no exponent.
 INTEGER_TEXT_PATTERN = r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
@@ -123,15 +126,18 @@ def amount_text(c: Column | str) -> Column:
 def amount_from_text(c: Column | str, text: Column | str) -> Column:
     """amount_value, given the raw column and its prepared amount_text."""
     t = _col(text)
-    return (F.when(_col(c).isNull() | (t == ""), F.lit(0).cast("decimal(38,2)"))
+    zero = F.lit(0).cast("decimal(38,2)")
+    return (F.when(_col(c).isNull() | (t == ""), zero)
+            .when(t.rlike(ZERO_PATTERN), zero)
             .when(is_number_text(t), t.try_cast("decimal(38,2)"))
-            .otherwise(F.lit(0).cast("decimal(38,2)")))
+            .otherwise(zero))
 
 
 def overflow_from_text(text: Column | str) -> Column:
     """amount_overflows, given the prepared amount_text."""
     t = _col(text)
-    return F.coalesce(is_number_text(t) & t.try_cast("decimal(18,2)").isNull(), F.lit(False))
+    return F.coalesce(is_number_text(t) & ~t.rlike(ZERO_PATTERN)
+                      & t.try_cast("decimal(18,2)").isNull(), F.lit(False))
 
 
 def amount_value(c: Column | str) -> Column:
@@ -166,7 +172,8 @@ def repair_code_once(c: Column | str) -> Column:
     scientific = is_number_text(c) & F.lower(c).rlike("e[+-]")
     as_double = c.try_cast("double")
     whole = (as_double % F.lit(1.0)) == 0
-    whole_text = c.try_cast("decimal(38,0)").cast("string")
+    whole_text = F.when(c.rlike(ZERO_PATTERN), F.lit("0")).otherwise(
+        c.try_cast("decimal(38,0)").cast("string"))
     fraction_text = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
     expanded = (F.when(whole, whole_text)
                 .when(F.abs(as_double) >= F.lit(1e-4), fraction_text))

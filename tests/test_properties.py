@@ -119,7 +119,7 @@ def py_period(v):
 @settings(max_examples=6, deadline=None)
 @given(CODES, PERIODS)
 def test_code_and_period_rules(spark, codes, periods):
-    codes = codes + ["1.23457E+11", "1.5e-3", "-2.5E+2", "1.5E-7", "0e+0", None]
+    codes = codes + ["1.23457E+11", "1.5e-3", "-2.5E+2", "1.5E-7", "0e+0", "0e+120", "-0E+5", None]
     assert spark_values(spark, fc.repair_code_once, codes) == [py_repair_once(v) for v in codes]
     got = [tuple(p) if p is not None else None for p in spark_values(spark, fc.split_period, periods)]
     assert got == [py_period(v) for v in periods]
@@ -128,7 +128,7 @@ def test_code_and_period_rules(spark, codes, periods):
 @settings(max_examples=6, deadline=None)
 @given(TEXTS)
 def test_text_rules(spark, values):
-    values = values + [None]
+    values = values + ["0E120", "-.0e+99", "1e-50", None]
     assert spark_values(spark, lambda c: fc.clean_text(c, 3), values) == [py_clean(v, 3) for v in values]
     assert spark_values(spark, fc.parse_decimal, values) == [py_decimal(v) for v in values]
     assert spark_values(spark, fc.parse_int, values) == [py_int(v) for v in values]
