@@ -212,28 +212,34 @@ def split_period(c: Column | str) -> Column:
     )
 
 
+# The exact text shape each default ledger date format accepts (day and month take one or
+# two digits, years four, or two for 'yy', times two digits per field). The shapes
+# exclude each other, so trying only the format whose shape matches gives the same
+# result as trying the formats in order, with a single parse attempt per row.
+LEDGER_DATE_SHAPES = (
+    ("yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
+    ("yyyy-M-d HH:mm:ss", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    ("d-MMM-yy", r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}$"),
+    ("d-MMM-yyyy", r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"),
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+)
+
+
 def parse_date(c: Column | str, formats: tuple[str, ...] = specs.LEDGER_DATE_FORMATS) -> Column:
     """Stripped text -> timestamp_ntz using the first format that parses; else NULL.
 
     Month abbreviations match in any case and impossible dates fail. Parsing is done
     in the session time zone and converted back in it, so wall-clock values are kept.
-    With the default formats each text is only tried against the formats its shape
-    allows ('/' -> month-first; ':' -> date and time; day then letters -> day-month
-    names; otherwise ISO date), in the same order, so the first match is unchanged
-    while most rows need a single parse attempt.
+    With the default formats a text is parsed only by the format whose exact shape it
+    has (see LEDGER_DATE_SHAPES); other formats are tried in order.
     """
     s = strip(c)
-
-    def attempt(*fmts: str) -> Column:
-        return F.coalesce(*[F.try_to_timestamp(s, F.lit(f)) for f in fmts])
-
-    if tuple(formats) != specs.LEDGER_DATE_FORMATS:
-        return attempt(*formats).cast("timestamp_ntz")
-    iso, iso_time, day_name_short, day_name_long, month_first = formats
-    parsed = (F.when(s.contains("/"), attempt(month_first))
-              .when(s.contains(":"), attempt(iso_time))
-              .when(s.rlike("^[0-9]{1,2}-[A-Za-z]"), attempt(day_name_short, day_name_long))
-              .otherwise(attempt(iso)))
+    if tuple(formats) != tuple(f for f, _ in LEDGER_DATE_SHAPES):
+        return F.coalesce(*[F.try_to_timestamp(s, F.lit(f)) for f in formats]).cast("timestamp_ntz")
+    (fmt, shape), *rest = LEDGER_DATE_SHAPES
+    parsed = F.when(s.rlike(shape), F.try_to_timestamp(s, F.lit(fmt)))
+    for fmt, shape in rest:
+        parsed = parsed.when(s.rlike(shape), F.try_to_timestamp(s, F.lit(fmt)))
     return parsed.cast("timestamp_ntz")
 
 

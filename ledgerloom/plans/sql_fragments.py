@@ -8,7 +8,7 @@ SQL with DuckDB over the same Parquet tables and compare it with the Spark resul
 from __future__ import annotations
 
 from ledgerloom import specs
-from ledgerloom.functions.cleaning import WHITESPACE
+from ledgerloom.functions.cleaning import LEDGER_DATE_SHAPES, WHITESPACE
 
 WS = "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
 NUM = "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
@@ -113,12 +113,22 @@ def period_parts(c: str) -> dict[str, str]:
             "period_sort": f"(CASE WHEN {ok} THEN {year} || {num} END)"}
 
 
-# Ledger date formats in DuckDB's strptime notation, in the order they are tried.
-DATE_FORMATS = "['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%d-%b-%y', '%d-%b-%Y', '%m/%d/%Y']"
+# Ledger date formats in DuckDB's strptime notation, with the exact text shape each
+# accepts (the same shapes as the Spark rule).
+DATE_FORMATS = (
+    ("%Y-%m-%d", LEDGER_DATE_SHAPES[0][1]),
+    ("%Y-%m-%d %H:%M:%S", LEDGER_DATE_SHAPES[1][1]),
+    ("%d-%b-%y", LEDGER_DATE_SHAPES[2][1]),
+    ("%d-%b-%Y", LEDGER_DATE_SHAPES[3][1]),
+    ("%m/%d/%Y", LEDGER_DATE_SHAPES[4][1]),
+)
 
 
 def parse_date(x: str) -> str:
-    return f"CAST(try_strptime({strip(x)}, {DATE_FORMATS}) AS TIMESTAMP)"
+    s = strip(x)
+    branches = " ".join(f"WHEN regexp_matches({s}, {q(shape)}) THEN try_strptime({s}, {q(fmt)})"
+                        for fmt, shape in DATE_FORMATS)
+    return f"CAST((CASE {branches} END) AS TIMESTAMP)"
 
 
 def safe_name(x: str) -> str:

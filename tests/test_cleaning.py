@@ -79,6 +79,13 @@ def test_split_period(spark):
                    ("20", "April", "2004"), (None, None, None), (None, None, None), (None, None, None)]
 
 
+def test_parse_date_shapes(spark):
+    got = run(spark, fc.parse_date, ["2025-001-01", "2025-04-01 1:02:03", "01-Apr-025", "1/1/25",
+                                     "20251-01-01", "29-Feb-24", "29-Feb-25", "2025-4-1"])
+    assert got == [None, None, None, None, None, dt.datetime(2024, 2, 29), None,
+                   dt.datetime(2025, 4, 1)]
+
+
 def test_parse_date(spark):
     got = run(spark, fc.parse_date, ["2025-04-01 10:30:00", "01-APR-25", "4/1/2025", "2025-02-31",
                                      "junk", None, " 15-apr-2025 "])
