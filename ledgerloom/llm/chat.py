@@ -55,6 +55,9 @@ def train(transcripts: DataFrame, at_most: int = 5000) -> dict:
             moves[last, state] += 1
             for name, value in line:
                 seen[name][value][state] += 1
+    spoke = (moves.sum(axis=0) > SMOOTHING * len(moves) + 0.5).reshape(len(ROLES), 2).any(axis=1)
+    if spoke.any():  # a role that never speaks would else win lines by its even probabilities
+        moves[:, np.repeat(~spoke, 2)] = 1e-9
     logs = {}
     for name, values in seen.items():
         counts = np.array([[values[v][k] for k in range(len(STATES))] for v in values]) + SMOOTHING
