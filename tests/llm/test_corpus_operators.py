@@ -213,10 +213,11 @@ def test_breeding_improves_on_best_fit():
 
 
 def test_chats(spark):
-    # Made-up transcripts; the middle answer of the last one has no marker.
+    # Made-up transcripts. Some answers have no marker, in training as in the last test.
     text = "User: how are you?\nBot: fine\nand you?\nUser: good"
     labels = ["+user", "+assistant", "assistant", "+user"]
-    rows = spark.createDataFrame([(text.replace("good", f"good {k}"), labels) for k in range(50)], "transcript string, labels array<string>")
+    bare = text.replace("Bot: ", "")
+    rows = spark.createDataFrame([((bare if k % 4 == 0 else text).replace("good", f"good {k}"), labels) for k in range(60)], "transcript string, labels array<string>")
     model = chat.train(rows)
     tests = spark.createDataFrame([(1, text), (2, None), (3, " \n"), (4, "User: hm?\nfine\nUser: ok")], "chat int, transcript string")
     got = [[(t.role, t.text) for t in r.turns] for r in chat.format_chats(tests, model).collect()]
