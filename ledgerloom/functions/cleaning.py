@@ -20,10 +20,10 @@ from ledgerloom import specs
 WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 # An ASCII decimal number: optional sign, digits with at most one point (or a point then
 # digits), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # An ASCII number whose digits are all zeros, whatever its exponent (Spark's text to
 # decimal cast counts '0E120' as 121 integral digits, so zero is recognised first).
-ZERO_PATTERN = r"^[+-]?(0+[.]?0*|[.]0+)([eE][+-]?[0-9]+)?$"
+ZERO_PATTERN = r"^[+-]?(0+[.]?0*|[.]0+)([eE][+-]?[0-9]+)?\z"
 # Plain decimal text as an integer column accepts it: optional '-', no exponent.
 INTEGER_TEXT_PATTERN = r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 
@@ -218,7 +218,7 @@ def split_period(c: Column | str) -> Column:
 # result as trying the formats in order, with a single parse attempt per row.
 LEDGER_DATE_SHAPES = (
     ("yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
-    ("yyyy-M-d HH:mm:ss", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    ("yyyy-M-d HH:mm:ss", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"),
     ("d-MMM-yy", r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}$"),
     ("d-MMM-yyyy", r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"),
     ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
@@ -228,19 +228,21 @@ LEDGER_DATE_SHAPES = (
 def parse_date(c: Column | str, formats: tuple[str, ...] = specs.LEDGER_DATE_FORMATS) -> Column:
     """Stripped text -> timestamp_ntz using the first format that parses; else NULL.
 
-    Month abbreviations match in any case and impossible dates fail. Parsing is done
-    in the session time zone and converted back in it, so wall-clock values are kept.
+    Month abbreviations match in any case and impossible dates fail. Day and time of day
+    are read apart, since neither depends on the session's time zone.
     With the default formats a text is parsed only by the format whose exact shape it
     has (see LEDGER_DATE_SHAPES); other formats are tried in order.
     """
     s = strip(c)
     if tuple(formats) != tuple(f for f, _ in LEDGER_DATE_SHAPES):
         return F.coalesce(*[F.try_to_timestamp(s, F.lit(f)) for f in formats]).cast("timestamp_ntz")
-    (fmt, shape), *rest = LEDGER_DATE_SHAPES
-    parsed = F.when(s.rlike(shape), F.try_to_timestamp(s, F.lit(fmt)))
-    for fmt, shape in rest:
-        parsed = parsed.when(s.rlike(shape), F.try_to_timestamp(s, F.lit(fmt)))
-    return parsed.cast("timestamp_ntz")
+    day, clock = F.split_part(s, F.lit(" "), F.lit(1)), F.split_part(s, F.lit(" "), F.lit(2))
+    date = F.lit(None).cast("date")
+    for fmt, shape in LEDGER_DATE_SHAPES:
+        date = F.when(s.rlike(shape), F.try_to_date(day, fmt.split(" ")[0])).otherwise(date)
+    hour, minute, second = (F.coalesce(F.split_part(clock, F.lit(":"), F.lit(k)).try_cast("int"), F.lit(0))
+                            for k in (1, 2, 3))
+    return date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, second.cast("decimal(18,6)"))
 
 
 def safe_name(c: Column | str) -> Column:

@@ -83,7 +83,8 @@ def check_rows(rows: DataFrame, rules: list[ColumnRule]) -> DataFrame:
 def refresh_rows(sheet: DataFrame, rules: list[ColumnRule],
                  spec=specs.EXPENSE_SPEC) -> DataFrame:
     """Cleaned, distinct sheet rows with ``reasons`` and ``accepted``."""
-    rows = apply_cleaning_spec(sheet.dropDuplicates(["source_file", "row_no"]), spec)
+    rows = apply_cleaning_spec(
+        sheet.repartition("source_file", "row_no").dropDuplicates(["source_file", "row_no"]), spec)
     return check_rows(rows, rules)
 
 
@@ -126,6 +127,19 @@ def plan_by_cost_center(expense: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), F.sum(nan_to_null("plan")).alias("plan")))
 
 
+def month_coverage(expense: DataFrame, year: int = 2025) -> DataFrame:
+    """Per cost centre and account: the year's months with a plan, and those without any
+    row. A plan of 0 is an empty cell that the reshape filled."""
+    months = F.sequence(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(1)),
+                        F.expr("interval 1 month"))
+    month = F.when(F.year("month") == year, F.trunc("month", "month"))
+    planned = F.coalesce(nan_to_null("plan") != 0, F.lit(False))
+    return (expense.groupBy("cost_center_code", "account_code")
+            .agg(F.sort_array(F.collect_set(F.when(planned, month))).alias("planned_months"), F.collect_set(month).alias("seen"))
+            .select("cost_center_code", "account_code", "planned_months",
+                    F.array_except(months, "seen").alias("missing_months")))
+
+
 def plan_vs_actual(expense: DataFrame, ledger: DataFrame) -> DataFrame:
     """Plan against actual net spend per month, cost centre and account.
 
@@ -137,7 +151,7 @@ def plan_vs_actual(expense: DataFrame, ledger: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum(nan_to_null("plan")), F.lit(0.0)).alias("plan")))
     sort = F.col("period_sort")
     year, mon = F.substring(sort, 1, 4).cast("int"), F.substring(sort, 5, 2).cast("int")
-    month = F.when(sort.rlike("^[0-9]{6}$") & mon.between(1, 12),
+    month = F.when(sort.rlike(r"^[0-9]{6}\z") & mon.between(1, 12),
                    F.make_date(year, mon, F.lit(1)))
     actual = (ledger.withColumn("month", month).dropna(subset=keys)
               .groupBy(*keys)

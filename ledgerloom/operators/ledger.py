@@ -30,8 +30,11 @@ REPAIRED_CODES = ("sub_account_code", "supplier_site_code")
 
 
 def distinct_lines(export: DataFrame) -> DataFrame:
-    """One row per (source_file, row_no): a line read twice counts once."""
-    return export.dropDuplicates(list(LINE_KEYS))
+    """One row per (source_file, row_no): a line read twice counts once.
+
+    Dealing the lines out first spares the sort that Spark would add before the shuffle.
+    """
+    return export.repartition(*LINE_KEYS).dropDuplicates(list(LINE_KEYS))
 
 
 def is_blank_line(columns: tuple[str, ...] = specs.LEDGER_DATA_COLUMNS) -> F.Column:
@@ -113,6 +116,26 @@ def quarantine(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("accepted")).select(*LINE_KEYS, "reasons")
 
 
+def file_reconciliation(export: DataFrame, checked: DataFrame) -> DataFrame:
+    """Rows, debit and credit per export file: of its candidates, of those that a load
+    appends and of those that it quarantines. Files without candidates show zeros.
+
+    A sum that decimal(38,2) cannot hold is NULL.
+    """
+    def sums(name: str, chosen: F.Column) -> list[F.Column]:
+        amounts = [F.try_sum(F.when(chosen, F.col(f"{side}_value")).otherwise(F.lit(0).cast("decimal(38,2)")))
+                   .try_cast("decimal(38,2)").alias(f"{name}_{side}") for side in ("debit", "credit")]
+        return [F.count_if(chosen).alias(f"{name}_rows"), *amounts]
+
+    accepted = F.col("accepted")
+    found = checked.groupBy("source_file").agg(F.lit(True).alias("_found"), *sums("source", F.lit(True)),
+                                               *sums("appended", accepted), *sums("quarantined", ~accepted))
+    columns = [c for c in found.columns if c not in ("source_file", "_found")]
+    return (export.select("source_file").distinct().join(found, "source_file", "left")
+            .select("source_file", *(F.when(F.col("_found"), F.col(c)).otherwise(F.lit(0).cast(found.schema[c].dataType)).alias(c)
+                                     for c in columns)))
+
+
 def dry_run(cands: DataFrame, rules: list[ColumnRule]) -> DataFrame:
     """Violations per target column, one aggregate pass, nothing written."""
     checks = violation_checks(
@@ -215,12 +238,12 @@ def workbook_profile(export: DataFrame, header_row: int = specs.LEDGER_HEADER_RO
 def head_rows(export: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows of every file in sheet order.
 
-    Ranking runs per file, and each file's rows are bounded by the sheet row limit;
-    rows ranked past ``n`` are dropped before anything leaves the task.
+    A line read twice has one rank, so each task cuts its rows to the first ``n`` ranks of
+    a file before the shuffle, and only these are de-duplicated.
     """
     w = Window.partitionBy("source_file").orderBy("row_no")
-    return (distinct_lines(export).withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") <= n).drop("_rank"))
+    return (export.withColumn("_rank", F.dense_rank().over(w))
+            .where(F.col("_rank") <= n).drop("_rank").dropDuplicates(list(LINE_KEYS)))
 
 
 def period_suffix_count(ledger: DataFrame, suffix: str) -> DataFrame:
@@ -257,11 +280,12 @@ def distinct_approx(ledger: DataFrame, lg_k: int = 14) -> DataFrame:
 
     The sketches merge map-side, so a busy period costs one small sketch per task.
     With lg_k = 14 the relative standard error is about 0.8%, so 5% is over six
-    standard errors; below a few hundred values the sketch keeps exact coupons.
+    standard errors; below a few hundred values the sketch keeps exact coupons. The
+    sketch passes over empty strings, so every value gets a sign in front.
     """
     return (ledger.groupBy("period_sort")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("invoice_no", lg_k)).alias("invoices"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("supplier_code", lg_k)).alias("suppliers"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "invoice_no"), lg_k)).alias("invoices"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "supplier_code"), lg_k)).alias("suppliers"),
                  F.count(F.lit(1)).alias("lines")))
 
 
@@ -275,53 +299,26 @@ def amount_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:
             .select("account_code", "n", F.get("q", 0).alias("p50"), F.get("q", 1).alias("p95")))
 
 
-def repeated_hash_candidates(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows of ``df`` whose 64-bit hash of ``columns`` (NULL positions included) occurs
-    more than once: a superset of the rows that have an exact copy.
-
-    Only hashes are shuffled to count them; the semi join against the repeated hashes
-    keeps the wide rows where they are when that set is small enough to broadcast.
-    """
-    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
-    keyed = df.withColumn("_h", F.xxhash64(nulls, *columns))
-    repeated = (keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("_h"))
-    return keyed.join(repeated, "_h", "left_semi").drop("_h")
-
-
 def duplicate_rows(ledger: DataFrame) -> DataFrame:
-    """Distinct stored rows occurring more than once, with their number of copies.
-
-    Narrowed first to rows whose hash repeats; the exact count runs on those only.
-    """
-    cands = repeated_hash_candidates(ledger, list(ledger.columns))
-    return (cands.groupBy(*ledger.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Distinct stored rows occurring more than once, with their number of copies."""
+    return (ledger.groupBy(*ledger.columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
 def repeated_lines(export: DataFrame) -> DataFrame:
     """Export lines equal in all data columns to an earlier line (file, then row order).
 
-    Only lines whose 64-bit hash of the data columns repeats can be copies, so the
-    wide rows are narrowed first by a hash count (shuffling 8-byte hashes) and a semi
-    join. The exact step then runs on those candidates: groups of equal lines (NULL
-    equal to NULL) are reduced to their first identity with a hash aggregate and
-    joined back, so a hash collision never pairs different lines and a huge group of
-    copies is split across tasks by the join rather than held by one window.
+    The scan reduces a line to the SHA-256 digest of its data columns (as a JSON list,
+    which keeps nulls and the columns' bounds), so no wide row is shuffled. Groups of
+    equal lines are reduced to their first identity and joined back, so a huge group of
+    copies is split across tasks rather than held by one window.
     """
-    lines = drop_blank_rows(distinct_lines(export))
-    data = list(specs.LEDGER_DATA_COLUMNS)
-    cands = repeated_hash_candidates(lines, data)
-    groups = (cands.groupBy(*data)
-              .agg(F.min(F.struct(*LINE_KEYS)).alias("first"), F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1)
-              .select(*[F.col(c).alias(f"g_{c}") for c in data], "first"))
-    cond = [cands[c].eqNullSafe(groups[f"g_{c}"]) for c in data]
-    joined = cands.join(groups, cond, "inner")
-    return joined.where(
-        F.struct("source_file", "row_no") != F.col("first")
-    ).select("source_file", "row_no", F.col("first.source_file").alias("first_file"),
-             F.col("first.row_no").alias("first_row"))
+    digest = F.unhex(F.sha2(F.to_json(F.array(*specs.LEDGER_DATA_COLUMNS)), 256)).alias("digest")
+    lines = drop_blank_rows(export).select(*LINE_KEYS, digest).dropDuplicates(list(LINE_KEYS))
+    firsts = (lines.groupBy("digest").agg(F.min(F.struct(*LINE_KEYS)).alias("first"), F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") > 1))
+    return (lines.join(firsts, "digest").where(F.struct(*LINE_KEYS) != F.col("first"))
+            .select(*LINE_KEYS, F.col("first.source_file").alias("first_file"), F.col("first.row_no").alias("first_row")))
 
 
 def period_date_mismatch(export: DataFrame) -> DataFrame:

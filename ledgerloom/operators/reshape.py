@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom import specs
 from ledgerloom.functions.cleaning import clean_text, coerce_plan, metric, month_to_date
 from ledgerloom.operators.ordering import running_offsets
-from ledgerloom.sources.grid import budget_rows, cell, column_by_header
+from ledgerloom.sources.grid import budget_data, budget_rows, cell, column_by_header
 
 def unpivot_months(rows: DataFrame, positions: tuple[int, ...] = specs.MONTH_POSITIONS,
                    keep: tuple[str, ...] = ()) -> DataFrame:
@@ -121,7 +121,7 @@ def month_major_order(grid: DataFrame) -> DataFrame:
     offsets are running sums over per-file counts computed in range slices; the
     per-file rank runs within one file, bounded by the sheet's row limit.
     """
-    rows = budget_rows(grid).select("source_file", "row_no")
+    rows = budget_data(grid).select("source_file", "row_no")
     per_file = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
     offsets = running_offsets(per_file, [], "source_file", "n").select(
         "source_file", F.col("offset").alias("file_offset"), F.col("group_total").alias("total"))

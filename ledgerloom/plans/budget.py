@@ -81,7 +81,7 @@ def safe_names(spark: SparkSession, folder: str) -> DataFrame:
 def select_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Id and month cells of each budget data row picked by position."""
     positions = specs.BUDGET_ID_POSITIONS + specs.MONTH_POSITIONS
-    return gd.select_positions(gd.budget_rows(_grid(spark, folder)), positions)
+    return gd.select_positions(gd.budget_data(_grid(spark, folder)), positions)
 
 
 def text_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,16 +102,6 @@ def header_probe(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
-def export_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Export one workbook per month label; return the manifest of files."""
-    from ledgerloom.sinks.workbooks import export_workbooks as export
-
-    store = job_store(spark, "export_workbooks")
-    rows = rs.derive_metrics(rs.budget_master(_grid(spark, folder)))
-    return export(rows, f"{store.root}/workbooks")
-
-
-
 def budget_files_missing_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """Budget workbooks that have no sheet named as the reshape expects."""
     return jobs.files_missing_sheet(_grid(spark, folder))

@@ -112,13 +112,6 @@ SELECT grid, source_file, sheet, CAST(position AS INTEGER) AS position, header[p
 FROM pos
 """
 
-EXPORT_WORKBOOKS_SQL = f"""
-WITH {BUDGET_ROWS}, {MASTER}
-SELECT month, {safe_name('month')} || '.xlsx' AS file_name, count(*)::BIGINT AS rows,
-       CAST(ceil(count(*) / {specs.SHEET_DATA_ROW_LIMIT}) AS INTEGER) AS parts
-FROM master WHERE month IS NOT NULL GROUP BY month
-"""
-
 BUDGET_FILES_MISSING_SHEET_SQL = f"""
 SELECT source_file FROM budget_grid GROUP BY source_file
 HAVING count(*) FILTER (WHERE sheet = {q(specs.BUDGET_SHEET)}) = 0
@@ -126,7 +119,6 @@ HAVING count(*) FILTER (WHERE sheet = {q(specs.BUDGET_SHEET)}) = 0
 
 QUERIES = {
     "budget_files_missing_sheet": BUDGET_FILES_MISSING_SHEET_SQL,
-    "export_workbooks": EXPORT_WORKBOOKS_SQL,
     "plan_metrics": PLAN_METRICS_SQL,
     "unpivot_months": UNPIVOT_MONTHS_SQL,
     "budget_reshape": BUDGET_MASTER_SQL,

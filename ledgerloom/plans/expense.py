@@ -4,6 +4,7 @@ stored expense table, and plan reports over it."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom import specs
 from ledgerloom.functions import cleaning as fc
@@ -131,6 +132,19 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return result.table
 
 
+def refresh_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh job against an existing table; returns its one-row report with the number
+    of rows stored afterwards."""
+    store = _store_with_expense(spark, folder, "refresh_summary")
+    result = jobs.refresh_expense(_sheet(spark, folder), load(spark, folder, "column_catalog"), store)
+    return result.summary.crossJoin(F.broadcast(result.table.agg(F.count("*").alias("stored_rows"))))
+
+
+def budget_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Budget months with a plan and without any line, per cost centre and account."""
+    return ex.month_coverage(load(spark, folder, "expense"))
+
+
 def expense_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert job; returns the expense table after the merge."""
     store = _store_with_expense(spark, folder, "expense_upsert")

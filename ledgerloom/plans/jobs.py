@@ -20,8 +20,10 @@ from ledgerloom.operators import expense as ex
 from ledgerloom.operators import ledger as lg
 from ledgerloom.operators import merge as mg
 from ledgerloom.operators import reshape as rs
+from ledgerloom.operators.ordering import stable
+from ledgerloom.sinks.months import months_of, rewrite_months
 from ledgerloom.sinks.store import TableStore
-from ledgerloom.sinks.writers import write_by_month
+from ledgerloom.sinks.writers import check_labels, write_by_month
 from ledgerloom.sources.catalog import column_rules
 
 EXPENSE_NAMES = [n for n, _ in specs.EXPENSE_COLUMNS]
@@ -72,10 +74,10 @@ def _summary(store: TableStore, counts: StageCounts, loaded: bool) -> DataFrame:
         "processed bigint, inserted bigint, errors bigint, success_pct double, ok boolean")
 
 
-def _commit_rejects(store: TableStore, name: str, path: str, counts: StageCounts,
-                    columns: list[str]) -> None:
-    if counts.rejected:
-        store.commit_segment(name, f"{path}/{STATUS}={REJECTED}", columns)
+def _require(rows: DataFrame, what: str) -> None:
+    """Stop a job whose input has no data rows before it writes anything."""
+    if rows.isEmpty():
+        raise LoadRefused(f"{what} has no data rows; nothing was written")
 
 
 # ---------------------------------------------------------------------------
@@ -97,8 +99,18 @@ def files_missing_sheet(grid: DataFrame, sheet: str = specs.BUDGET_SHEET) -> Dat
 
 
 def reshape_budget(grid: DataFrame, store: TableStore, month_path: str) -> ReshapeResult:
-    """Wide sheets -> stored master table (replaced) and per-month tables with metrics."""
-    master = store.replace("budget_master", rs.budget_master(grid))
+    """Wide sheets -> stored master table (replaced) and per-month tables with metrics.
+
+    The new master is staged first; without rows, or with month labels that would share a
+    file, the job stops there and the old tables stay.
+    """
+    rows = rs.budget_master(grid)
+    path = store.staging_path("budget_master")
+    rows.write.parquet(path)
+    staged = store.spark.read.schema(rows.schema).parquet(path)
+    _require(staged, "the budget grid")
+    check_labels(staged, month_path)
+    master = store.commit_segment("budget_master", path, schema=rows.schema)
     months = write_by_month(rs.derive_metrics(master), month_path)
     return ReshapeResult(master, months, files_missing_sheet(grid))
 
@@ -116,7 +128,9 @@ class RefreshResult:
 
 def _refresh(store: TableStore, checked: DataFrame, table: str) -> RefreshResult:
     path, counts = _stage(store, table, checked)
-    _commit_rejects(store, f"{table}_rejects", path, counts, ["source_file", "row_no", "reasons"])
+    # The reject table always tells of the last refresh, so one without rejects empties it.
+    staged = _read_stage(store, path, checked.drop("accepted").withColumn(STATUS, F.lit("")))
+    store.replace(f"{table}_rejects", staged.where(F.col(STATUS) == REJECTED).select("source_file", "row_no", "reasons"))
     refused = counts.processed == 0 or counts.rejected > counts.processed * specs.REFUSE_ERROR_SHARE
     if refused:
         current = store.read(table) if store.exists(table) else None
@@ -155,10 +169,17 @@ class UpsertResult:
 
 def upsert_expense(monthly_grid: DataFrame, store: TableStore,
                    table: str = "expense") -> UpsertResult:
-    """Merge the monthly metric sheets into the stored expense table in one step."""
+    """Merge the monthly metric sheets into the stored expense table in one step.
+
+    The table is kept as one segment per month, and only months with updates are written
+    anew.
+    """
+    _require(monthly_grid.where((F.col("row_no") > specs.MONTHLY_HEADER_ROW) & (F.size("cells") > 0)),
+             "the monthly grid")
     current = store.read(table)
-    latest = mg.latest_per_key(mg.valid_source_rows(monthly_grid))
-    out = store.replace(table, mg.upsert(current, latest))
+    latest = stable(mg.latest_per_key(mg.valid_source_rows(monthly_grid)))
+    rewrite_months(store, table, months_of(latest), lambda rows: mg.upsert(rows, latest))
+    out = store.read(table)
     # Segments are immutable, so the counts still see the version before the merge.
     counts_row = mg.upsert_counts(monthly_grid, current)
     skipped = mg.sheet_status(monthly_grid).where(~F.col("ok")).select("source_file", "sheet")
@@ -193,8 +214,9 @@ def load_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
         "source_file", "row_no", *LEDGER_NAMES, "debit_value", "credit_value", "reasons",
         "accepted")
     path, counts = _stage(store, table, checked)
-    _commit_rejects(store, f"{table}_quarantine", path, counts,
-                    ["source_file", "row_no", "reasons"])
+    if counts.rejected:  # like the ledger itself, its quarantine grows with every load
+        store.commit_segment(f"{table}_quarantine", f"{path}/{STATUS}={REJECTED}",
+                             ["source_file", "row_no", "reasons"], append=True)
     staged = _read_stage(store, path, checked.drop("accepted").withColumn(STATUS, F.lit("")))
     totals = staged.agg(
         F.coalesce(F.sum("debit_value"), F.lit(0)).cast("decimal(38,2)").alias("total_debit"),
@@ -208,9 +230,7 @@ def load_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
     else:
         out = store.read(table) if store.exists(table) else None
         appended = appended.limit(0)
-    quarantine = (store.read(f"{table}_quarantine") if counts.rejected
-                  else staged.where(F.col(STATUS) == REJECTED).select("source_file", "row_no",
-                                                                       "reasons"))
+    quarantine = staged.where(F.col(STATUS) == REJECTED).select("source_file", "row_no", "reasons")
     period_rows = lg.period_suffix_count(out, period_suffix) if out is not None else None
     return LedgerLoadResult(appended, out, quarantine, totals,
                             _summary(store, counts, not refused), period_rows)

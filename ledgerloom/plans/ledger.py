@@ -206,3 +206,8 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
     stack = F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(t).alias("rows"))
                       for t in TABLES])
     return counts.select(F.inline(stack))
+
+
+def ledger_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Debit and credit of each export file against what the load appends and quarantines."""
+    return lg.file_reconciliation(_export(spark, folder), _checked(spark, folder))

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. AQE re-plans joins from measured shuffle sizes: it turns
-# a sort-merge join into a broadcast only when the measured side is under the threshold,
-# and splits skewed partitions (a hot cost centre or account) into several tasks. The
-# static broadcast, which trusts file-size estimates, is off: a side is broadcast only
-# after its actual size has been measured.
+# a sort-merge join into a broadcast when the measured side is under the threshold, and
+# splits skewed partitions (a hot cost centre or account) into several tasks. Sides whose
+# files are under Spark's own limit of 10 MB are broadcast without a shuffle.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",

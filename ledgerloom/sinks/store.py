@@ -86,22 +86,21 @@ class TableStore:
         """Some segments of ``name``'s latest version, projected on its columns."""
         state = self.current(name)
         columns = state[2] if state else None
-        frames = []
+        schema = self._schemas.get(name)
+        out = None
         for segment in segments:
-            try:
-                frames.append(self.spark.read.parquet(segment))
-            except AnalysisException:
-                continue  # a segment written from no rows holds no data files
-        if not frames:
-            schema = self._schemas.get(name)
+            # Own segments are read by the recorded schema, since one without rows may hold
+            # no data file. A segment that is missing altogether is an error.
+            own = schema and segment.startswith(self._table_dir(name) + "/")
+            reader = self.spark.read.schema(StructType.fromJson(json.loads(schema))) if own else self.spark.read
+            rows = reader.parquet(segment)
+            rows = rows.select(*columns) if columns else rows
+            out = rows if out is None else out.unionByName(rows)
+        if out is None:
             if schema is None:
                 raise KeyError(f"stored table {name!r} has no rows and no recorded schema")
-            frames = [self.spark.createDataFrame([], StructType.fromJson(json.loads(schema)))]
-        if columns:
-            frames = [f.select(*columns) for f in frames]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
+            out = self.spark.createDataFrame([], StructType.fromJson(json.loads(schema)))
+            out = out.select(*columns) if columns else out
         return out
 
     def _commit(self, name: str, version: int, segments: list[str],
@@ -163,27 +162,6 @@ class TableStore:
         segment = self._write_segment(name, df)
         return self.commit_segment(name, segment, append=True, schema=df.schema)
 
-    def compact(self, name: str, max_segments: int = 32, match: str = "",
-                label: str = "compacted") -> bool:
-        """Merge the segments this store wrote for ``name`` (those whose path contains
-        ``match``) into one segment named ``<label>-<id>`` when there are more than
-        ``max_segments`` of them. Registered external datasets stay as they are. The
-        merged copy is committed as a new version, so readers never see a gap."""
-        state = self.current(name)
-        if state is None:
-            return False
-        own = [seg for seg in state[1] if seg.startswith(self._table_dir(name)) and match in seg]
-        if len(own) <= max_segments:
-            return False
-        merged = self.read_segments(name, own)
-        segment = f"{self._table_dir(name)}/data/{label}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(segment)
-        first = state[1].index(own[0])
-        others = [seg for seg in state[1] if seg not in own]
-        self.commit_segments(name, others[:first] + [segment] + others[first:], state[2],
-                             merged.schema)
-        return True
-
     def write_new(self, name: str, df: DataFrame) -> DataFrame:
         """Write a side table (rejects, reports) as a fresh version of ``name``."""
         return self.replace(name, df)

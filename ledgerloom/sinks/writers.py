@@ -4,45 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ledgerloom.functions.cleaning import safe_name
 
 MONTH_FILE = "month_file"
 
 
-def month_labels(df: DataFrame, label: str = "month") -> list[tuple[str, str]]:
-    """Distinct (label, safe name) pairs; raises when two labels share a safe name.
+def stored_months(df: DataFrame, path: str) -> DataFrame | None:
+    """What ``path`` holds in the form of ``df``, or None before the first write."""
+    try:
+        return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-    The result has one row per distinct month label (a small vocabulary of month
-    spellings), reduced map-side before it reaches the driver.
-    """
-    pairs = (df.where(F.col(label).isNotNull())
-             .select(F.col(label).alias("label"), safe_name(label).alias("safe"))
-             .distinct().collect())
-    seen: dict[str, str] = {}
-    for row in pairs:
-        if row.safe in seen and seen[row.safe] != row.label:
-            raise ValueError(
-                f"month labels {seen[row.safe]!r} and {row.label!r} share the file name {row.safe!r}")
-        seen[row.safe] = row.label
-    return sorted((r.label, r.safe) for r in pairs)
+
+def check_labels(df: DataFrame, path: str, label: str = "month") -> None:
+    """Raise if two labels of ``df``, or one of them and a stored one, would share a file
+    name."""
+    labels = df.select(label).where(F.col(label).isNotNull()).distinct()
+    new = labels.select(safe_name(label).alias("safe")).distinct()
+    stored = stored_months(df, path)
+    if stored is not None:
+        labels = labels.union(stored.select(label).where(F.col(label).isNotNull())
+                              .join(new, safe_name(label) == F.col("safe"), "left_semi"))
+    shared = (labels.groupBy(safe_name(label).alias("safe"))
+              .agg(F.min(label).alias("a"), F.max(label).alias("b")).where("a != b").first())
+    if shared:
+        raise ValueError(f"month labels {shared.a!r} and {shared.b!r} share the file name {shared.safe!r}")
 
 
 def write_by_month(df: DataFrame, path: str, label: str = "month") -> DataFrame:
     """Write one partition per non-NULL month label, replacing only those partitions.
 
     Partitions are named by the label's file-safe form; a collision fails before any
-    file is written. Returns the rows read back from the partitions of this run.
+    file is written. A month's rows are gathered before the write, so its number of files
+    follows its size. Returns the stored rows of this run's months.
     """
-    labels = month_labels(df, label)
-    safe_names = [s for _, s in labels]
+    check_labels(df, path, label)
     out = df.where(F.col(label).isNotNull()).withColumn(MONTH_FILE, safe_name(label))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH_FILE).parquet(path))
-    if not safe_names:
-        return df.limit(0)
-    back = df.sparkSession.read.parquet(path).where(F.col(MONTH_FILE).isin(safe_names))
-    return back.select(*df.columns)
+    (out.hint("rebalance", MONTH_FILE).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_FILE).parquet(path))
+    labels = df.select(F.col(label).alias("_label")).distinct()
+    return stored_months(df, path).join(labels, F.col(label) == F.col("_label"), "left_semi")
 
 
 def jdbc_load(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,

@@ -40,6 +40,11 @@ def data_rows(grid: DataFrame, header_row: int, sheet: str | None = None,
     return rows.join(header_rows(grid, header_row, sheet), list(SHEET_KEYS), how)
 
 
+def budget_data(grid: DataFrame) -> DataFrame:
+    """Data rows of the wide budget sheet without their header."""
+    return grid.where((F.col("row_no") > specs.BUDGET_HEADER_ROW) & (F.col("sheet") == specs.BUDGET_SHEET))
+
+
 def budget_rows(grid: DataFrame, sheet: str = specs.BUDGET_SHEET,
                 header_row: int = specs.BUDGET_HEADER_ROW) -> DataFrame:
     """Data rows of the wide budget sheet (header on row 3), header attached.
@@ -61,7 +66,7 @@ def header_positions(grid: DataFrame, header_row: int, names: dict[str, str],
            for key, name in names.items()}
     complete = F.lit(True)
     for key, name in names.items():
-        complete = complete & F.array_contains(F.col("header"), F.lit(name))
+        complete = complete & F.coalesce(F.array_contains(F.col("header"), F.lit(name)), F.lit(False))
     return headers.select(*SHEET_KEYS, *[p.alias(f"pos_{k}") for k, p in pos.items()],
                           complete.alias("complete"))
 
@@ -114,7 +119,7 @@ def require_columns(grid: DataFrame, required: tuple[str, ...],
                     header_row: int = specs.MONTHLY_HEADER_ROW) -> DataFrame:
     """Per sheet with a header row: the required headers it lacks, in required order."""
     wanted = F.array(*[F.lit(h) for h in required])
-    missing = F.filter(wanted, lambda h: ~F.array_contains(F.col("header"), h))
+    missing = F.filter(wanted, lambda h: ~F.coalesce(F.array_contains(F.col("header"), h), F.lit(False)))
     return header_rows(grid, header_row).select(
         *SHEET_KEYS, missing.alias("missing"), (F.size(missing) == 0).alias("ok"))
 

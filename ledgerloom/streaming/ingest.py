@@ -1,15 +1,12 @@
 """Continuous versions of the load jobs, built on Structured Streaming.
 
-Landed files are read with the file stream source. Repeated deliveries are removed
-with a stateful ``dropDuplicates`` on the row identity, whose state lives in the
-query's checkpoint, so every identity is emitted once across restarts. Each
-micro-batch is then written by ``foreachBatch`` into a folder named after its batch
-id and committed to the table store only if that folder is not already part of the
-table, so a batch replayed after a failure overwrites its own folder and is not
-added twice.
-
-Stream progress, dedupe state and staged folders all live under the store root, in
-the cluster's shared folder.
+Landed files are read with the file stream source. Each micro-batch is written by
+``foreachBatch`` into partitions named after its id, so a batch that is replayed after a
+failure replaces what it wrote before. Rows that earlier batches wrote already are left
+out by a join with their identities, which needs no state in memory.
+
+Stream progress and written rows live under the store root, in the cluster's shared
+folder.
 """
 
 from __future__ import annotations
@@ -27,7 +24,8 @@ from ledgerloom.operators import reshape as rs
 from ledgerloom.operators.ordering import stable
 from ledgerloom.sinks.store import TableStore
 from ledgerloom.functions.cleaning import safe_name
-from ledgerloom.sinks.writers import MONTH_FILE
+from ledgerloom.sinks.months import month_part, months_of, rewrite_months
+from ledgerloom.sinks.writers import MONTH_FILE, check_labels
 from ledgerloom.sources.catalog import ColumnRule
 
 LEDGER_NAMES = [n for n, _ in specs.LEDGER_COLUMNS]
@@ -40,32 +38,26 @@ class StreamRun:
     store: TableStore
     name: str
     max_files_per_trigger: int | None = None
-    # Only files whose name matches this glob are read from the landing folder.
-    file_glob: str | None = None
-    # Appended segments of a table are merged once there are more than this many.
-    max_segments: int = 32
 
     @property
     def checkpoint(self) -> str:
         return f"{self.store.root}/_streams/{self.name}"
 
-    def batch_segment(self, table: str, batch_id: int) -> str:
-        return f"{self.store.root}/{table}/data/{self.name}-batch-{batch_id:09d}"
+    def rows_path(self, table: str) -> str:
+        return f"{self.store.root}/{table}/data/{self.name}"
+
+
+BATCH = "_batch"
 
 
-def read_landed(spark: SparkSession, landing: str, run: StreamRun) -> tuple[DataFrame, StructType]:
+def read_landed(spark: SparkSession, landing: str, run: StreamRun) -> DataFrame:
     """Stream of the Parquet files landing anywhere below a folder (one subfolder per
     delivery is fine); the schema is taken from the files already there."""
-    batch_reader = spark.read.option("recursiveFileLookup", "true")
-    if run.file_glob:
-        batch_reader = batch_reader.option("pathGlobFilter", run.file_glob)
-    schema = batch_reader.parquet(landing).schema
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(landing).schema
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if run.file_glob:
-        reader = reader.option("pathGlobFilter", run.file_glob)
     if run.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(run.max_files_per_trigger))
-    return reader.parquet(landing), schema
+    return reader.parquet(landing)
 
 
 def _run(stream: DataFrame, run: StreamRun, handler) -> None:
@@ -75,11 +67,33 @@ def _run(stream: DataFrame, run: StreamRun, handler) -> None:
     query.awaitTermination()
 
 
-def _commit_once(store: TableStore, table: str, segment: str, columns: list[str] | None,
-                 schema: StructType | None = None) -> None:
+def _write_batch(run: StreamRun, table: str, rows: DataFrame, batch_id: int, *parts: str) -> str:
+    """Write a batch's rows into its own partitions of the stream's folder for ``table``;
+    a replay replaces them."""
+    path = run.rows_path(table)
+    (rows.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts, BATCH).parquet(path))
+    return path
+
+
+def _register(store: TableStore, table: str, path: str, columns: list[str] | None = None,
+              schema: StructType | None = None) -> None:
+    """Make the stream's folder a part of ``table``, once."""
     state = store.current(table)
-    if state is None or segment not in state[1]:
-        store.commit_segment(table, segment, columns, append=True, schema=schema)
+    if state is None or path not in state[1]:
+        store.commit_segment(table, path, columns, append=True, schema=schema)
+
+
+def _unwritten(run: StreamRun, table: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of a batch whose (source_file, row_no) no earlier batch wrote to ``table``. Only
+    what was written of the batch's own files is compared."""
+    if not run.store.exists(table):
+        return batch
+    keys = ["source_file", "row_no"]
+    earlier = (run.store.spark.read.schema(f"source_file string, row_no bigint, {BATCH} int").parquet(run.rows_path(table))
+               .where(F.col(BATCH) < batch_id).select(*keys)
+               .join(batch.select("source_file").distinct(), "source_file", "left_semi"))
+    return batch.join(earlier, keys, "left_anti")
 
 
 # ---------------------------------------------------------------------------
@@ -93,46 +107,35 @@ def ingest_ledger(spark: SparkSession, landing: str, rules: list[ColumnRule], ru
     Returns the rows this stream has appended (over all its runs so far). Running
     debit and credit totals over every candidate are in ``<table>_stream_totals``.
     """
-    stream, _ = read_landed(spark, landing, run)
-    distinct = stream.dropDuplicates(["source_file", "row_no"])
+    stage = f"{table}_stream_totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Merge earlier batches' segments first: those batches are recorded as done,
-        # so none of them can be replayed and need its own segment to be recognised.
-        for name in (table, f"{table}_quarantine", f"{table}_stream_totals"):
-            run.store.compact(name, run.max_segments, match=f"/{run.name}-",
-                              label=f"{run.name}-compacted")
-        checked = lg.with_reasons(lg.candidates(batch), rules)
+        fresh = _unwritten(run, stage, batch, batch_id)
+        checked = lg.with_reasons(lg.candidates(fresh), rules)
         status = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
-        segment = run.batch_segment(f"{table}_stream_stage", batch_id)
         out = checked.select("source_file", "row_no", *LEDGER_NAMES, "debit_value", "credit_value",
                              "reasons", status.alias("status"))
-        out.write.mode("overwrite").partitionBy("status").parquet(segment)
-        staged = spark.read.schema(out.schema).parquet(segment)
-        kinds = {r.status for r in staged.select("status").distinct().collect()}
+        path = _write_batch(run, stage, out, batch_id, "status")
+        written = spark.read.schema(out.schema).parquet(path)
+        kinds = {r.status for r in written.select("status").distinct().collect()}
         if "accepted" in kinds:
-            _commit_once(run.store, table, f"{segment}/status=accepted", LEDGER_NAMES)
+            _register(run.store, table, f"{path}/status=accepted", LEDGER_NAMES)
         if "rejected" in kinds:
-            _commit_once(run.store, f"{table}_quarantine", f"{segment}/status=rejected",
-                         ["source_file", "row_no", "reasons"])
-        _commit_once(run.store, f"{table}_stream_totals", segment,
-                     ["debit_value", "credit_value"], out.schema)
+            _register(run.store, f"{table}_quarantine", f"{path}/status=rejected",
+                      ["source_file", "row_no", "reasons"])
+        _register(run.store, stage, path, ["debit_value", "credit_value"], out.schema)
 
-    _run(distinct, run, handle)
-    return appended_ledger_rows(run.store, table, run.name)
+    _run(read_landed(spark, landing, run), run, handle)
+    return appended_ledger_rows(run, table)
 
 
-def appended_ledger_rows(store: TableStore, table: str, stream_name: str) -> DataFrame:
-    """Rows that the named stream appended to ``table`` (earlier content excluded)."""
-    state = store.current(table)
-    segments = [s for s in (state[1] if state else []) if f"/{stream_name}-" in s]
-    if not segments:
-        return store.spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in specs.LEDGER_COLUMNS))
-    frames = [store.spark.read.parquet(s).select(*LEDGER_NAMES) for s in segments]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def appended_ledger_rows(run: StreamRun, table: str) -> DataFrame:
+    """Rows that the stream appended to ``table`` (earlier content excluded)."""
+    path = f"{run.rows_path(f'{table}_stream_totals')}/status=accepted"
+    state = run.store.current(table)
+    if state is None or path not in state[1]:
+        return run.store.spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in specs.LEDGER_COLUMNS))
+    return run.store.spark.read.parquet(path).select(*LEDGER_NAMES)
 
 
 def running_totals(store: TableStore, table: str = "ledger") -> DataFrame:
@@ -149,50 +152,6 @@ def running_totals(store: TableStore, table: str = "ledger") -> DataFrame:
 # ---------------------------------------------------------------------------
 
 LATEST = "expense_latest_updates"
-MONTH_PART = "_month_part"
-
-
-def _month_part() -> F.Column:
-    return F.coalesce(F.date_format(F.col("month"), "yyyy-MM-dd"), F.lit("none"))
-
-
-def _segment_month(segment: str) -> str | None:
-    marker = f"/{MONTH_PART}="
-    return segment.rsplit(marker, 1)[1] if marker in segment else None
-
-
-def months_of(df: DataFrame) -> set[str]:
-    """Distinct month partition values of ``df`` (one per budget month, a small set)."""
-    return {str(r[0]) for r in df.select(_month_part()).distinct().collect()}
-
-
-def rewrite_months(store: TableStore, table: str, months: set[str], new_rows) -> None:
-    """Replace only the month segments of ``table`` named in ``months``.
-
-    ``new_rows(current)`` receives the current rows of those months and returns their
-    new rows (which must fall in the same months). Other months' segments are kept as
-    they are. A table whose content is not yet split by month is rewritten once,
-    split by month.
-    """
-    state = store.current(table)
-    segments = state[1] if state else []
-    split = bool(segments) and all(_segment_month(s) is not None for s in segments)
-    if split:
-        keep = [s for s in segments if _segment_month(s) not in months]
-        touched = [s for s in segments if _segment_month(s) in months]
-    else:
-        keep, touched = [], segments
-    if touched:
-        current = store.read_segments(table, touched)
-    else:
-        schema = store.read(table).schema if segments else None
-        current = store.spark.createDataFrame([], schema) if schema is not None else None
-    rows = new_rows(current)
-    path = store.staging_path(table)
-    rows.withColumn(MONTH_PART, _month_part()).write.partitionBy(MONTH_PART).parquet(path)
-    written = sorted(months_of(store.spark.read.schema(rows.schema).parquet(path)))
-    store.commit_segments(table, keep + [f"{path}/{MONTH_PART}={m}" for m in written],
-                          list(rows.columns), rows.schema)
 
 
 def upsert_monthly(spark: SparkSession, landing: str, run: StreamRun,
@@ -200,50 +159,34 @@ def upsert_monthly(spark: SparkSession, landing: str, run: StreamRun,
     """Merge landed monthly update files into the expense table until caught up.
 
     Each file arrives whole. The latest row per key seen so far (with its file and
-    row) is kept as a table; a batch only re-applies keys whose winner changed, so
-    files arriving out of order end in the same table as one batch upsert. Applying
-    the same batch twice gives the same table, so replays are harmless.
+    row) is kept as a table, so files arriving out of order end in the same table as one
+    batch upsert. A batch applies all latest rows of its months, and only then stores
+    them: doing so twice gives the same tables, wherever the first attempt stopped.
 
     The key includes the month, so both tables are kept as one segment per month and
     a batch rewrites only the months its updates touch.
     """
-    stream, _ = read_landed(spark, landing, run)
-    distinct = stream.dropDuplicates(["source_file", "sheet", "row_no"])
-    winner = list(specs.UPSERT_KEYS) + ["source_file", "row_no"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             store = run.store
-            fresh = stable(mg.latest_per_key(mg.valid_source_rows(batch)))
-            months = months_of(fresh)
-            changed_holder: dict[str, DataFrame] = {}
-
-            def merge_latest(previous: DataFrame | None) -> DataFrame:
-                if previous is None:
-                    changed_holder["changed"] = fresh
-                    return fresh
-                merged = stable(mg.latest_per_key(previous.unionByName(fresh)))
-                changed_holder["changed"] = merged.join(previous.select(*winner), winner, "left_anti")
-                return merged
-
-            rewrite_months(store, LATEST, months, merge_latest)
-            changed = stable(changed_holder["changed"])
-            rewrite_months(store, table, months_of(changed),
-                           lambda current: mg.upsert(current, changed))
+            latest = mg.latest_per_key(mg.valid_source_rows(batch))
+            months = months_of(latest)
+            if store.exists(LATEST):
+                known = store.read(LATEST).where(month_part().isin(*months))
+                latest = mg.latest_per_key(known.unionByName(latest))
+            latest = stable(latest)
+            rewrite_months(store, table, months, lambda current: mg.upsert(current, latest))
+            rewrite_months(store, LATEST, months, lambda current: latest)
             skipped = mg.sheet_status(batch).where(~F.col("ok")).select("source_file", "sheet")
-            dropped = (mg.source_rows(batch).where(~F.col("key_ok"))
-                       .select("source_file", "row_no"))
-            skipped.write.mode("overwrite").parquet(run.batch_segment("skipped_files", batch_id))
-            dropped.write.mode("overwrite").parquet(run.batch_segment("dropped_rows", batch_id))
-            _commit_once(store, "skipped_files", run.batch_segment("skipped_files", batch_id), None,
-                         skipped.schema)
-            _commit_once(store, "dropped_rows", run.batch_segment("dropped_rows", batch_id), None,
-                         dropped.schema)
+            dropped = mg.source_rows(batch).where(~F.col("key_ok")).select("source_file", "row_no")
+            for name, rows in (("skipped_files", skipped), ("dropped_rows", dropped)):
+                _register(store, name, _write_batch(run, name, rows, batch_id), rows.columns, rows.schema)
         finally:
             batch.unpersist()
 
-    _run(distinct, run, handle)
+    _run(read_landed(spark, landing, run), run, handle)
     return run.store.read(table)
 
 
@@ -255,31 +198,25 @@ def reshape_budget(spark: SparkSession, landing: str, run: StreamRun, month_path
                    table: str = "budget_master") -> DataFrame:
     """Append each landed workbook's long rows to the master table and to its months.
 
-    Month rows are written under ``month_file=<label>/batch=<id>``, so a replayed batch
+    Month rows are written under ``month_file=<label>/_batch=<id>``, so a replayed batch
     rewrites only its own folder and month tables stay current without rewriting
-    earlier files' rows.
+    earlier files' rows. Labels that would share a file name stop the stream.
     """
-    stream, _ = read_landed(spark, landing, run)
-    distinct = stream.dropDuplicates(["source_file", "sheet", "row_no"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # As in the ledger stream: merge only segments of batches recorded as done.
-        run.store.compact(table, run.max_segments, match=f"/{run.name}-",
-                          label=f"{run.name}-compacted")
-        segment = run.batch_segment(table, batch_id)
         rows = rs.budget_master(batch)
-        rows.write.mode("overwrite").parquet(segment)
-        master_rows = spark.read.schema(rows.schema).parquet(segment)
-        (rs.derive_metrics(master_rows).where(F.col("month").isNotNull())
-         .withColumn(MONTH_FILE, safe_name("month")).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH_FILE, "batch").parquet(month_path))
-        _commit_once(run.store, table, segment, None, rows.schema)
-
-    _run(distinct, run, handle)
+        fresh = stable(_unwritten(run, table, rows, batch_id))
+        months = rs.derive_metrics(fresh).where(F.col("month").isNotNull())
+        check_labels(months, month_path)
+        (months.withColumn(MONTH_FILE, safe_name("month")).withColumn(BATCH, F.lit(batch_id))
+         .hint("rebalance", MONTH_FILE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH_FILE, BATCH).parquet(month_path))
+        _register(run.store, table, _write_batch(run, table, fresh, batch_id), rows.columns, rows.schema)
+
+    _run(read_landed(spark, landing, run), run, handle)
     return run.store.read(table)
 
 
 def month_tables(spark: SparkSession, month_path: str) -> DataFrame:
     """All month rows written so far, with their label (partition columns dropped)."""
-    return spark.read.parquet(month_path).drop(MONTH_FILE, "batch")
+    return spark.read.parquet(month_path).drop(MONTH_FILE, BATCH)

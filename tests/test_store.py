@@ -1,7 +1,9 @@
-"""Table store: versions, appends onto a registered dataset, compaction, empty tables."""
+"""Table store: versions, appends onto a registered dataset, empty tables, missing parts."""
 
 import os
 
+import pytest
+
 from ledgerloom.sinks.store import job_store
 
 
@@ -9,20 +11,13 @@ def rows(df):
     return sorted(r.id for r in df.collect())
 
 
-def test_register_append_and_compact(spark, data_root):
-    store = job_store(spark, "store-compact")
+def test_append_keeps_the_registered_dataset(spark):
+    store = job_store(spark, "store-append")
     base = os.path.join(store.root, "external")
     spark.range(3).write.parquet(base)
     store.register("t", base)
-    assert rows(store.read("t")) == [0, 1, 2]
-    for i in range(5):
-        store.append("t", spark.range(10 + i, 11 + i))
-    assert len(store.current("t")[1]) == 6
-    assert store.compact("t", max_segments=3)
-    segments = store.current("t")[1]
-    assert segments[0] == base and len(segments) == 2  # the registered dataset is kept as is
-    assert rows(store.read("t")) == [0, 1, 2, 10, 11, 12, 13, 14]
-    assert not store.compact("t", max_segments=3)
+    store.append("t", spark.range(10, 12))
+    assert rows(store.read("t")) == [0, 1, 2, 10, 11]
     assert rows(spark.read.parquet(base)) == [0, 1, 2]
 
 
@@ -30,3 +25,13 @@ def test_empty_table_reads_back(spark):
     store = job_store(spark, "store-empty")
     out = store.replace("e", spark.range(5).where("id < 0"))
     assert out.count() == 0 and out.columns == ["id"]
+
+
+def test_missing_segment_is_an_error(spark):
+    store = job_store(spark, "store-missing")
+    store.replace("t", spark.range(3))
+    store.append("t", spark.range(3, 6))
+    lost = store.current("t")[1][1].removeprefix("file:")
+    os.rename(lost, lost + "-elsewhere")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        store.read("t").collect()

@@ -4,13 +4,15 @@ and repeated deliveries, end with the same tables as the batch jobs."""
 import os
 import uuid
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
 from ledgerloom import specs
 from ledgerloom.operators import merge as mg
 from ledgerloom.operators import reshape as rs
-from ledgerloom.plans import jobs
-from ledgerloom.sinks.store import job_store
+from ledgerloom.plans import jobs, streams
+from ledgerloom.sinks.store import TableStore, job_store
 from ledgerloom.sources.catalog import column_rules
 from ledgerloom.sources.tables import load, table_path
 from ledgerloom.streaming import ingest
@@ -31,63 +33,90 @@ def stream_folder(spark):
     return os.path.join(spark.sparkContext.getCheckpointDir(), "landing-" + uuid.uuid4().hex[:8])
 
 
-def test_ledger_stream_with_restart(spark, data_root):
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def run_with_stops(monkeypatch, spark, job, register=lambda store: None):
+    """Run ``job(store, run)`` so that it stops after its first write, starts again, stops
+    after the second write of that attempt, and so on until an attempt gets through."""
+    root = job_store(spark, "stopped-stream").root
+    write = DataFrameWriter.parquet, DataFrameWriter.json
+    for stop_after in range(1, 40):
+        left = [stop_after]
+
+        def stopping(original):
+            def call(self, *args, **kwargs):
+                original(self, *args, **kwargs)
+                left[0] -= 1
+                if left[0] == 0:
+                    raise Stopped
+            return call
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stopping(write[0]))
+        monkeypatch.setattr(DataFrameWriter, "json", stopping(write[1]))
+        store = TableStore(spark, root)
+        register(store)
+        try:
+            result = job(store, ingest.StreamRun(store, "stream", max_files_per_trigger=1))
+        except (Stopped, StreamingQueryException):
+            continue
+        finally:
+            monkeypatch.setattr(DataFrameWriter, "parquet", write[0])
+            monkeypatch.setattr(DataFrameWriter, "json", write[1])
+        assert stop_after > 2
+        return store, result
+    raise AssertionError("the stream never got through")
+
+
+def test_ledger_stream_survives_stops_and_repeats_nothing(spark, data_root, monkeypatch):
     folder = os.path.join(data_root, "sf0.001")
-    export = load(spark, folder, "ledger_export")
-    catalog = load(spark, folder, "column_catalog")
-    rules = column_rules(catalog, specs.LEDGER_TABLE)
+    export, catalog = load(spark, folder, "ledger_export"), load(spark, folder, "column_catalog")
     landing = stream_folder(spark)
-    # the whole export twice, split by rows: every line arrives in two batches
-    export.withColumn("_p", F.pmod(F.col("row_no"), F.lit(3))).write.partitionBy("_p").parquet(
-        f"{landing}/first")
-    export.write.parquet(f"{landing}/second")
-    store = job_store(spark, "stream-test")
-    run = ingest.StreamRun(store, "ledger_stream", max_files_per_trigger=1, max_segments=1)
-    first = spark.read.parquet(f"{landing}/first").drop("_p")
-    first.write.parquet(f"{landing}/in/a")
-    ingest.ingest_ledger(spark, f"{landing}/in", rules, run)
-    export.write.parquet(f"{landing}/in/b")  # delivered again, after a restart
-    appended = ingest.ingest_ledger(spark, f"{landing}/in", rules, run)
-    batch = jobs.load_ledger(export, catalog, job_store(spark, "batch-ledger")).appended
-    ok, msg = same_rows(appended.collect(), batch.collect())
+    export.coalesce(1).write.parquet(f"{landing}/a")
+    export.where("row_no % 2 = 0").coalesce(1).write.parquet(f"{landing}/b")  # delivered again
+    rules = column_rules(catalog, specs.LEDGER_TABLE)
+    store, appended = run_with_stops(monkeypatch, spark, lambda store, run: ingest.ingest_ledger(spark, landing, rules, run))
+    batch = jobs.load_ledger(export, catalog, job_store(spark, "batch-ledger"))
+    ok, msg = same_rows(appended.collect(), batch.appended.collect())
     assert ok, msg
-    # earlier batches were merged along the way, and the registered ledger is untouched
-    segments = store.current("ledger")[1]
-    assert any("-compacted-" in seg for seg in segments)
-    assert len([seg for seg in segments if "/ledger_stream-" in seg]) <= 2
-    totals = ingest.running_totals(store).first()
-    assert totals.total_debit == jobs.load_ledger(
-        export, catalog, job_store(spark, "batch-ledger-2")).totals.first().total_debit
+    ok, msg = same_rows(store.read("ledger").collect(), batch.appended.collect())
+    assert ok, msg
+    assert ingest.running_totals(store).first() == batch.totals.first()
 
 
-def test_monthly_stream_out_of_order(spark, data_root):
+def test_monthly_stream_survives_stops(spark, data_root, monkeypatch):
     folder = os.path.join(data_root, "odd")
-    grid = load(spark, folder, "monthly_grid")
+    grid, expense = load(spark, folder, "monthly_grid"), load(spark, folder, "expense")
     landing = stream_folder(spark)
-    land(grid, landing, 3, "source_file")
-    store = job_store(spark, "monthly-stream-test")
-    store.register("expense", table_path(folder, "expense"))
-    run = ingest.StreamRun(store, "monthly_stream", max_files_per_trigger=1)
-    final = ingest.upsert_monthly(spark, landing, run)
-    expense = load(spark, folder, "expense")
+    land(grid, landing, 2, "source_file")
+    _, final = run_with_stops(monkeypatch, spark, lambda store, run: ingest.upsert_monthly(spark, landing, run),
+                              lambda store: store.register("expense", table_path(folder, "expense")))
     expected = mg.upsert(expense, mg.latest_per_key(mg.valid_source_rows(grid)))
     ok, msg = same_rows(final.collect(), expected.collect())
     assert ok, msg
 
 
-def test_budget_stream_matches_batch(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
-    grid = load(spark, folder, "budget_grid")
+def test_budget_stream_survives_stops(spark, data_root, monkeypatch):
+    grid = load(spark, os.path.join(data_root, "sf0.001"), "budget_grid")
     landing = stream_folder(spark)
-    land(grid, landing, 2, "source_file")
-    grid.where(F.col("row_no") < 10).write.parquet(f"{landing}/again")  # a partial re-delivery
-    store = job_store(spark, "budget-stream-test")
-    run = ingest.StreamRun(store, "budget_stream", max_files_per_trigger=1, max_segments=1)
-    months = f"{store.root}/months"
-    master = ingest.reshape_budget(spark, landing, run, months)
-    ok, msg = same_rows(master.collect(), rs.budget_master(grid).collect())
+    grid.coalesce(1).write.parquet(f"{landing}/a")
+    grid.where("row_no < 10").coalesce(1).write.parquet(f"{landing}/b")  # a partial re-delivery
+    months = os.path.join(stream_folder(spark), "months")
+    _, master = run_with_stops(monkeypatch, spark, lambda store, run: ingest.reshape_budget(spark, landing, run, months))
+    expected = rs.budget_master(grid)
+    ok, msg = same_rows(master.collect(), expected.collect())
+    assert ok, msg
+    by_month = rs.derive_metrics(expected).where(F.col("month").isNotNull())
+    ok, msg = same_rows(ingest.month_tables(spark, months).select(*by_month.columns).collect(), by_month.collect())
     assert ok, msg
-    expected_months = rs.derive_metrics(rs.budget_master(grid)).where(F.col("month").isNotNull())
-    ok, msg = same_rows(ingest.month_tables(spark, months).select(*expected_months.columns).collect(),
-                        expected_months.collect())
+
+
+def test_stream_reads_a_table_of_part_files(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    tables = stream_folder(spark)
+    for name in ("ledger_export", "ledger", "column_catalog"):
+        load(spark, folder, name).repartition(3).write.parquet(table_path(tables, name))
+    ok, msg = same_rows(streams.ledger_stream_ingest(spark, tables).collect(),
+                        streams.ledger_stream_ingest(spark, folder).collect())
     assert ok, msg

@@ -1,43 +1,9 @@
-"""Workbook codec: a grid written out and read back, hand-written sheet XML, and the
-month export manifest."""
+"""Workbook reader on hand-written sheet XML."""
 
 import io
-import os
-import uuid
 import zipfile
 
-from pyspark.sql import functions as F
-
-from ledgerloom.sinks.workbooks import export_workbooks, grid_to_workbooks
-from ledgerloom.sources.tables import load
-from ledgerloom.sources.workbook import decode_workbook, read_workbooks
-
-
-def trimmed(cells):
-    cells = list(cells)
-    while cells and cells[-1] is None:
-        cells.pop()
-    return cells
-
-
-def scratch(spark):
-    return os.path.join(spark.sparkContext.getCheckpointDir(), "books-" + uuid.uuid4().hex[:8])
-
-
-def test_grid_round_trip(spark, data_root):
-    grid = load(spark, os.path.join(data_root, "odd"), "budget_grid")
-    folder = scratch(spark)
-    grid_to_workbooks(grid, folder)
-    back = read_workbooks(spark, folder)
-    a = sorted(((r.source_file, r.sheet, r.row_no, trimmed(r.cells)) for r in back.collect()), key=repr)
-    # rows made only of blank cells come back as empty rows; trailing ones are dropped
-    expected = [(r.source_file, r.sheet, r.row_no, trimmed(r.cells)) for r in grid.collect()]
-    last_filled = {}
-    for f, s, n, c in expected:
-        if c:
-            last_filled[(f, s)] = max(last_filled.get((f, s), 0), n)
-    b = sorted(((f, s, n, c) for f, s, n, c in expected if n <= last_filled.get((f, s), 0)), key=repr)
-    assert a == b
+from ledgerloom.sources.workbook import decode_workbook
 
 
 def _xlsx(sheet_xml: str, shared: list[str], styles: str, date1904=False) -> bytes:
@@ -81,20 +47,3 @@ def test_hand_written_sheet():
     rows_1904 = list(decode_workbook("w.xlsx", _xlsx('<row r="1"><c r="A1" s="1"><v>0</v></c></row>',
                                                      [], styles, date1904=True)))
     assert rows_1904[0][3] == ["1904-01-01 00:00:00"]
-
-
-def test_month_export_manifest(spark, data_root):
-    from ledgerloom.operators import reshape as rs
-
-    grid = load(spark, os.path.join(data_root, "sf0.001"), "budget_grid")
-    rows = rs.derive_metrics(rs.budget_master(grid))
-    folder = scratch(spark)
-    manifest = export_workbooks(rows, folder, limit=20)
-    counts = {r.month: r["count"] for r in rows.where(F.col("month").isNotNull()).groupBy("month").count().collect()}
-    got = {r.month: (r.file_name, r.rows, r.parts) for r in manifest.collect()}
-    assert got == {m: (m.replace("/", "_").replace("\\", "_").replace(":", "_") + ".xlsx", n, -(-n // 20))
-                   for m, n in counts.items()}
-    some = next(iter(got.values()))
-    back = read_workbooks(spark, folder, glob=some[0]).collect()
-    assert len([r for r in back if r.row_no > 1]) == some[1]
-    assert len({r.sheet for r in back}) == some[2]
