@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir", None)
+        if path and path.startswith(("/", "file:")) and not spark.sparkContext.master.startswith("local"):
+            path = None  # every machine of the cluster would write to a disk of its own
     if not path:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
