@@ -165,6 +165,42 @@ def plan_vs_actual(expense: DataFrame, ledger: DataFrame) -> DataFrame:
     ).withColumn("variance", F.col("actual").cast("double") - F.col("plan"))
 
 
+def year_to_date(comparison: DataFrame, year: int = specs.BUDGET_YEAR) -> DataFrame:
+    """Plan and spend from January up to each month of ``year``, and what remains of the
+    year's plan, from the rows of ``plan_vs_actual``.
+
+    One aggregate reduces a cost centre and account to its twelve running totals, so every
+    pair has all months, also those without plan or spend.
+    """
+    in_year = comparison.where(F.year("month") == year)
+    month = F.month("month")
+    zero = F.lit(0).cast("decimal(38,2)")
+    totals = in_year.groupBy("cost_center_code", "account_code").agg(*[
+        total for m in range(1, 13) for total in (
+            F.sum(F.when(month <= m, F.col("plan")).otherwise(0.0)).alias(f"plan_{m}"),
+            F.sum(F.when(month <= m, F.col("actual")).otherwise(zero)).cast("decimal(38,2)").alias(f"actual_{m}"))])
+    months = F.array(*[F.struct(F.make_date(F.lit(year), F.lit(m), F.lit(1)).alias("month"),
+                                F.col(f"plan_{m}").alias("plan_to_date"), F.col(f"actual_{m}").alias("actual_to_date"))
+                       for m in range(1, 13)])
+    return (totals.select("cost_center_code", "account_code", F.col("plan_12").alias("year_plan"), F.inline(months))
+            .select("cost_center_code", "account_code", "month", "plan_to_date", "actual_to_date", "year_plan",
+                    (F.col("year_plan") - F.col("actual_to_date").cast("double")).alias("remaining")))
+
+
+def refresh_changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Lines and plan per month, cost centre and account in the stored expense table and in
+    the rows that would replace it. A NULL key part equals another NULL."""
+    sides = [rows.select(*specs.UPSERT_KEYS, nan_to_null("plan").alias("plan"), F.lit(new).alias("new"))
+             for rows, new in ((stored, False), (accepted, True))]
+    new = F.col("new")
+    plan = lambda side: F.coalesce(F.sum(F.when(side, F.col("plan"))), F.lit(0.0))
+    return (sides[0].unionByName(sides[1]).groupBy(*specs.UPSERT_KEYS)
+            .agg(F.count_if(~new).alias("old_lines"), F.count_if(new).alias("new_lines"),
+                 plan(~new).alias("old_plan"), plan(new).alias("new_plan"))
+            .withColumn("status", F.when(F.col("old_lines") == 0, "added")
+                        .when(F.col("new_lines") == 0, "removed").otherwise("kept")))
+
+
 def require_rows(expense_sheet: DataFrame, monthly_grid: DataFrame,
                  ledger_export: DataFrame) -> DataFrame:
     """Data-row count per load input and whether a job may start on it."""

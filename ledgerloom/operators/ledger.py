@@ -321,6 +321,30 @@ def repeated_lines(export: DataFrame) -> DataFrame:
             .select(*LINE_KEYS, F.col("first.source_file").alias("first_file"), F.col("first.row_no").alias("first_row")))
 
 
+def row_digest() -> F.Column:
+    """SHA-256 of all stored ledger columns of a row; equal rows have equal digests, NULLs
+    included."""
+    texts = [F.col(name).cast(kind).cast("string") for name, kind in specs.LEDGER_COLUMNS]
+    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
+
+
+def missing_rows(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The accepted lines that ``ledger`` does not hold yet, in its columns.
+
+    A row is due as often as the file that holds it most often does, less its copies in
+    the ledger. Only digests and counts are shuffled, combined in each task first; the
+    wide rows are read again for the lines that are missing.
+    """
+    per_file = (accepted.select(*LINE_KEYS, row_digest().alias("digest")).groupBy("digest", "source_file")
+                .agg(F.count(F.lit(1)).alias("n"), F.min("row_no").alias("row_no")))
+    due = per_file.groupBy("digest").agg(F.max("n").alias("due"), F.min(F.struct(*LINE_KEYS)).alias("line"))
+    held = ledger.select(row_digest().alias("digest")).groupBy("digest").agg(F.count(F.lit(1)).alias("held"))
+    missing = (due.join(held, "digest", "left")
+               .select("line.*", (F.col("due") - F.coalesce("held", F.lit(0))).alias("times")).where("times > 0"))
+    return (accepted.join(missing, list(LINE_KEYS))
+            .select(*LEDGER_NAMES, F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select(*LEDGER_NAMES))
+
+
 def period_date_mismatch(export: DataFrame) -> DataFrame:
     """Lines posted in a different month than their accounting period."""
     lines = drop_blank_rows(distinct_lines(export))

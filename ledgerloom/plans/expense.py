@@ -14,6 +14,7 @@ from ledgerloom.operators import reshape as rs
 from ledgerloom.plans import jobs
 from ledgerloom.sinks.store import job_store
 from ledgerloom.sources import grid as gd
+from ledgerloom.sources.catalog import column_rules
 from ledgerloom.sources.tables import load, table_path
 
 KEYS = ("source_file", "row_no")
@@ -109,6 +110,18 @@ def plan_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     return ex.plan_vs_actual(load(spark, folder, "expense"), load(spark, folder, "ledger"))
 
 
+def budget_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Budget planned and spent so far, and what remains, by cost centre, account and month."""
+    return ex.year_to_date(plan_vs_actual(spark, folder))
+
+
+def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What a refresh would add, remove and keep in the stored expense table; writes nothing."""
+    rules = column_rules(load(spark, folder, "column_catalog"), specs.EXPENSE_TABLE)
+    accepted = ex.refresh_rows(_sheet(spark, folder), rules).where("accepted")
+    return ex.refresh_changes(load(spark, folder, "expense"), accepted)
+
+
 def _store_with_expense(spark: SparkSession, folder: str, job: str):
     store = job_store(spark, job)
     store.register("expense", table_path(folder, "expense"))
@@ -160,6 +173,14 @@ def budget_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return result.upsert.table
 
 
+def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh, monthly updates and ledger load in one job; returns plan against actual."""
+    store = _store_with_expense(spark, folder, "month_end_close")
+    store.register("ledger", table_path(folder, "ledger"), [n for n, _ in specs.LEDGER_COLUMNS])
+    return jobs.close_month(_sheet(spark, folder), load(spark, folder, "monthly_grid"), load(spark, folder, "ledger_export"),
+                            load(spark, folder, "column_catalog"), store).comparison
+
+
 # --- monthly updates ----------------------------------------------------------
 
 def _monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,13 +236,8 @@ def require_rows(spark: SparkSession, folder: str) -> DataFrame:
                            load(spark, folder, "ledger_export"))
 
 
-
 def refresh_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Long-sheet rows the refresh would reject, with every broken rule."""
-    from pyspark.sql import functions as F
-
-    from ledgerloom.sources.catalog import column_rules
-
     rules = column_rules(load(spark, folder, "column_catalog"), specs.EXPENSE_TABLE)
     rows = ex.refresh_rows(_sheet(spark, folder), rules)
     return rows.where(~F.col("accepted")).select(*KEYS, "reasons")
@@ -229,13 +245,9 @@ def refresh_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly update rows dropped because a key part is missing after cleaning."""
-    from pyspark.sql import functions as F
-
     return mg.source_rows(_monthly(spark, folder)).where(~F.col("key_ok")).select(*KEYS)
 
 
 def upsert_skipped_files(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly update sheets skipped whole for a missing required header."""
-    from pyspark.sql import functions as F
-
     return mg.sheet_status(_monthly(spark, folder)).where(~F.col("ok")).select("source_file", "sheet")

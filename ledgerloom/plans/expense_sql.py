@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ledgerloom import specs
+from ledgerloom.plans.ledger_sql import CHECKED, LEDGER_NAMES
 from ledgerloom.plans.sql_fragments import (
     BUDGET_ROWS,
     EXPENSE_NAMES,
@@ -153,9 +154,10 @@ SELECT cost_center_code, month, count(*)::BIGINT AS lines, sum({nan_to_null('pla
 FROM expense GROUP BY ALL
 """
 
-PLAN_VS_ACTUAL_SQL = f"""
+def _plan_vs_actual_sql(expense: str, ledger: str) -> str:
+    return f"""
 WITH plan AS (
-  SELECT {KEYS}, COALESCE(sum({nan_to_null('plan')}), 0.0) AS plan FROM expense
+  SELECT {KEYS}, COALESCE(sum({nan_to_null('plan')}), 0.0) AS plan FROM {expense}
   WHERE month IS NOT NULL AND cost_center_code IS NOT NULL AND account_code IS NOT NULL
   GROUP BY ALL),
 actual AS (
@@ -166,7 +168,7 @@ actual AS (
                         AND CAST(substring(period_sort, 5, 2) AS INTEGER) BETWEEN 1 AND 12
                        THEN make_date(CAST(substring(period_sort, 1, 4) AS INTEGER),
                                       CAST(substring(period_sort, 5, 2) AS INTEGER), 1) END AS month
-        FROM ledger)
+        FROM {ledger})
   WHERE month IS NOT NULL AND cost_center_code IS NOT NULL AND account_code IS NOT NULL
   GROUP BY ALL)
 SELECT COALESCE(p.month, a.month) AS month,
@@ -178,6 +180,23 @@ FROM plan p FULL JOIN actual a
   ON p.month = a.month AND p.cost_center_code = a.cost_center_code AND p.account_code = a.account_code
 """
 
+
+PLAN_VS_ACTUAL_SQL = _plan_vs_actual_sql("expense", "ledger")
+
+BUDGET_YEAR_TO_DATE_SQL = f"""
+WITH rows AS (SELECT * FROM ({PLAN_VS_ACTUAL_SQL}) WHERE year(month) = 2025),
+pairs AS (SELECT DISTINCT cost_center_code, account_code FROM rows),
+months AS (SELECT make_date(2025, m::INTEGER, 1) AS month FROM range(1, 13) r(m))
+SELECT p.cost_center_code, p.account_code, m.month,
+       COALESCE(sum(r.plan) FILTER (WHERE r.month <= last_day(m.month)), 0.0) AS plan_to_date,
+       COALESCE(sum(r.actual) FILTER (WHERE r.month <= last_day(m.month)), 0)::DECIMAL(38,2) AS actual_to_date,
+       sum(r.plan) AS year_plan,
+       sum(r.plan) - COALESCE(sum(r.actual) FILTER (WHERE r.month <= last_day(m.month)), 0)::DOUBLE AS remaining
+FROM pairs p CROSS JOIN months m
+JOIN rows r ON r.cost_center_code = p.cost_center_code AND r.account_code = p.account_code
+GROUP BY ALL
+"""
+
 EXPENSE_REFRESH_SQL = f"""
 WITH {REFRESH_ROWS}
 SELECT {EXPENSE_SELECT} FROM checked
@@ -192,6 +211,21 @@ UNION ALL
 SELECT {EXPENSE_SELECT} FROM expense WHERE NOT (SELECT ok FROM go)
 """
 
+REFRESH_CHANGES_SQL = f"""
+WITH {REFRESH_ROWS},
+old_side AS (SELECT {KEYS}, count(*) AS lines, sum({nan_to_null('plan')}) AS plan FROM expense GROUP BY ALL),
+new_side AS (SELECT {KEYS}, count(*) AS lines, sum({nan_to_null('plan')}) AS plan FROM checked WHERE NOT rejected GROUP BY ALL),
+keys AS (SELECT {KEYS} FROM old_side UNION SELECT {KEYS} FROM new_side)
+SELECT k.*, COALESCE(o.lines, 0)::BIGINT AS old_lines, COALESCE(n.lines, 0)::BIGINT AS new_lines,
+       COALESCE(o.plan, 0.0) AS old_plan, COALESCE(n.plan, 0.0) AS new_plan,
+       CASE WHEN o.lines IS NULL THEN 'added' WHEN n.lines IS NULL THEN 'removed' ELSE 'kept' END AS status
+FROM keys k
+LEFT JOIN old_side o ON k.month IS NOT DISTINCT FROM o.month AND k.account_code IS NOT DISTINCT FROM o.account_code
+  AND k.cost_center_code IS NOT DISTINCT FROM o.cost_center_code
+LEFT JOIN new_side n ON k.month IS NOT DISTINCT FROM n.month AND k.account_code IS NOT DISTINCT FROM n.account_code
+  AND k.cost_center_code IS NOT DISTINCT FROM n.cost_center_code
+"""
+
 _METRIC_LIST = ", ".join(METRICS)
 
 LAST_WRITE_WINS_SQL = f"""
@@ -236,6 +270,19 @@ WHERE NOT EXISTS (SELECT 1 FROM {target} e WHERE e.month = l.month
 
 EXPENSE_UPSERT_SQL = f"WITH {MONTHLY_SOURCE}\n{_upsert_sql('expense')}"
 
+# The close: refresh (or the old table), monthly updates, ledger load (or the old ledger).
+MONTH_END_CLOSE_SQL = f"""
+WITH refreshed AS ({FULL_REFRESH_SQL}),
+new_expense AS (WITH {MONTHLY_SOURCE} {_upsert_sql('refreshed')}),
+new_ledger AS (
+  WITH {CHECKED}
+  SELECT {', '.join(LEDGER_NAMES)} FROM ledger
+  UNION ALL
+  SELECT {', '.join(LEDGER_NAMES)} FROM flagged
+  WHERE accepted AND (SELECT count(*) FILTER (WHERE NOT accepted) <= count(*) * 0.5 FROM flagged))
+SELECT * FROM ({_plan_vs_actual_sql('new_expense', 'new_ledger')})
+"""
+
 UPSERT_COUNTS_SQL = f"""
 WITH {MONTHLY_SOURCE},
 sheets AS (SELECT DISTINCT source_file, sheet FROM monthly_grid),
@@ -347,6 +394,9 @@ QUERIES = {
     "derive_metrics": DERIVE_METRICS_SQL,
     "plan_by_cost_center": PLAN_BY_COST_CENTER_SQL,
     "plan_vs_actual": PLAN_VS_ACTUAL_SQL,
+    "budget_year_to_date": BUDGET_YEAR_TO_DATE_SQL,
+    "refresh_changes": REFRESH_CHANGES_SQL,
+    "month_end_close": MONTH_END_CLOSE_SQL,
     "expense_refresh": EXPENSE_REFRESH_SQL,
     "full_refresh": FULL_REFRESH_SQL,
     "last_write_wins": LAST_WRITE_WINS_SQL,

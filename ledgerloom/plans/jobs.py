@@ -167,6 +167,11 @@ class UpsertResult:
     dropped_rows: DataFrame
 
 
+def _require_updates(monthly_grid: DataFrame) -> None:
+    _require(monthly_grid.where((F.col("row_no") > specs.MONTHLY_HEADER_ROW) & (F.size("cells") > 0)),
+             "the monthly grid")
+
+
 def upsert_expense(monthly_grid: DataFrame, store: TableStore,
                    table: str = "expense") -> UpsertResult:
     """Merge the monthly metric sheets into the stored expense table in one step.
@@ -174,8 +179,7 @@ def upsert_expense(monthly_grid: DataFrame, store: TableStore,
     The table is kept as one segment per month, and only months with updates are written
     anew.
     """
-    _require(monthly_grid.where((F.col("row_no") > specs.MONTHLY_HEADER_ROW) & (F.size("cells") > 0)),
-             "the monthly grid")
+    _require_updates(monthly_grid)
     current = store.read(table)
     latest = stable(mg.latest_per_key(mg.valid_source_rows(monthly_grid)))
     rewrite_months(store, table, months_of(latest), lambda rows: mg.upsert(rows, latest))
@@ -201,6 +205,11 @@ class LedgerLoadResult:
     period_rows: DataFrame
 
 
+def _checked_lines(export: DataFrame, catalog: DataFrame) -> DataFrame:
+    return lg.with_reasons(lg.candidates(export), column_rules(catalog, specs.LEDGER_TABLE)).select(
+        "source_file", "row_no", *LEDGER_NAMES, "debit_value", "credit_value", "reasons", "accepted")
+
+
 def load_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
                 table: str = "ledger", period_suffix: str = "25",
                 refuse_over_share: bool = False) -> LedgerLoadResult:
@@ -209,10 +218,7 @@ def load_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
     Totals cover every candidate, rejected ones included. With
     ``refuse_over_share`` the append is skipped when rejects exceed half the rows.
     """
-    rules = column_rules(catalog, specs.LEDGER_TABLE)
-    checked = lg.with_reasons(lg.candidates(export), rules).select(
-        "source_file", "row_no", *LEDGER_NAMES, "debit_value", "credit_value", "reasons",
-        "accepted")
+    checked = _checked_lines(export, catalog)
     path, counts = _stage(store, table, checked)
     if counts.rejected:  # like the ledger itself, its quarantine grows with every load
         store.commit_segment(f"{table}_quarantine", f"{path}/{STATUS}={REJECTED}",
@@ -236,6 +242,30 @@ def load_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
                             _summary(store, counts, not refused), period_rows)
 
 
+def catch_up_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
+                    table: str = "ledger") -> DataFrame:
+    """Append only the accepted lines that the stored ledger does not hold yet; returns them.
+
+    A file delivered again, or a second run, adds neither ledger rows nor quarantined ones.
+    """
+    checked = _checked_lines(export, catalog)
+    path, _ = _stage(store, table, checked)
+    staged = _read_stage(store, path, checked.drop("accepted").withColumn(STATUS, F.lit("")))
+    quarantine = f"{table}_quarantine"
+    rejected = staged.where(F.col(STATUS) == REJECTED).select("source_file", "row_no", "reasons")
+    if store.exists(quarantine):
+        rejected = rejected.join(store.read(quarantine), rejected.columns, "left_anti")
+    if not rejected.isEmpty():
+        store.append(quarantine, rejected)
+    rows = lg.missing_rows(staged.where(F.col(STATUS) == ACCEPTED), store.read(table))
+    segment = store.staging_path(table)
+    rows.write.parquet(segment)
+    appended = store.spark.read.schema(rows.schema).parquet(segment)
+    if not appended.isEmpty():
+        store.commit_segment(table, segment, LEDGER_NAMES, append=True)
+    return appended
+
+
 # ---------------------------------------------------------------------------
 # Budget cycle
 # ---------------------------------------------------------------------------
@@ -258,3 +288,30 @@ def budget_cycle(budget_grid: DataFrame, monthly_grid: DataFrame, catalog: DataF
         raise LoadRefused("expense refresh refused; the monthly updates were not applied")
     upserted = upsert_expense(monthly_grid, store)
     return CycleResult(reshaped, refreshed, upserted)
+
+
+# ---------------------------------------------------------------------------
+# Month-end close
+# ---------------------------------------------------------------------------
+
+@dataclass
+class CloseResult:
+    comparison: DataFrame
+    refresh: RefreshResult
+    upsert: UpsertResult
+    ledger: LedgerLoadResult
+
+
+def close_month(sheet: DataFrame, monthly_grid: DataFrame, export: DataFrame, catalog: DataFrame,
+                store: TableStore) -> CloseResult:
+    """Refresh the expense table, apply the monthly updates to it, load the ledger export and
+    compare plan with actual spend.
+
+    A refused refresh or ledger load leaves its table as it was, and the close goes on with
+    that; the summaries tell. Without monthly updates it stops before anything is written.
+    """
+    _require_updates(monthly_grid)
+    refreshed = refresh_expense(sheet, catalog, store)
+    upserted = upsert_expense(monthly_grid, store)
+    loaded = load_ledger(export, catalog, store, refuse_over_share=True)
+    return CloseResult(ex.plan_vs_actual(upserted.table, loaded.table), refreshed, upserted, loaded)

@@ -9,7 +9,7 @@ from ledgerloom import specs
 from ledgerloom.functions import cleaning as fc
 from ledgerloom.operators import ledger as lg
 from ledgerloom.plans import jobs
-from ledgerloom.sinks.store import job_store
+from ledgerloom.sinks.store import TableStore, job_store
 from ledgerloom.sources import grid as gd
 from ledgerloom.sources.catalog import column_rules, target_schema as catalog_types
 from ledgerloom.sources.tables import TABLES, load, table_path
@@ -138,9 +138,14 @@ def target_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- loading ------------------------------------------------------------------------
 
-def _load_job(spark: SparkSession, folder: str, job: str) -> jobs.LedgerLoadResult:
+def _store_with_ledger(spark: SparkSession, folder: str, job: str) -> TableStore:
     store = job_store(spark, job)
     store.register("ledger", table_path(folder, "ledger"), [n for n, _ in specs.LEDGER_COLUMNS])
+    return store
+
+
+def _load_job(spark: SparkSession, folder: str, job: str) -> jobs.LedgerLoadResult:
+    store = _store_with_ledger(spark, folder, job)
     return jobs.load_ledger(_export(spark, folder), load(spark, folder, "column_catalog"), store)
 
 
@@ -154,6 +159,12 @@ def append_load(spark: SparkSession, folder: str) -> DataFrame:
     return _load_job(spark, folder, "append_load").table
 
 
+def ledger_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch-up job: appends the export lines that the stored ledger lacks and returns them."""
+    store = _store_with_ledger(spark, folder, "ledger_catch_up")
+    return jobs.catch_up_ledger(_export(spark, folder), load(spark, folder, "column_catalog"), store)
+
+
 # --- stored ledger reports ------------------------------------------------------------
 
 def count_period_suffix(spark: SparkSession, folder: str, suffix: str = "25") -> DataFrame:

@@ -140,6 +140,16 @@ UNION ALL
 SELECT {', '.join(LEDGER_NAMES)} FROM flagged WHERE accepted
 """
 
+_SAME_ROW = " AND ".join(f"d.{n} IS NOT DISTINCT FROM h.{n}" for n in LEDGER_NAMES)
+LEDGER_CATCH_UP_SQL = f"""
+WITH {CHECKED},
+per_file AS (SELECT source_file, {', '.join(LEDGER_NAMES)}, count(*) AS n FROM flagged WHERE accepted GROUP BY ALL),
+due AS (SELECT {', '.join(LEDGER_NAMES)}, max(n) AS due FROM per_file GROUP BY ALL),
+held AS (SELECT {', '.join(LEDGER_NAMES)}, count(*) AS held FROM ledger GROUP BY ALL),
+missing AS (SELECT d.*, d.due - COALESCE(h.held, 0) AS times FROM due d LEFT JOIN held h ON {_SAME_ROW})
+SELECT {', '.join(LEDGER_NAMES)} FROM (SELECT *, unnest(range(times)) FROM missing WHERE times > 0)
+"""
+
 PARSE_AMOUNT_SQL = f"""
 WITH {LINES},
 v AS (SELECT source_file, row_no, {amount_value('debit_accounted_amount')} AS debit_value,
@@ -289,6 +299,7 @@ QUERIES = {
     "batch_subtotals": BATCH_SUBTOTALS_SQL,
     "ledger_load": LEDGER_LOAD_SQL,
     "append_load": APPEND_LOAD_SQL,
+    "ledger_catch_up": LEDGER_CATCH_UP_SQL,
     "parse_amount": PARSE_AMOUNT_SQL,
     "repair_code": REPAIR_CODE_SQL,
     "split_period": SPLIT_PERIOD_SQL,

@@ -115,6 +115,34 @@ def header_probe(grids: dict[str, tuple[DataFrame, int]]) -> DataFrame:
     return out
 
 
+def lines_by_header(grid: DataFrame, header_row: int, headers: dict[str, str],
+                    tokens: tuple[str, ...] = specs.NA_TOKENS) -> DataFrame:
+    """Rows below the header as named text columns: source_file, row_no and, for each
+    name in ``headers``, the cell under the leftmost header cell equal to its text.
+
+    A column is NULL where the sheet lacks its header or the row is shorter, and
+    missing-value tokens become NULL; other text stays as it is. Blank rows stay. The
+    query fails on a sheet that has none of the headers, as it is no sheet of this kind.
+    """
+    positions = header_positions(grid, header_row, headers).drop("complete")
+    found = F.greatest(*[F.col(f"pos_{name}") for name in headers]) >= 0
+    refusal = F.raise_error(F.concat(F.lit("none of the expected headers in sheet "), "sheet", F.lit(" of "), "source_file"))
+    rows = (grid.where(F.col("row_no") > header_row).join(positions, list(SHEET_KEYS), "left")
+            .where(F.when(found, True).otherwise(refusal.cast("boolean"))))
+    picked = rows.select("source_file", "row_no", *[cell(F.col(f"pos_{name}")).alias(name) for name in headers])
+    return picked.withColumns({name: F.when(~F.col(name).isin(*tokens), F.col(name)) for name in headers})
+
+
+def budget_sheet_lines(grid: DataFrame) -> DataFrame:
+    """Decoded long budget sheets as the rows that the expense refresh takes."""
+    return lines_by_header(grid, specs.EXPENSE_SHEET_HEADER_ROW, specs.EXPENSE_SHEET_HEADERS)
+
+
+def ledger_sheet_lines(grid: DataFrame) -> DataFrame:
+    """Decoded general-ledger sheets as the export lines that the ledger load takes."""
+    return lines_by_header(grid, specs.LEDGER_HEADER_ROW, specs.LEDGER_HEADERS)
+
+
 def require_columns(grid: DataFrame, required: tuple[str, ...],
                     header_row: int = specs.MONTHLY_HEADER_ROW) -> DataFrame:
     """Per sheet with a header row: the required headers it lacks, in required order."""

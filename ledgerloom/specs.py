@@ -97,6 +97,17 @@ EXPENSE_SPEC = (
     ("ratio_result_assy", "ratio_result_ASSY", "decimal", None),
 )
 
+# Long sheet column -> header it carries in the workbook, whose header is in row 1.
+EXPENSE_SHEET_HEADER_ROW = 1
+EXPENSE_SHEET_HEADERS = {
+    "department_code": "Department Code", "department_name": "Department Name",
+    "account_code": "Account Code", "account_name": "Account Name",
+    "running_code": "Running Code", "activity_name": "Activity Name",
+    "project_no": "Project No", "item_no": "Item No.", "unique_ref": "Unique",
+    "month": "Month", "plan": "Plan",
+    **{name.lower(): header for name, header in METRIC_HEADERS.items()},
+}
+
 # ---------------------------------------------------------------------------
 # Monthly metric update sheets
 # ---------------------------------------------------------------------------
@@ -126,6 +137,18 @@ LEDGER_DATA_COLUMNS = (
     "description", "line_description", "issuer", "issuance_dept", "supplier_code",
     "supplier_name", "supplier_site_code",
 )
+# Export column -> header it carries in the workbook.
+LEDGER_HEADERS = {
+    "period": "Period", "date": "Date", "invoice_no": "Invoice No.",
+    "account_code": "Account Code", "account_name": "Account Name",
+    "sub_account_code": "Sub Account Code", "department": "Department",
+    "department_name": "Department Name",
+    "debit_accounted_amount": "Debit Accounted Amount",
+    "credit_accounted_amount": "Credit Accounted Amount", "description": "Description",
+    "line_description": "Line Description", "issuer": "Issuer",
+    "issuance_dept": "Issuance Dept.", "supplier_code": "Supplier Code",
+    "supplier_name": "Supplier Name", "supplier_site_code": "Supplier Site Code",
+}
 # Stored ledger columns, in table order, with Spark types.
 LEDGER_COLUMNS = (
     ("period", "string"), ("period_year", "string"), ("period_month", "string"),
