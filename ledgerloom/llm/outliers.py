@@ -27,6 +27,7 @@ CORE_SCALE = 1.41
 CUTOFF = 37.0  # squared distance that one of a million normal vectors exceeds
 STEPS = 4
 SMALLEST_GROUP = 200  # documents; smaller groups are judged with others of their language
+SENT_GROUPS = 50_000  # up to so many groups, their estimates are sent to all tasks
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -75,15 +76,21 @@ def with_statistics(docs: DataFrame) -> DataFrame:
                         | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))))
 
 
-def grouped(rows: DataFrame) -> DataFrame:
-    """Add ``part``: language and source, or less where that leaves too few documents."""
+def grouped(rows: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Add ``part``: language and source, or less where that leaves too few documents.
+
+    Also returns how to join a table with one row for each part. It is broadcast as long as
+    there are at most SENT_GROUPS, so that no document moves; beyond that, Spark decides.
+    """
     sizes = stable(rows.groupBy("lang", "source").agg(F.count("*").alias("n")))
+    sent = F.broadcast if sizes.count() <= SENT_GROUPS else lambda table: table
     languages = sizes.filter(F.col("n") < SMALLEST_GROUP).groupBy(F.col("lang").alias("l")).agg(F.sum("n").alias("rest"))
     name = F.when(F.col("n") >= SMALLEST_GROUP, F.to_json(F.array("lang", "source"))).when(
         F.col("rest") >= SMALLEST_GROUP, F.to_json(F.array("lang"))).otherwise("")
     parts = sizes.join(languages, F.col("lang").eqNullSafe(F.col("l")), "left").select(
         F.col("lang").alias("l"), F.col("source").alias("s"), name.alias("part"))
-    return rows.join(parts, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).drop("l", "s")
+    same = F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))
+    return rows.join(sent(parts), same).drop("l", "s"), sent
 
 
 def squared_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -125,11 +132,11 @@ def judge(docs: DataFrame) -> DataFrame:
     """
     rows = stable(with_statistics(docs))
     usual = F.sum("word_chars") / F.sum("n_words")
-    parts = grouped(rows.filter(~F.col("base_failed")))
+    parts, sent = grouped(rows.filter(~F.col("base_failed")))
     means = stable(parts.groupBy("part").agg(usual.alias("usual")))
     # Shares are taken as if the text had some more ordinary words, for short texts' sake.
     words = F.col("n_words")
-    vectors = stable(parts.join(means, "part").select(
+    vectors = stable(parts.join(sent(means), "part").select(
         "doc_id", "part", F.struct(*rows.columns).alias("row"), F.log1p(words).alias("length"),
         ((F.col("word_chars") - F.col("usual") * words) / (words + 100)).alias("word_length"),
         *((F.col(c) / (words + 20)).alias(name) for c, name in (
@@ -137,13 +144,13 @@ def judge(docs: DataFrame) -> DataFrame:
     quarters = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     middle = stable(vectors.groupBy("part").agg(
         *(F.percentile(F.round(name, 3), quarters).alias(f"q{i}") for i, name in enumerate(STATISTICS))))
-    distant = vectors.join(middle, "part").withColumn("distance", sum(
+    distant = vectors.join(sent(middle), "part").withColumn("distance", sum(
         F.abs(F.col(name) - F.col(f"q{i}")[1]) / (F.col(f"q{i}")[2] - F.col(f"q{i}")[0] + least)
         for i, (name, least) in enumerate(STATISTICS.items()))).select(*vectors.columns, "distance")
     for _ in range(STEPS):
         limits = stable(distant.groupBy("part").agg(F.percentile(F.round("distance", 2), F.lit(CORE)).alias("limit")))
-        estimates = estimate(distant.join(limits, "part").filter(F.round("distance", 2) <= F.col("limit")))
-        distant = squared_distance(vectors, estimates)
+        estimates = estimate(distant.join(sent(limits), "part").filter(F.round("distance", 2) <= F.col("limit")))
+        distant = squared_distance(vectors, sent(estimates))
     judged = distant.select("row.*", (F.col("distance") <= CUTOFF).alias("kept"), "distance")
     return judged.unionByName(rows.filter("base_failed").select("*", F.lit(False).alias("kept"),
                                                                 F.lit(None).cast("double").alias("distance")))

@@ -176,12 +176,15 @@ def repeated_words(text):
     return len({k + j for k, w in enumerate(windows) if counts[w] > 1 for j in range(5)})
 
 
-def test_quality_rules(odd, corpus):
+def test_quality_rules(odd, corpus, monkeypatch):
     for docs in (odd.filter("doc_id != 9"), corpus, odd.limit(0)):
         texts = {r.doc_id: r.text or "" for r in docs.collect()}
         got = by_id(outliers.judge(docs))
         assert {i: r.n_repeat_words for i, r in got.items()} == {i: repeated_words(t) for i, t in texts.items()}
-    assert 0.5 < np.mean([r.kept for r in by_id(outliers.judge(corpus)).values()]) < 1
+    kept = {i: r.kept for i, r in by_id(outliers.judge(corpus)).items()}
+    assert 0.5 < np.mean(list(kept.values())) < 1
+    monkeypatch.setattr(outliers, "SENT_GROUPS", -1)  # as with too many groups to broadcast
+    assert {i: r.kept for i, r in by_id(outliers.judge(corpus)).items()} == kept
 
 
 def test_packing(odd):
