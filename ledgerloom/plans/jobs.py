@@ -2,7 +2,7 @@
 
 Each job takes input DataFrames and a TableStore, stages what it writes, checks it,
 and only then commits, so a refused or failed run leaves stored tables untouched.
-Staged candidates are written once, partitioned by ``accepted``; the accepted
+Staged candidates are written once, partitioned by ``status``; the accepted
 partition becomes the table segment and the other one the reject table, so the
 input is cleaned and validated in a single pass. Only one-row reports and counts
 reach the driver.
