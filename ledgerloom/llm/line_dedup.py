@@ -82,8 +82,13 @@ class CuckooFilter:
         return False
 
     def delete(self, key: bytes) -> None:
-        """Forget a digest that was inserted before."""
-        for table in self.tables:
+        """Forget a digest that was inserted before.
+
+        Digests that share a fingerprint and a bucket in one table share them in all smaller
+        tables too, but not in larger ones. So the largest table that has the fingerprint
+        gives it up; what then stays still stands for the other digest.
+        """
+        for table in reversed(self.tables):
             marks, first, second = (int(x[0]) for x in self.places([key], table))
             for bucket in (first, second):
                 if len(found := np.flatnonzero(table[bucket] == marks)):
@@ -118,15 +123,16 @@ class LineIndex:
     def build(cls, docs: DataFrame, at_least: int = 3) -> LineIndex:
         """Index all of ``docs``; lines count as repeated from ``at_least`` documents on."""
         lines = stable(document_lines(docs.filter("doc_id is not null")))
-        counts = stable(cls.count(lines))
+        counts = stable(cls.count(lines.select("doc_id", F.explode("keys").alias("key"))))
         repeated = counts.filter(F.col("n_docs") >= at_least)
         none = docs.sparkSession.createDataFrame([], "shard bigint, tables array<binary>")
         index = cls(lines, counts, none, 1 + repeated.count() // SHARD_LINES, at_least)
         return index._updated(lines, counts, repeated.select("key", F.lit(True).alias("added")))
 
     @staticmethod
-    def count(lines: DataFrame) -> DataFrame:
-        return lines.select("doc_id", F.explode("keys").alias("key")).groupBy("key").agg(
+    def count(keys: DataFrame) -> DataFrame:
+        """Documents with each key and the last of them, from rows of doc_id and ``key``."""
+        return keys.groupBy("key").agg(
             F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("last_doc"))
 
     def shard(self, key: str) -> Column:
@@ -148,12 +154,9 @@ class LineIndex:
                    .applyInPandas(update, "shard bigint, tables array<binary>"))
         return LineIndex(lines, counts, stable(filters), self.shards, self.at_least)
 
-    def _recounted(self, lines: DataFrame, touched: DataFrame) -> LineIndex:
-        """The index over ``lines``, of which only those in ``touched`` are counted anew."""
-        touched = stable(touched.select(F.explode("keys").alias("key")).distinct())
-        own = lines.select("doc_id", F.explode("keys").alias("key")).join(touched, "key", "left_semi")
-        recounted = stable(own.groupBy("key").agg(F.count_distinct("doc_id").alias("n_docs"),
-                                                  F.max("doc_id").alias("last_doc")))
+    def _recounted(self, lines: DataFrame, touched: DataFrame, recounted: DataFrame) -> LineIndex:
+        """The index over ``lines``, with new counts for the lines in ``touched``. Those that
+        no document has any more are not in ``recounted``."""
         counts = stable(self.counts.join(touched, "key", "left_anti").unionByName(recounted))
         is_repeated = F.coalesce(F.col("n_docs"), F.lit(0)) >= self.at_least
         before = touched.join(self.counts, "key", "left").select("key", is_repeated.alias("before"))
@@ -164,12 +167,20 @@ class LineIndex:
     def insert(self, docs: DataFrame) -> LineIndex:
         """Take in documents whose ids the index does not hold yet."""
         new = stable(document_lines(docs.filter("doc_id is not null")))
-        return self._recounted(self.lines.unionByName(new), new)
+        added = stable(self.count(new.select("doc_id", F.explode("keys").alias("key"))))
+        # No document is counted twice, so the old counts of these lines and the new ones add up.
+        both = self.counts.join(added, "key", "left_semi").unionByName(added).groupBy("key").agg(
+            F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+        return self._recounted(self.lines.unionByName(new), added.select("key"), stable(both))
 
     def delete(self, doc_ids: DataFrame) -> LineIndex:
         """Give up the documents with these ids, as if they had never been inserted."""
-        gone = self.lines.join(doc_ids.select("doc_id"), "doc_id", "left_semi")
-        return self._recounted(stable(self.lines.join(doc_ids.select("doc_id"), "doc_id", "left_anti")), gone)
+        ids = doc_ids.select("doc_id")
+        touched = stable(self.lines.join(ids, "doc_id", "left_semi").select(F.explode("keys").alias("key")).distinct())
+        rest = stable(self.lines.join(ids, "doc_id", "left_anti"))
+        # The last document with a line may be gone, so these lines are counted from the rest.
+        own = rest.select("doc_id", F.explode("keys").alias("key")).join(touched, "key", "left_semi")
+        return self._recounted(rest, touched, stable(self.count(own)))
 
     def repeated_lines(self) -> DataFrame:
         """doc_id and ``drop``: digests of the lines that a document must lose, which are

@@ -34,9 +34,13 @@ PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that drop white space and part letters from
-    punctuation: then a text's ids are those of its words one after the other, and words
-    that were seen before need no second look. Ids are little-endian 32-bit numbers."""
+    """Token ids of texts, as little-endian 32-bit numbers.
+
+    Some tokenizers drop white space and case and part letters from punctuation. A text's ids
+    are then those of its words one after the other, and words that were seen before need no
+    second look. Other tokenizers, told by PROBE, get whole texts."""
+
+    PROBE = "Ab, cD\n\n e"
 
     def __init__(self, tokenizer: str, most_words: int = 300_000, most_parts: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
@@ -46,8 +50,14 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         self.most_words, self.most_parts = most_words, most_parts
+        self.by_word = self.whole(self.PROBE) == b"".join(map(self.whole, ("ab", ",", "cd", "e")))
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        if not self.by_word:
+            return self.whole(text)
         words = text.replace("\n", " ").split(" ")
         try:
             return b"".join(map(self.words.__getitem__, words))

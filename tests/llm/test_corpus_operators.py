@@ -116,6 +116,21 @@ def test_cuckoo_filter():
     assert held.contains(keys[1000:2000]).all() and held.contains(keys[:1000]).mean() < 0.01
 
 
+def test_cuckoo_filter_keeps_digests_that_resemble_deleted_ones():
+    # Few fingerprints and buckets, so that many digests share them across tables.
+    rng = np.random.default_rng(5)
+    keys = [np.array([rng.integers(0, 4096), rng.integers(1, 200)], np.uint64).tobytes() for _ in range(3000)]
+    keys = list(dict.fromkeys(keys))
+    held = line_dedup.CuckooFilter()
+    for key in keys:
+        held.insert(key)
+    assert len(held.tables) > 2
+    order = rng.permutation(len(keys))
+    for k in order[:2000]:
+        held.delete(keys[k])
+    assert held.contains([keys[k] for k in order[2000:]]).all()
+
+
 def test_tree_links_what_brute_force_links(spark, monkeypatch):
     rng = np.random.default_rng(1)
     points = [int(x) for x in rng.integers(0, 1 << 63, 1500)]
@@ -164,6 +179,7 @@ def test_secrets(spark, odd, tmp_path):
     ledger = f"file:{tmp_path}/ledger"
     got = by_id(secret_scan.scan(docs, ledger))
     assert [s.kind for s in got[1].spans] == ["assign", "access", "hex", "url_login"] and got[1].spans == got[2].spans
+    assert secret_scan.spans("eyJ" * 200_000) == []  # ends soon on runs of starts
     assert got[3].spans == [] and spark.read.parquet(ledger).count() == 2
     assert by_id(secret_scan.scan(docs, ledger)) == got and spark.read.parquet(ledger).count() == 2
     assert secret_scan.scan(odd, ledger).count() == odd.count()
@@ -206,6 +222,19 @@ def test_packing(odd):
     assert packing.pack(packing.token_pieces(odd.limit(0), path)).count() == 0
 
 
+@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_encoder_equals_the_tokenizer(name, by_word):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    with open(path, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    whole = Tokenizer.from_file(path)
+    assert encoder.by_word == by_word
+    for text in ("", "Don't  STOP, it's\n\n\tfine_here (ÄÖ) 42", "İstanbul \u200b e\u0301 \U0001F600!!!"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_breeding_improves_on_best_fit():
     rng = np.random.default_rng(3)
     lengths = [int(x) for _ in range(60) for a, b in [np.sort(rng.integers(20, 80, 2))] for x in (a, b - a + 1, 101 - b - 1 + 0) if x > 0]
