@@ -58,7 +58,9 @@ class TableStore:
             return self._known[name]
         try:
             log = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._log(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             row = None
         else:
             row = log.orderBy(F.col("version").desc()).first()
@@ -162,10 +164,6 @@ class TableStore:
         segment = self._write_segment(name, df)
         return self.commit_segment(name, segment, append=True, schema=df.schema)
 
-    def write_new(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a side table (rejects, reports) as a fresh version of ``name``."""
-        return self.replace(name, df)
-
 
 def job_store(spark: SparkSession, job: str, root: str | None = None) -> TableStore:
     """A store for one job run in the cluster's shared folder (or under ``root``)."""

@@ -20,6 +20,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree.ElementTree import iterparse
 
 import pyarrow as pa
@@ -57,8 +58,8 @@ def unescape(text: str) -> str:
 
 def number_text(value: str) -> str:
     x = float(value)
-    if x.is_integer() and abs(x) < 1e16:
-        return str(int(x))
+    if x.is_integer():
+        return str(round(Decimal(value)))  # all digits, also those beyond a float's
     return repr(x)
 
 

@@ -3,7 +3,7 @@
 import io
 import zipfile
 
-from ledgerloom.sources.workbook import decode_workbook
+from ledgerloom.sources.workbook import decode_workbook, number_text
 
 
 def _xlsx(sheet_xml: str, shared: list[str], styles: str, date1904=False) -> bytes:
@@ -25,6 +25,11 @@ def _xlsx(sheet_xml: str, shared: list[str], styles: str, date1904=False) -> byt
     return buf.getvalue()
 
 
+def test_whole_numbers_keep_their_digits():
+    assert [number_text(x) for x in ("12345678901234567891", "1.5E+20", "7.0", "-3", "0.25")] == [
+        "12345678901234567891", "150000000000000000000", "7", "-3", "0.25"]
+
+
 def test_hand_written_sheet():
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     styles = (f'<styleSheet xmlns="{main}"><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/>'
