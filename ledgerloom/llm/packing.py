@@ -62,7 +62,7 @@ class WordEncoder:
         try:
             return b"".join(map(self.words.__getitem__, words))
         except KeyError:
-            self.learn({word for word in words if word not in self.words}, words)
+            self.learn(set(words).difference(self.words), words)
             return b"".join(map(self.words.__getitem__, words))
 
     def learn(self, new: set[str], needed: list[str]) -> None:
@@ -71,12 +71,21 @@ class WordEncoder:
             new = set(needed)
         if len(self.parts) > self.most_parts:
             self.parts.clear()
-        split = {word: (found[1].lower(), found[2]) if (found := PLAIN.fullmatch(word)) else (word,) for word in new}
-        unknown = list({part for parts in split.values() for part in parts if part not in self.parts})
+        known, parts, later = self.words, self.parts, []
+        parts[""] = b""
+        for word in new:
+            letters, rest = found.groups() if (found := PLAIN.fullmatch(word)) else (word, "")
+            if found:
+                letters = letters.lower()
+            try:
+                known[word] = parts[letters] + parts[rest]
+            except KeyError:
+                later.append((word, letters, rest))
+        unknown = list({part for _, *both in later for part in both if part not in parts})
         for part, encoded in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self.parts[part] = np.array(encoded.ids, "<u4").tobytes()
-        for word, parts in split.items():
-            self.words[word] = b"".join(map(self.parts.__getitem__, parts))
+            parts[part] = np.array(encoded.ids, "<u4").tobytes()
+        for word, letters, rest in later:
+            known[word] = parts[letters] + parts[rest]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
