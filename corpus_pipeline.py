@@ -44,11 +44,17 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The smallest doc_id of each group of near-duplicates, once. Rows without a doc_id
-    go."""
-    groups = near_duplicates.near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near-duplicates: that with the smallest doc_id, or any
+    if none has one. Documents without a doc_id, or with that of others, are judged by their
+    texts like all others."""
+    path = f"{shared_dir(spark).rstrip('/')}/ledgerloom/rows-{uuid.uuid4().hex}"
+    # Written out, since the numbers differ whenever Spark cuts the rows differently.
+    nested(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    groups = near_duplicates.near_duplicate_groups(rows.select(place.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    first = groups.filter("doc_id.row = component_id.row").select("doc_id.row")
+    return restored(rows.join(first, "row", "left_semi"), docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -270,3 +270,15 @@ def test_pipeline_keeps_the_columns_of_documents(spark, odd):
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count() > 0
     for _, stage in STAGES:
         assert stage(spark, odd.limit(0), "").count() == 0
+
+
+def test_only_near_duplicates_leave_the_pipeline(spark):
+    from corpus_pipeline import without_near_duplicates
+
+    texts = [" ".join(hashlib.md5(f"{k} {j}".encode()).hexdigest()[:6] for j in range(30)) for k in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (5, texts[2]), (5, texts[3]), (5, texts[4]), (4, texts[4]),
+            (7, texts[5]), (7, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = [tuple(r) for r in without_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (4, texts[4]), (7, texts[5])], key=str)
