@@ -29,11 +29,11 @@ def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(*(F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns))
 
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str, least: float = 0.5) -> DataFrame:
-    """Documents in a language that the labelled ones show: those without a letter go, and
-    those for which no language reaches a probability of ``least``."""
+def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents whose language can be told; those without a letter go. The probability of
+    the likeliest language sets no limit: it is low for short texts, not for strange ones."""
     found = language_id.predict(nested(docs), language_id.train(docs))
-    return restored(found.filter((F.col("language.code") != language_id.UNKNOWN) & (F.col("language.score") >= least)), docs)
+    return restored(found.filter(F.col("language.code") != language_id.UNKNOWN), docs)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

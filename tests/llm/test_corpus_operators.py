@@ -282,3 +282,11 @@ def test_only_near_duplicates_leave_the_pipeline(spark):
     kept = [tuple(r) for r in without_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted(
         [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (4, texts[4]), (7, texts[5])], key=str)
+
+
+def test_short_texts_stay_when_many_languages_share_their_words(spark):
+    from corpus_pipeline import known_language
+
+    rows = [(k, "ok", lang) for k, lang in enumerate(("da", "de", "en", "nl", "sv"))] + [(9, "12 34", "en")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [0, 1, 2, 3, 4]
