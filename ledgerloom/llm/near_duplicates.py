@@ -4,12 +4,13 @@ Texts whose 64-bit fingerprints differ in few bits are linked. Vantage-point tre
 the pairs: a tree's node parts the fingerprints by their Hamming distance to one of them,
 at a radius. Two fingerprints that are close to each other have similar distances to that
 point, so only those just inside the radius can have partners outside. They go to both
-parts, and every pair meets in some leaf.
+parts, and every pair meets in some leaf. Fingerprints that crowd around one centre, which
+no radius parts, are dealt out by blocks of equal bits instead.
 """
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ SEED = 42
 SHARD = 50_000  # fingerprints that one task searches, about
 SAMPLE = 20_000  # fingerprints that shape the shards
 LEAF = 256
+WIDTH = 1 << 14  # fingerprints that LEAF others are compared with at once
 
 
 def simhash(text: str, shingle_words: int) -> int:
@@ -79,16 +81,36 @@ def best_node(points: np.ndarray, max_bits: int) -> tuple[np.uint64, int] | None
     return node
 
 
+def block_masks(max_bits: int) -> list[np.uint64]:
+    """Masks of which one at least covers only equal bits of any two points that differ by
+    at most ``max_bits``: of that many blocks and two more, two are equal."""
+    blocks = [sum(1 << int(bit) for bit in bits) for bits in np.array_split(np.arange(64), max_bits + 2)]
+    return [np.uint64(a | b) for a, b in combinations(blocks, 2)]
+
+
+def by_blocks(points: np.ndarray, max_bits: int, size: int) -> list[np.ndarray]:
+    """Parts of about ``size`` points, more only if more are equal in two blocks. Every
+    close pair meets in one of them."""
+    found = []
+    for mask in block_masks(max_bits):
+        order = np.argsort(points & mask)
+        same = (points & mask)[order]
+        found += np.split(points[order], np.unique(np.searchsorted(same, same[::size]))[1:])
+    return found
+
+
 def leaves(points: np.ndarray, max_bits: int, size: int) -> list[np.ndarray]:
     """The leaves of a vantage-point tree over distinct points."""
     found, todo = [], [points]
     while todo:
         points = todo.pop()
         node = best_node(points, max_bits) if len(points) > size else None
-        if node is None:
-            found.append(points)
-        else:
+        if node is not None:
             todo += [points[x] for x in part(points, *node, max_bits)]
+        elif len(points) > 16 * size:
+            found += by_blocks(points, max_bits, size)
+        else:
+            found.append(points)
     return found
 
 
@@ -96,7 +118,8 @@ def leaf_links(points: np.ndarray, max_bits: int) -> list[tuple[np.ndarray, np.u
     """(points, first point) of each cluster in a leaf: all that chains of close points
     connect."""
     crowded = np.concatenate([
-        (np.bitwise_count(points[k:k + LEAF, None] ^ points) <= max_bits).sum(axis=1) > 1
+        sum((np.bitwise_count(points[k:k + LEAF, None] ^ points[j:j + WIDTH]) <= max_bits).sum(axis=1)
+            for j in range(0, len(points), WIDTH)) > 1
         for k in range(0, len(points), LEAF)])
     rest, found = points[crowded], []
     while len(rest):
@@ -117,7 +140,9 @@ def close_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     that chains of pairs with at most ``max_bits`` different bits connect.
 
     The upper levels of the tree are laid out on a sample of about SAMPLE fingerprints and
-    deal all fingerprints out to shards; each shard then grows its own lower levels.
+    deal all fingerprints out to shards; each shard then grows its own lower levels. A
+    part that no node shrinks gets several shards for each mask of bit blocks, and points
+    that are equal under a mask share one.
     """
     total = fingerprints.count()
     share = min(1.0, SAMPLE / max(total, 1))
@@ -126,14 +151,19 @@ def close_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     np.random.default_rng(0).shuffle(sample)
     nodes: list[tuple[np.uint64, int, int, int]] = []  # vantage point, radius, inner and outer node
     shards = 0
+    masks = block_masks(max_bits)
+    spread: dict[int, int] = {}  # first shard of a part that is dealt out by blocks: shards for each mask
 
     def grow(points: np.ndarray) -> int:
-        """Add the tree over a part of the sample; returns its node, or -1 - its shard."""
+        """Add the tree over a part of the sample; returns its node, or minus its first shard."""
         nonlocal shards
         node = best_node(points, max_bits) if len(points) > SHARD * share else None
         if node is None:
-            shards += 1
-            return -shards
+            first = shards + 1
+            if len(points) > 2 * SHARD * share:
+                spread[first] = -int(-len(points) // (SHARD * share))
+            shards += len(masks) * spread[first] if first in spread else 1
+            return -first
         at = len(nodes)
         nodes.append((*node, 0, 0))
         inner, outer = part(points, *node, max_bits)
@@ -148,7 +178,13 @@ def close_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         todo = [(root, np.arange(len(points)))]
         while todo:
             at, rows = todo.pop()
-            if at < 0:
+            if -at in spread:
+                for k, mask in enumerate(masks):
+                    # A hash of all bits under the mask.
+                    mixed = ((points[rows] & mask) % np.uint64(4_294_967_291) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+                    for row, shard in zip(rows, (mixed % np.uint64(spread[-at])).tolist()):
+                        out[row].append(-at + k * spread[-at] + shard)
+            elif at < 0:
                 for row in rows:
                     out[row].append(-at)
             else:

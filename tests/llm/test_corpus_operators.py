@@ -154,6 +154,31 @@ def test_tree_links_what_brute_force_links(spark, monkeypatch):
     assert all(found.get(int(p), int(p)) == find(int(p)) for p in points)
 
 
+def test_fingerprints_around_one_centre_are_parted(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    centre = int(rng.integers(0, 1 << 62))
+    points = np.unique(np.array([centre ^ sum(1 << int(b) for b in rng.choice(63, 4, replace=False)) for _ in range(6000)], np.uint64))
+    close = np.triu(np.bitwise_count(points[:, None] ^ points) <= 2, 1)
+    parts = near_duplicates.leaves(points, 2, 64)
+    assert max(map(len, parts)) < len(points) / 8
+    met = np.zeros_like(close)
+    for part in parts:
+        at = np.searchsorted(points, part)
+        met[np.ix_(at, at)] = True
+    assert close.any() and met[close].all()
+
+    monkeypatch.setattr(near_duplicates, "SHARD", 500)
+    rows = spark.createDataFrame([(int(p),) for p in points], "simhash bigint")
+    found = {r.node: r.component for r in connected_components(near_duplicates.close_links(rows, 2)).collect()}
+    group = np.arange(len(points))
+    while True:  # every point takes the smallest number among its neighbours
+        low = np.minimum(group, np.where(close | close.T, group, len(points)).min(axis=1))
+        if (low == group).all():
+            break
+        group = low
+    assert all(found.get(int(p), int(p)) == int(points[g]) for p, g in zip(points, group))
+
+
 def test_near_duplicates_of_odd_rows(odd):
     got = by_id(near_duplicates.near_duplicate_groups(odd, 3, 2))
     assert len(got) == odd.count() and {got[k].component_id for k in (0, 1, 2)} == {0}
