@@ -25,12 +25,12 @@ RULES = (
     ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*-----END [A-Z ]*PRIVATE KEY-----", 0, 1),
-    ("url_login", r"[a-z][a-z0-9+.]{1,20}://[^\s/:@]{1,100}:[^\s/@]{1,100}@", 0, 1),
+    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(?:-(?!----)[^-]*)*-----END [A-Z ]*PRIVATE KEY-----", 0, 1),
+    ("url_login", r"[a-z][a-z0-9+.]{1,20}://[^\s/:@]+:[^\s/@]+@", 0, 1),
     ("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1),
 )
 BASE = ("assign", "access", "hex")
-RULE_VERSION = 2  # to be raised with every change of RULES
+RULE_VERSION = 3  # to be raised with every change of RULES
 PATTERNS = [(kind, re.compile(pattern, re.ASCII), group, least) for kind, pattern, group, least in RULES]
 # A text without any of these holds no match of the kind and needs no search for it.
 HINTS = {"assign": ("passw", "secret", "token", "apikey", "api_key"), "access": ("akia",),

@@ -210,6 +210,18 @@ def test_secrets(spark, odd, tmp_path):
     assert secret_scan.scan(odd, ledger).count() == odd.count()
 
 
+def test_secrets_with_dashes_and_of_any_length():
+    # Made-up credentials.
+    key = ("-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\nbm90IGEga2V5\n"
+           "-----END RSA PRIVATE KEY-----")
+    login = f"https://{'u' * 150}:{'Zy-' * 300}@"
+    assert secret_scan.spans(f"a {key} b {key}") == [(2, 2 + len(key), "private_key"), (5 + len(key), 5 + 2 * len(key), "private_key")]
+    assert secret_scan.spans(f"see {login}host") == [(4, 4 + len(login), "url_login")]
+    for start in ("-----BEGIN PRIVATE KEY-----", "-----BEGIN PRIVATE KEY-----" + "- " * 20, "abc://u:", "abc://" + "u" * 50):
+        assert secret_scan.spans(start * 50_000) == []  # ends soon on runs of starts
+    assert secret_scan.spans("abc://u:" + "p" * 2_000_000) == secret_scan.spans("-----BEGIN PRIVATE KEY-----" + "- " * 1_000_000) == []
+
+
 def repeated_words(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
