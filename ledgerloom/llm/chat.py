@@ -16,17 +16,32 @@ from ledgerloom.llm.common import sampled
 ROLES = ("system", "user", "assistant")
 # A state is a role, with a plus in the first line of a turn.
 STATES = tuple(f"{plus}{role}" for role in ROLES for plus in ("+", ""))
-# What may stand for a speaker at the start of a line: a word in brackets, or one before a
-# colon, with signs of emphasis or a heading around it.
-MARKER = re.compile(r"^[\s#*>]*(?:[\[<(]([^\W\d_]{1,12})[\])>]:?|([^\W\d_]{1,12})\**:)[\s*]*")
+# What may stand for a speaker at the start of a line: words in brackets, or before a colon,
+# with signs of a heading, quote or bullet before them. The first group has the asterisks
+# that open an emphasis, the last one is there if the emphasis ends with the marker.
+NAME = r"[^\W\d_][\w.'-]*(?:\x20[\w.'-]+)*"
+MARKER = re.compile(rf"(?:[\s#>]|\*+\s)*(\**)(?:[\[<(]({NAME})[\])>](?:(\1:|:\1|\1)|:?)|({NAME})(?:(\1:|:\1)|:)(?!//))")
 SMOOTHING = 0.1
+# Words are a speaker's marker if they start so many lines, nearly all of them first lines of
+# one role's turns. Others, like "Note:", also stand within turns or before several roles.
+LEAST_LINES, LEAST_SHARE = 3, 0.9
+
+
+def split_marker(line: str) -> tuple[str, str]:
+    """The words that may name a speaker, in lower case, and the line without their marker.
+    An emphasis that goes on behind the marker stays."""
+    found = MARKER.match(line)
+    if not found:
+        return "", line
+    stars, bracketed, closed, plain, closed_plain = found.groups()
+    rest = line[found.end():]
+    return (bracketed or plain).lower(), rest if closed is not None or closed_plain is not None else stars + rest.lstrip()
 
 
 def features(line: str, before: str | None) -> tuple[tuple[str, object], ...]:
     """What the model sees of a line: its marker, its length in powers of four, whether it
     asks, and whether it follows a blank line or nothing."""
-    marker = MARKER.match(line)
-    return (("marker", (marker[1] or marker[2]).lower() if marker else ""),
+    return (("marker", split_marker(line)[0]),
             ("length", len(line).bit_length() // 2),
             ("asks", line.rstrip().endswith("?")),
             ("before", "start" if before is None else "blank" if not before.strip() else "text"))
@@ -37,12 +52,20 @@ def lines_with_features(text: str):
     return lines, [features(line, before) for line, before in zip(lines, [None, *lines])]
 
 
+def names_speaker(states: Counter) -> bool:
+    """Whether words that start lines of these states are a speaker's marker."""
+    lines = sum(states.values())
+    first = max(states[k] for k, state in enumerate(STATES) if state[0] == "+")
+    return lines >= LEAST_LINES and first >= LEAST_SHARE * lines
+
+
 def train(transcripts: DataFrame, at_most: int = 5000) -> dict:
     """Log probabilities of states and features, from transcripts with known speakers.
 
     ``labels`` has a state for each line of ``transcript``. About ``at_most`` transcripts,
     chosen by a hash of their text, are counted on the driver; those without a known state
-    for every line teach nothing. Features that no line has shown count as rare.
+    for every line teach nothing. Features that no line has shown count as rare, but words that
+    are no speaker's marker count as none.
     """
     known = transcripts.select("transcript", "labels").filter(
         F.col("transcript").isNotNull() & (F.size("labels") == F.size(F.split("transcript", "\n")))
@@ -58,11 +81,18 @@ def train(transcripts: DataFrame, at_most: int = 5000) -> dict:
     spoke = (moves.sum(axis=0) > SMOOTHING * len(moves) + 0.5).reshape(len(ROLES), 2).any(axis=1)
     if spoke.any():  # a role that never speaks would else win lines by its even probabilities
         moves[:, np.repeat(~spoke, 2)] = 1e-9
+    if seen:
+        words = seen["marker"]
+        for word in [w for w, states in words.items() if w and not names_speaker(states)]:
+            words[""].update(words.pop(word))
+        words.setdefault("", Counter())
     logs = {}
     for name, values in seen.items():
         counts = np.array([[values[v][k] for k in range(len(STATES))] for v in values]) + SMOOTHING
         total = counts.sum(axis=0) + SMOOTHING
         logs[name] = dict(zip(values, np.log(counts / total))) | {None: np.log(SMOOTHING / total)}
+    if logs:
+        logs["marker"][None] = logs["marker"][""]
     return {"moves": np.log(moves / moves.sum(axis=1, keepdims=True)), "features": logs}
 
 
@@ -90,11 +120,13 @@ def turns(text: str, model: dict) -> list[dict[str, str]]:
     if not text.strip():
         return []
     lines, seen = lines_with_features(text)
+    speakers = model["features"].get("marker", {})
     found: list[tuple[str, list[str]]] = []
     for line, state in zip(lines, viterbi(model, seen)):
         role = state.lstrip("+")
         if state[0] == "+" or not found or found[-1][0] != role:
-            found.append((role, [MARKER.sub("", line, count=1)]))
+            word, rest = split_marker(line)
+            found.append((role, [rest if word and word in speakers else line]))
         else:
             found[-1][1].append(line)
     return [{"role": role, "text": said} for role, part in found if (said := "\n".join(part).strip())]

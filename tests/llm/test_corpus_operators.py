@@ -296,6 +296,30 @@ def test_chats(spark):
     assert chat.format_chats(tests.limit(0), chat.train(rows.limit(0))).count() == 0
 
 
+def test_only_markers_of_speakers_leave_a_chat(spark):
+    # Made-up transcripts. "Note:" opens some turns without a marker, and other lines.
+    names = [("User", "Assistant"), ("Customer Support", "Representative"), ("User 1", "Bot"), ("[user]", "[bot]")]
+    rows = []
+    for k in range(80):
+        user, bot = (name if name[0] == "[" else f"{name}:" for name in names[k % 4])
+        note = "Note: it is late" if k % 5 == 0 else f"{bot} it is late"
+        rows.append((f"{user} how are you {k}?\n{bot} fine\nNote: tired\n{user} why?\n{note}",
+                     ["+user", "+assistant", "assistant", "+user", "+assistant"]))
+    model = chat.train(spark.createDataFrame(rows, "transcript string, labels array<string>"))
+
+    def said(line):
+        return chat.turns(line, model)[0]["text"]
+
+    for line in ("Note: it is late", "(laughs) no", "[a] or [b]?", "https://host/x?", "**Bold** start", "- one"):
+        assert said(line) == line
+    for marker in ("User:", "user 1:", "Customer Support:", "Representative:", "### Assistant:", "[bot]", "[user]:", "**Bot:**",
+                   "**Bot**:", "> * User:"):
+        for text in ("**Short answer** yes", "* one", "Note: yes", "yes"):
+            assert said(f"{marker} {text}") == text
+    assert said("**Bot: all of it**") == "**all of it**"
+    assert chat.split_marker("* " * 200_000)[0] == chat.split_marker("a " * 200_000)[0] == chat.split_marker("*" * 400_000)[0] == ""
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, odd):
     from corpus_pipeline import STAGES
 
