@@ -166,18 +166,24 @@ def repair_code_once(c: Column | str) -> Column:
 
     Only ASCII numbers written with 'e+' or 'e-' are expanded: whole values to their
     integer digits, fractions of magnitude >= 1e-4 to plain digits without trailing
-    zeros; smaller fractions stay as written. No stripping.
+    zeros; smaller fractions stay as written, as do exponents of more than four digits.
+    The point is moved within the text, so no digit is lost, however long the number. No
+    stripping.
     """
     c = _col(c)
-    scientific = is_number_text(c) & F.lower(c).rlike("e[+-]")
-    as_double = c.try_cast("double")
-    whole = (as_double % F.lit(1.0)) == 0
-    whole_text = F.when(c.rlike(ZERO_PATTERN), F.lit("0")).otherwise(
-        c.try_cast("decimal(38,0)").cast("string"))
-    fraction_text = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
-    expanded = (F.when(whole, whole_text)
-                .when(F.abs(as_double) >= F.lit(1e-4), fraction_text))
-    repaired = F.when(scientific, F.coalesce(expanded, c)).otherwise(c)
+    parts = r"^[+-]?([0-9]*)[.]?([0-9]*)[eE]([+-][0-9]+)\z"
+    whole, fraction, exponent = (F.regexp_extract(c, parts, k) for k in (1, 2, 3))
+    point = F.length(whole) + exponent.try_cast("int")  # digits before it; may be negative
+    digits = F.concat(whole, fraction)
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(-point, F.lit(0)) + 1), digits,
+                      F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))))
+    # One zero more stands before the digits; then the zeros that say nothing go.
+    plain = F.regexp_replace(padded, F.concat(F.lit("^([0-9]{"), F.greatest(point, F.lit(0)) + 1, F.lit("})")), F.lit("$1."))
+    plain = F.rtrim(F.rtrim(F.regexp_replace(plain, "^0+(?=[0-9])", ""), F.lit("0")), F.lit("."))
+    expanded = F.when(~plain.startswith("0.0000"), F.concat(F.when(c.startswith("-"), "-").otherwise(""), plain))
+    repaired = (F.when(~F.coalesce(c.rlike("[eE][+-]"), F.lit(False)) | ~is_number_text(c), c)
+                .when(c.rlike(ZERO_PATTERN), "0")
+                .when(c.rlike(r"[eE][+-]0*[0-9]{1,4}\z"), F.coalesce(expanded, c)).otherwise(c))
     # Drop one trailing '.0'; '\z' anchors at the very end even if the text ends in a newline.
     return F.regexp_replace(repaired, r"\.0\z", "")
 

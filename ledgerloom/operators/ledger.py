@@ -120,10 +120,10 @@ def file_reconciliation(export: DataFrame, checked: DataFrame) -> DataFrame:
     """Rows, debit and credit per export file: of its candidates, of those that a load
     appends and of those that it quarantines. Files without candidates show zeros.
 
-    A sum that decimal(38,2) cannot hold is NULL.
+    An amount that decimal(38,2) cannot hold counts as 0; a sum that it cannot hold is NULL.
     """
     def sums(name: str, chosen: F.Column) -> list[F.Column]:
-        amounts = [F.try_sum(F.when(chosen, F.col(f"{side}_value")).otherwise(F.lit(0).cast("decimal(38,2)")))
+        amounts = [F.try_sum(F.when(chosen & F.col(f"{side}_value").isNotNull(), F.col(f"{side}_value")).otherwise(F.lit(0).cast("decimal(38,2)")))
                    .try_cast("decimal(38,2)").alias(f"{name}_{side}") for side in ("debit", "credit")]
         return [F.count_if(chosen).alias(f"{name}_rows"), *amounts]
 

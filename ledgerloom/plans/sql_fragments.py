@@ -92,11 +92,18 @@ def stored(v: str) -> str:
 
 
 def repair_once(c: str) -> str:
-    sci = f"(regexp_full_match({c}, {NUM}) AND regexp_matches(lower({c}), 'e[+-]'))"
-    d = f"TRY_CAST({c} AS DOUBLE)"
-    expanded = (f"(CASE WHEN {d} % 1 = 0 THEN CAST(TRY_CAST({c} AS DECIMAL(38,0)) AS VARCHAR) "
-                f"WHEN abs({d}) >= 1e-4 THEN rtrim(CAST(TRY_CAST({c} AS DECIMAL(38,18)) AS VARCHAR), '0') END)")
-    r = f"(CASE WHEN {sci} THEN COALESCE({expanded}, {c}) ELSE {c} END)"
+    sci = f"(regexp_full_match({c}, {NUM}) AND regexp_matches({c}, '[eE][+-]0*[0-9]{{1,4}}$'))"
+    whole, fraction, power = (f"regexp_extract({c}, '^[+-]?([0-9]*)[.]?([0-9]*)[eE]([+-][0-9]+)$', {k})" for k in (1, 2, 3))
+    point = f"(length({whole}) + TRY_CAST({power} AS BIGINT))"
+    padded = (f"(repeat('0', greatest(-{point}, 0) + 1) || {whole} || {fraction} || "
+              f"repeat('0', greatest({point} - length({whole} || {fraction}), 0)))")
+    before = f"ltrim(left({padded}, greatest({point}, 0) + 1), '0')"
+    after = f"rtrim(substring({padded}, greatest({point}, 0) + 2), '0')"
+    zero = f"regexp_full_match({c}, '[+-]?(0+[.]?0*|[.]0+)([eE][+-]?[0-9]+)?')"
+    expanded = (f"(CASE WHEN {before} = '' AND starts_with({after}, '0000') THEN {c} ELSE "
+                f"CASE WHEN {c}[1] = '-' THEN '-' ELSE '' END || CASE WHEN {before} = '' THEN '0' ELSE {before} END || "
+                f"CASE WHEN {after} = '' THEN '' ELSE '.' || {after} END END)")
+    r = (f"(CASE WHEN {zero} AND regexp_matches({c}, '[eE][+-]') THEN '0' WHEN {sci} THEN {expanded} ELSE {c} END)")
     return f"(CASE WHEN suffix({r}, '.0') THEN left({r}, length({r}) - 2) ELSE {r} END)"
 
 

@@ -59,6 +59,12 @@ def test_repair_code_once(spark):
                    "1.5E-7", None, "-250"]
 
 
+def test_repair_keeps_every_digit_of_long_codes(spark):
+    got = run(spark, fc.repair_code_once,
+              ["1E+40", "12345678901234567.5e+0", "123456789012345678901234567890123456789012345e-2", "-.5e+1", "+12.50e-1", "1e-4", "9.9e-5"])
+    assert got == ["1" + "0" * 40, "12345678901234567.5", "1234567890123456789012345678901234567890123.45", "-5", "1.25", "0.0001", "9.9e-5"]
+
+
 def test_repair_code_twice(spark):
     assert run(spark, fc.repair_code, ["1.0.0", "1.23457E+11"]) == ["1", "123457000000"]
 

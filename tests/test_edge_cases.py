@@ -104,6 +104,11 @@ def test_file_reconciliation(spark):
     assert (one.source_rows, one.appended_rows, one.quarantined_rows) == (2, 1, 1)
     assert one.source_debit == one.appended_debit + one.quarantined_debit and one.appended_debit == 5
     assert tuple(got["b.xlsx"])[1:] == (0,) * 9
+    # An amount too large for any total leaves the others as they are.
+    rows = export(spark, [line(14, debit="1e40"), line(15, debit="7")])
+    checked = lg.with_reasons(lg.candidates(rows), column_rules(catalog(spark), "oracle"))
+    one = lg.file_reconciliation(rows, checked).first()
+    assert (one.source_debit, one.appended_debit, one.quarantined_debit, one.quarantined_rows) == (7, 7, 0, 1)
 
 
 def test_month_coverage(spark):

@@ -92,21 +92,13 @@ def py_repair_once(v):
         return None
     out = v
     if NUMBER.fullmatch(v) and re.search("e[+-]", v.lower()):
-        d = float(v)
-        exact = WIDE.create_decimal(v)
-        expanded = None
-        try:
-            if not math.isinf(d) and d % 1.0 == 0:
-                whole = exact.quantize(Decimal(1), rounding=ROUND_HALF_UP, context=WIDE)
-                if len(whole.as_tuple().digits) <= 38:
-                    expanded = "0" if whole == 0 else format(whole, "f")
-            elif abs(d) >= 1e-4:
-                frac = exact.quantize(Decimal("1e-18"), rounding=ROUND_HALF_UP, context=WIDE)
-                if not math.isinf(d) and abs(frac) < Decimal(10) ** 20:
-                    expanded = format(frac, "f").rstrip("0")
-        except InvalidOperation:
-            expanded = None  # far too many digits for any decimal column
-        out = expanded if expanded is not None else v
+        power = v.lower().split("e")[1][1:].lstrip("0")
+        if not v.lower().split("e")[0].strip("+-.0"):
+            out = "0"
+        elif len(power) <= 4:
+            exact = WIDE.create_decimal(v).normalize(WIDE)
+            if abs(exact) >= Decimal("1e-4"):
+                out = format(exact, "f")
     return out[:-2] if out.endswith(".0") else out
 
 
@@ -123,7 +115,7 @@ def py_period(v):
 @given(CODES, PERIODS)
 def test_code_and_period_rules(spark, codes, periods):
     codes = codes + ["1.23457E+11", "1.5e-3", "-2.5E+2", "1.5E-7", "0e+0", "0e+120", "-0E+5",
-                     "1e+123", "1e+2323", None]
+                     "1e+123", "1e+2323", "1e+99999", "1e-0000000004", None]
     assert spark_values(spark, fc.repair_code_once, codes) == [py_repair_once(v) for v in codes]
     got = [tuple(p) if p is not None else None for p in spark_values(spark, fc.split_period, periods)]
     assert got == [py_period(v) for v in periods]
