@@ -140,6 +140,12 @@ def month_coverage(expense: DataFrame, year: int = 2025) -> DataFrame:
                     F.array_except(months, "seen").alias("missing_months")))
 
 
+def period_month(period_sort: str) -> F.Column:
+    """First day of the month that a sortable period ('yyyyMM') names, NULL for other text."""
+    year, month = F.substring(period_sort, 1, 4).try_cast("int"), F.substring(period_sort, 5, 2).try_cast("int")
+    return F.when(F.col(period_sort).rlike(r"^[0-9]{6}\z") & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+
+
 def plan_vs_actual(expense: DataFrame, ledger: DataFrame) -> DataFrame:
     """Plan against actual net spend per month, cost centre and account.
 
@@ -149,11 +155,7 @@ def plan_vs_actual(expense: DataFrame, ledger: DataFrame) -> DataFrame:
     keys = ["month", "cost_center_code", "account_code"]
     plan = (expense.dropna(subset=keys).groupBy(*keys)
             .agg(F.coalesce(F.sum(nan_to_null("plan")), F.lit(0.0)).alias("plan")))
-    sort = F.col("period_sort")
-    year, mon = F.substring(sort, 1, 4).cast("int"), F.substring(sort, 5, 2).cast("int")
-    month = F.when(sort.rlike(r"^[0-9]{6}\z") & mon.between(1, 12),
-                   F.make_date(year, mon, F.lit(1)))
-    actual = (ledger.withColumn("month", month).dropna(subset=keys)
+    actual = (ledger.withColumn("month", period_month("period_sort")).dropna(subset=keys)
               .groupBy(*keys)
               .agg((F.coalesce(F.sum("debit_accounted_amount"), F.lit(0))
                     - F.coalesce(F.sum("credit_accounted_amount"), F.lit(0)))
@@ -165,6 +167,15 @@ def plan_vs_actual(expense: DataFrame, ledger: DataFrame) -> DataFrame:
     ).withColumn("variance", F.col("actual").cast("double") - F.col("plan"))
 
 
+def rollup(comparison: DataFrame) -> DataFrame:
+    """Plan and spend added up over every subset of month, cost centre and account; a NULL
+    means all. ``comparison`` has one row for each of their combinations, without NULLs, so
+    the eight copies that Spark makes of a row are of these, not of the stored lines."""
+    return (comparison.cube("month", "cost_center_code", "account_code")
+            .agg(F.sum("plan").alias("plan"), F.sum("actual").cast("decimal(38,2)").alias("actual"))
+            .withColumn("variance", F.col("actual").cast("double") - F.col("plan")))
+
+
 def year_to_date(comparison: DataFrame, year: int = specs.BUDGET_YEAR) -> DataFrame:
     """Plan and spend from January up to each month of ``year``, and what remains of the
     year's plan, from the rows of ``plan_vs_actual``.

@@ -16,6 +16,8 @@ they are computed in slices:
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +37,32 @@ def stable(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def last_values(rows: DataFrame, group: list[str], order: list[str], columns: list[str],
+                own_row: bool = True, slices: int | None = None) -> DataFrame:
+    """Put into ``columns`` the last value that is not NULL up to each row, in ``order``
+    within the same ``group`` (columns without NULLs). Without ``own_row``, only earlier
+    rows count.
+
+    A group may hold most rows: it then spans several slices, and each slice takes the values
+    that the ones before it end with. Only a slice's first group can have begun earlier, so
+    there is at most one row of such values for each slice, and these are sent to all tasks.
+    """
+    n = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stable(rows.repartitionByRange(n, *group, *order).withColumn(SLICE, F.spark_partition_id()))
+    before = (Window.partitionBy(SLICE, *group).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, 0 if own_row else -1))
+    place = F.struct(*order)
+    ends = ranged.groupBy(SLICE, *group).agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(c) for c in columns])
+    earlier = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(SLICE, *group, *[F.last(c, ignorenulls=True).over(earlier).alias(f"_carried_{c}") for c in columns])
+    carried = carried.where(reduce(or_, [F.col(f"_carried_{c}").isNotNull() for c in columns]))
+    found = ranged.select(*[c for c in ranged.columns if c not in columns],
+                          *[F.last(c, ignorenulls=True).over(before).alias(c) for c in columns])
+    return (found.join(F.broadcast(carried), [SLICE, *group], "left")
+            .select(*[F.coalesce(c, f"_carried_{c}").alias(c) if c in columns else F.col(c) for c in rows.columns]))
+
+
 def running_offsets(counts: DataFrame, group: list[str], order: str, count: str,
                     slices: int | None = None) -> DataFrame:
     """Add ``offset`` (sum of ``count`` over rows earlier in ``order`` within the same
@@ -57,5 +85,5 @@ def running_offsets(counts: DataFrame, group: list[str], order: str, count: str,
         F.coalesce(F.sum("_slice_total").over(earlier), F.lit(0)).alias("_slice_offset"),
         F.sum("_slice_total").over(whole).alias("group_total"))
     return (local.join(slice_offsets, [SLICE, *group])
-            .withColumn("offset", (F.col("_local") + F.col("_slice_offset")).cast("bigint"))
+            .withColumn("offset", F.col("_local") + F.col("_slice_offset"))
             .drop(SLICE, "_local", "_slice_offset"))

@@ -39,3 +39,9 @@ def budget_stream_reshape(spark: SparkSession, folder: str) -> DataFrame:
     store = job_store(spark, "budget_stream")
     run = ingest.StreamRun(store, "budget_stream")
     return ingest.reshape_budget(spark, landed(folder, "budget_grid"), run, f"{store.root}/budget_months")
+
+
+def late_posting_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the journal into totals per accounting period; return the final totals."""
+    run = ingest.StreamRun(job_store(spark, "late_postings"), "late_postings")
+    return ingest.track_postings(spark, landed(folder, "journal"), run)

@@ -21,6 +21,7 @@ from ledgerloom import specs
 from ledgerloom.operators import ledger as lg
 from ledgerloom.operators import merge as mg
 from ledgerloom.operators import reshape as rs
+from ledgerloom.operators.expense import period_month
 from ledgerloom.operators.ordering import stable
 from ledgerloom.sinks.store import TableStore
 from ledgerloom.functions.cleaning import safe_name
@@ -220,3 +221,45 @@ def reshape_budget(spark: SparkSession, landing: str, run: StreamRun, month_path
 def month_tables(spark: SparkSession, month_path: str) -> DataFrame:
     """All month rows written so far, with their label (partition columns dropped)."""
     return spark.read.parquet(month_path).drop(MONTH_FILE, BATCH)
+
+
+# ---------------------------------------------------------------------------
+# Journal entries -> running totals per period
+# ---------------------------------------------------------------------------
+
+TOTALS = ("lines", "debit", "credit")
+
+
+def judged_entries(journal: DataFrame) -> DataFrame:
+    """Entries with a sortable period, and whether they were made after its end."""
+    late = F.coalesce(F.date_format("entered_at", "yyyyMM") > F.col("period_sort"), F.lit(False))
+    return journal.where(period_month("period_sort").isNotNull()).withColumn("late", late)
+
+
+def track_postings(spark: SparkSession, landing: str, run: StreamRun, table: str = "period_totals") -> DataFrame:
+    """Keep totals per accounting period up to date while journal entries land, late entries
+    counted apart, and write the late ones to ``<table>_late``. Returns the totals so far.
+
+    The stream's state is one row for each period, so it stays small however long the stream
+    runs, and nothing has to expire: an entry counts however late it is. Each batch replaces
+    the stored totals by the whole state; doing so twice changes nothing. Late entries go
+    through Spark's file sink, which shows each batch once.
+    """
+    entries = judged_entries(read_landed(spark, landing, run))
+    late = (entries.where("late").drop("late").writeStream.format("parquet").option("path", run.rows_path(f"{table}_late"))
+            .option("checkpointLocation", f"{run.checkpoint}_late").trigger(availableNow=True).start())
+    late.awaitTermination()
+
+    counts = [total.alias(f"{prefix}{name}") for prefix, chosen in (("", ~F.col("late")), ("late_", F.col("late")))
+              for name, total in zip(TOTALS, (F.count_if(chosen), *(
+                  F.coalesce(F.sum(F.when(chosen, F.col(c))), F.lit(0)).cast("decimal(38,2)") for c in ("debit_amount", "credit_amount"))))]
+    totals = entries.groupBy("period_sort").agg(*counts)
+    query = (totals.writeStream.outputMode("complete").foreachBatch(lambda state, _: run.store.replace(table, state))
+             .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return run.store.read(table) if run.store.exists(table) else spark.createDataFrame([], totals.schema)
+
+
+def late_entries(run: StreamRun, table: str = "period_totals") -> DataFrame:
+    """The late entries that ``track_postings`` wrote."""
+    return run.store.spark.read.parquet(run.rows_path(f"{table}_late"))

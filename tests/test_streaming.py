@@ -120,3 +120,17 @@ def test_stream_reads_a_table_of_part_files(spark, data_root):
     ok, msg = same_rows(streams.ledger_stream_ingest(spark, tables).collect(),
                         streams.ledger_stream_ingest(spark, folder).collect())
     assert ok, msg
+
+
+def test_late_postings_survive_stops_and_are_written_once(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    journal = load(spark, folder, "journal")
+    landing = stream_folder(spark)
+    for k in range(3):
+        journal.where(F.col("line_id") % 3 == k).coalesce(1).write.parquet(f"{landing}/{k}")
+    store, totals = run_with_stops(monkeypatch, spark, lambda store, run: ingest.track_postings(spark, landing, run))
+    ok, msg = same_rows(totals.collect(), streams.late_posting_stream(spark, folder).collect())
+    assert ok, msg
+    late = ingest.late_entries(ingest.StreamRun(store, "stream"))
+    expected = ingest.judged_entries(journal).where("late").select("line_id")
+    assert late.count() == late.select("line_id").distinct().count() == expected.count() > 0
