@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerloom.sinks.store import TableStore
 
@@ -47,7 +48,10 @@ def rewrite_months(store: TableStore, table: str, months: set[str], new_rows) ->
         current = store.spark.createDataFrame([], schema) if schema is not None else None
     rows = new_rows(current)
     path = store.staging_path(table)
-    rows.withColumn(MONTH_PART, month_part()).write.partitionBy(MONTH_PART).parquet(path)
-    written = sorted(months_of(store.spark.read.schema(rows.schema).parquet(path)))
+    # A month's rows are gathered first, so its number of files follows its size.
+    (rows.withColumn(MONTH_PART, month_part()).hint("rebalance", MONTH_PART)
+     .write.partitionBy(MONTH_PART).parquet(path))
+    stored = store.spark.read.schema(StructType([*rows.schema, StructField(MONTH_PART, StringType())])).parquet(path)
+    written = sorted(r[0] for r in stored.select(MONTH_PART).distinct().collect())
     store.commit_segments(table, keep + [f"{path}/{MONTH_PART}={m}" for m in written],
                           list(rows.columns), rows.schema)

@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,15 +90,14 @@ class TableStore:
         state = self.current(name)
         columns = state[2] if state else None
         schema = self._schemas.get(name)
-        out = None
-        for segment in segments:
-            # Own segments are read by the recorded schema, since one without rows may hold
-            # no data file. A segment that is missing altogether is an error.
-            own = schema and segment.startswith(self._table_dir(name) + "/")
-            reader = self.spark.read.schema(StructType.fromJson(json.loads(schema))) if own else self.spark.read
-            rows = reader.parquet(segment)
-            rows = rows.select(*columns) if columns else rows
-            out = rows if out is None else out.unionByName(rows)
+        # Own segments are read in one scan, by the recorded schema, since one without rows may
+        # hold no data file. A segment that is missing altogether is an error.
+        own = [s for s in segments if schema and s.startswith(self._table_dir(name) + "/")]
+        scans = [self.spark.read.parquet(s) for s in segments if s not in set(own)]
+        if own:
+            reader = self.spark.read.schema(StructType.fromJson(json.loads(schema)))
+            scans.append(reader.option("recursiveFileLookup", "true").parquet(*own))
+        out = reduce(DataFrame.unionByName, [rows.select(*columns) if columns else rows for rows in scans]) if scans else None
         if out is None:
             if schema is None:
                 raise KeyError(f"stored table {name!r} has no rows and no recorded schema")

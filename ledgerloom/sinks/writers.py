@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from ledgerloom.functions.cleaning import safe_name
@@ -11,29 +12,31 @@ from ledgerloom.functions.cleaning import safe_name
 MONTH_FILE = "month_file"
 
 
-def stored_months(df: DataFrame, path: str) -> DataFrame | None:
-    """What ``path`` holds in the form of ``df``, or None before the first write."""
+def stored_months(df: DataFrame, path: str, names: list[str]) -> DataFrame | None:
+    """The months called ``names`` that ``path`` holds, in the form of ``df``, or None before
+    the first write. No other month's files are read."""
+    schema = StructType([*df.schema, StructField(MONTH_FILE, StringType())])
     try:
-        return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+        return df.sparkSession.read.schema(schema).parquet(path).where(F.col(MONTH_FILE).isin(names)).select(*df.columns)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
-def check_labels(df: DataFrame, path: str, label: str = "month") -> None:
-    """Raise if two labels of ``df``, or one of them and a stored one, would share a file
-    name."""
+def check_labels(df: DataFrame, path: str, label: str = "month") -> list[str]:
+    """The file names of the labels of ``df``; raises if two labels, or one of them and a
+    stored one, would share one."""
     labels = df.select(label).where(F.col(label).isNotNull()).distinct()
-    new = labels.select(safe_name(label).alias("safe")).distinct()
-    stored = stored_months(df, path)
+    names = sorted({r[0] for r in labels.select(safe_name(label)).collect()})
+    stored = stored_months(df, path, names)
     if stored is not None:
-        labels = labels.union(stored.select(label).where(F.col(label).isNotNull())
-                              .join(new, safe_name(label) == F.col("safe"), "left_semi"))
+        labels = labels.union(stored.select(label).distinct())
     shared = (labels.groupBy(safe_name(label).alias("safe"))
               .agg(F.min(label).alias("a"), F.max(label).alias("b")).where("a != b").first())
     if shared:
         raise ValueError(f"month labels {shared.a!r} and {shared.b!r} share the file name {shared.safe!r}")
+    return names
 
 
 def write_by_month(df: DataFrame, path: str, label: str = "month") -> DataFrame:
@@ -43,12 +46,11 @@ def write_by_month(df: DataFrame, path: str, label: str = "month") -> DataFrame:
     file is written. A month's rows are gathered before the write, so its number of files
     follows its size. Returns the stored rows of this run's months.
     """
-    check_labels(df, path, label)
+    names = check_labels(df, path, label)
     out = df.where(F.col(label).isNotNull()).withColumn(MONTH_FILE, safe_name(label))
     (out.hint("rebalance", MONTH_FILE).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_FILE).parquet(path))
-    labels = df.select(F.col(label).alias("_label")).distinct()
-    return stored_months(df, path).join(labels, F.col(label) == F.col("_label"), "left_semi")
+    return stored_months(df, path, names)
 
 
 def jdbc_load(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,

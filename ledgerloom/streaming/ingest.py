@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from ledgerloom import specs
 from ledgerloom.operators import ledger as lg
@@ -30,6 +31,7 @@ from ledgerloom.sinks.writers import MONTH_FILE, check_labels
 from ledgerloom.sources.catalog import ColumnRule
 
 LEDGER_NAMES = [n for n, _ in specs.LEDGER_COLUMNS]
+LINE_KEYS = lg.LINE_KEYS
 
 
 @dataclass
@@ -49,6 +51,7 @@ class StreamRun:
 
 
 BATCH = "_batch"
+BUCKET, KEY_BUCKETS = "_bucket", 256
 
 
 def read_landed(spark: SparkSession, landing: str, run: StreamRun) -> DataFrame:
@@ -85,16 +88,29 @@ def _register(store: TableStore, table: str, path: str, columns: list[str] | Non
         store.commit_segment(table, path, columns, append=True, schema=schema)
 
 
+def _keys_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("source_file"), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def _write_keys(run: StreamRun, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Note which (source_file, row_no) a batch wrote to ``table``, in buckets by file."""
+    keys = rows.select(*LINE_KEYS).distinct().withColumn(BUCKET, _keys_bucket())
+    _write_batch(run, f"{table}_keys", keys.hint("rebalance", BUCKET), batch_id, BUCKET)
+
+
 def _unwritten(run: StreamRun, table: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Rows of a batch whose (source_file, row_no) no earlier batch wrote to ``table``. Only
-    what was written of the batch's own files is compared."""
-    if not run.store.exists(table):
+    the buckets of the batch's own files are read, however much was written before."""
+    schema = f"source_file string, row_no bigint, {BUCKET} int, {BATCH} int"
+    try:
+        keys = run.store.spark.read.schema(schema).parquet(run.rows_path(f"{table}_keys"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return batch
-    keys = ["source_file", "row_no"]
-    earlier = (run.store.spark.read.schema(f"source_file string, row_no bigint, {BATCH} int").parquet(run.rows_path(table))
-               .where(F.col(BATCH) < batch_id).select(*keys)
-               .join(batch.select("source_file").distinct(), "source_file", "left_semi"))
-    return batch.join(earlier, keys, "left_anti")
+    buckets = [r[0] for r in batch.select(_keys_bucket()).distinct().collect()]
+    earlier = keys.where(F.col(BUCKET).isin(buckets) & (F.col(BATCH) < batch_id)).select(*LINE_KEYS)
+    return batch.join(earlier, list(LINE_KEYS), "left_anti")
 
 
 # ---------------------------------------------------------------------------
@@ -125,6 +141,8 @@ def ingest_ledger(spark: SparkSession, landing: str, rules: list[ColumnRule], ru
             _register(run.store, f"{table}_quarantine", f"{path}/status=rejected",
                       ["source_file", "row_no", "reasons"])
         _register(run.store, stage, path, ["debit_value", "credit_value"], out.schema)
+        _write_keys(run, stage, spark.read.schema(f"source_file string, row_no bigint, {BATCH} int").parquet(path)
+                    .where(F.col(BATCH) == batch_id), batch_id)
 
     _run(read_landed(spark, landing, run), run, handle)
     return appended_ledger_rows(run, table)
@@ -213,6 +231,7 @@ def reshape_budget(spark: SparkSession, landing: str, run: StreamRun, month_path
          .hint("rebalance", MONTH_FILE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH_FILE, BATCH).parquet(month_path))
         _register(run.store, table, _write_batch(run, table, fresh, batch_id), rows.columns, rows.schema)
+        _write_keys(run, table, fresh, batch_id)
 
     _run(read_landed(spark, landing, run), run, handle)
     return run.store.read(table)
