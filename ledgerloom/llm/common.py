@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.session import shared_dir
 from ledgerloom.sources.tables import load
 
 # The white space that separates words: space, tab, newline, vertical tab, form feed,
@@ -19,6 +21,16 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "documents")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``d``, with a number ``row`` of its own. The rows are written
+    to the cluster's shared folder, since the numbers differ whenever Spark cuts rows
+    differently; ids won't do, as some rows may lack one or share it."""
+    path = f"{shared_dir(docs.sparkSession).rstrip('/')}/ledgerloom/rows-{uuid.uuid4().hex}"
+    rows = docs.select(F.struct(*docs.columns).alias("d"), F.monotonically_increasing_id().alias("row"))
+    rows.write.parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that models never learn labels from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))

@@ -24,6 +24,7 @@ from ledgerloom.operators.ordering import stable
 SHORTEST = 20  # characters; shorter lines are never removed
 SHARD_LINES = 100_000  # repeated lines in one filter, about
 FILTER_BYTES = 64 << 20  # filters up to this size in all are sent to every task
+GROUP_LINES = 1_000_000  # lines that ask one filter in one task, about
 
 
 def line_key(line: str) -> bytes | None:
@@ -162,11 +163,19 @@ class LineIndex:
         before = touched.join(self.counts, "key", "left").select("key", is_repeated.alias("before"))
         after = touched.join(recounted, "key", "left").select("key", is_repeated.alias("added"))
         changes = before.join(after, "key").filter("before != added").select("key", "added")
-        return self._updated(lines, counts, changes)
+        repeated = counts.filter(F.col("n_docs") >= self.at_least)
+        shards = 1 + repeated.count() // SHARD_LINES
+        if shards < 2 * self.shards:
+            return self._updated(lines, counts, changes)
+        # The filters have outgrown their tasks: begin anew with more of them.
+        anew = LineIndex(lines, counts, self.filters.limit(0), shards, self.at_least)
+        return anew._updated(lines, counts, repeated.select("key", F.lit(True).alias("added")))
 
     def insert(self, docs: DataFrame) -> LineIndex:
-        """Take in documents whose ids the index does not hold yet."""
-        new = stable(document_lines(docs.filter("doc_id is not null")))
+        """Take in documents. Those whose ids the index holds already are left out, so doing it
+        twice changes nothing; to replace a document, delete it first."""
+        fresh = docs.filter("doc_id is not null").join(self.lines.select("doc_id"), "doc_id", "left_anti")
+        new = stable(document_lines(fresh))
         added = stable(self.count(new.select("doc_id", F.explode("keys").alias("key"))))
         # No document is counted twice, so the old counts of these lines and the new ones add up.
         both = self.counts.join(added, "key", "left_semi").unionByName(added).groupBy("key").agg(
@@ -186,32 +195,57 @@ class LineIndex:
         """doc_id and ``drop``: digests of the lines that a document must lose, which are
         the repeated ones, except in the largest doc_id that has them.
 
-        The filters first sort out lines that are not repeated. They go to every task as
-        long as they take FILTER_BYTES in all; beyond that, all lines go to the exact
-        counts, with the same result.
+        The filters first sort out lines that are not repeated; the exact counts decide on the
+        rest. Filters of up to FILTER_BYTES in all are sent to every task. Beyond that, each
+        shard's lines go to its own filter, in groups of about GROUP_LINES, so that a shard
+        with very frequent lines is split.
         """
-        lines, shards = self.lines, self.shards
         size = self.filters.select(F.sum(F.aggregate("tables", F.lit(0), lambda n, x: n + F.length(x)))).first()[0]
-        if (size or 0) <= FILTER_BYTES:
-            shared = lines.sparkSession.sparkContext.broadcast(
-                {row.shard: [bytes(x) for x in row.tables] for row in self.filters.collect()})
-
-            def maybe_repeated(keys: pd.Series) -> pd.Series:
-                every = [key for row in keys for key in row]
-                owner = np.frombuffer(b"".join(every), ">u4").reshape(-1, 4)[:, 0] % shards
-                found = np.zeros(len(every), bool)
-                for shard, tables in shared.value.items():
-                    own = np.flatnonzero(owner == shard)
-                    found[own] = CuckooFilter(tables).contains([every[i] for i in own])
-                ends = np.cumsum([0, *map(len, keys)])
-                return pd.Series([[every[i] for i in a + np.flatnonzero(found[a:b])] for a, b in zip(ends, ends[1:])])
-
-            maybe_repeated.__annotations__ = {"keys": pd.Series, "return": pd.Series}
-            lines = lines.withColumn("keys", F.pandas_udf(maybe_repeated, "array<binary>").asNondeterministic()("keys"))
+        keys = self._found_by_all_filters() if (size or 0) <= FILTER_BYTES else self._found_by_own_filter()
         repeated = self.counts.filter(F.col("n_docs") >= self.at_least)
-        return (lines.select("doc_id", F.explode("keys").alias("key")).join(repeated, "key")
+        return (keys.join(repeated, "key")
                 .filter("doc_id != last_doc").groupBy("doc_id").agg(F.collect_set("key").alias("drop")))
 
+    def _found_by_all_filters(self) -> DataFrame:
+        """doc_id and ``key`` of the lines that the filters, sent to every task, find."""
+        shards = self.shards
+        shared = self.lines.sparkSession.sparkContext.broadcast(
+            {row.shard: [bytes(x) for x in row.tables] for row in self.filters.collect()})
+
+        def maybe_repeated(keys: pd.Series) -> pd.Series:
+            every = [key for row in keys for key in row]
+            owner = np.frombuffer(b"".join(every), ">u4").reshape(-1, 4)[:, 0] % shards
+            found = np.zeros(len(every), bool)
+            for shard, tables in shared.value.items():
+                own = np.flatnonzero(owner == shard)
+                found[own] = CuckooFilter(tables).contains([every[i] for i in own])
+            ends = np.cumsum([0, *map(len, keys)])
+            return pd.Series([[every[i] for i in a + np.flatnonzero(found[a:b])] for a, b in zip(ends, ends[1:])])
+
+        maybe_repeated.__annotations__ = {"keys": pd.Series, "return": pd.Series}
+        found = F.pandas_udf(maybe_repeated, "array<binary>").asNondeterministic()
+        return self.lines.select("doc_id", F.explode(found("keys")).alias("key"))
+
+    def _found_by_own_filter(self) -> DataFrame:
+        """doc_id and ``key`` of the lines that their shard's filter finds."""
+        sizes = self.counts.groupBy(self.shard("key").alias("shard")).agg(F.sum("n_docs").alias("n"))
+        groups = stable(sizes.select("shard", F.ceil(F.col("n") / GROUP_LINES).cast("bigint").alias("groups")))
+        id_type = self.lines.schema["doc_id"].dataType.simpleString()
+        # The group of a line follows from its document, so that one line's copies spread out.
+        lines = (self.lines.select("doc_id", F.explode("keys").alias("key")).withColumn("shard", self.shard("key"))
+                 .join(F.broadcast(groups), "shard")
+                 .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("groups"))).drop("groups"))
+        filters = (self.filters.join(groups, "shard")
+                   .select("shard", "tables", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)).alias("part")))
+
+        def ask(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+            if not len(held) or not len(asked):
+                return asked.iloc[:0][["doc_id", "key"]]
+            return asked.loc[CuckooFilter(held["tables"].iloc[0]).contains(list(asked["key"])), ["doc_id", "key"]]
+
+        return filters.groupBy("shard", "part").cogroup(lines.groupBy("shard", "part")).applyInPandas(
+            ask, f"doc_id {id_type}, key binary")
+
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     """Remove the lines that ``index`` finds repeated from the ``text`` of its documents.

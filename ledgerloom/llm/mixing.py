@@ -3,6 +3,9 @@
 Every document of a source is expected as often as the source's target exceeds its size.
 Laid end to end, these expected copies make a line for each source; a document is taken
 once for every whole number, moved by one random offset, that its stretch covers.
+
+Where a few long documents hold most of a source, a single draw can miss its target by two
+fifths. So each source draws OFFSETS offsets and keeps the one that comes nearest.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import documents
+from ledgerloom.llm.common import documents, numbered
 from ledgerloom.operators.ordering import stable
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -78,12 +81,12 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it. Rows that share a doc_id
-    are taken equally often."""
-    plan = plan_mix(docs, weights, most).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("n"))
-    return (docs.select(F.struct(*docs.columns).alias("d"))
-            .join(plan.filter("n > 0"), F.col("d.doc_id").eqNullSafe(F.col("id")))
-            .select("d", F.explode(F.sequence(F.lit(1), "n")))
+    """The rows of ``docs``, each as often as the mix takes it, also if they lack a doc_id or
+    share one."""
+    rows = numbered(docs)
+    plan = plan_mix(rows.select(F.col("row").alias("doc_id"), "d.source", "d.text"), weights, most)
+    return (rows.join(plan.filter("copies > 0").select(F.col("doc_id").alias("row"), "copies"), "row")
+            .select("d", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
             .select("d.*"))
 
 

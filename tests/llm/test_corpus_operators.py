@@ -92,19 +92,33 @@ def expected_lines(docs, least=3):
             for i, t in docs.items()}
 
 
-def test_line_index_takes_and_gives_up_documents(odd):
+@pytest.mark.parametrize("filter_bytes, group_lines", [(64 << 20, 1_000_000), (-1, 3)])
+def test_line_index_takes_and_gives_up_documents(odd, monkeypatch, filter_bytes, group_lines):
+    monkeypatch.setattr(line_dedup, "FILTER_BYTES", filter_bytes)
+    monkeypatch.setattr(line_dedup, "GROUP_LINES", group_lines)
     texts = {r.doc_id: r.text or "" for r in odd.collect()}
     kept = lambda docs, index: {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, index).collect()}
     whole = line_dedup.LineIndex.build(odd)
     assert kept(odd, whole) == expected_lines(texts) != texts
     grown = line_dedup.LineIndex.build(odd.filter("doc_id < 7")).insert(odd.filter("doc_id >= 7"))
     assert kept(odd, grown) == expected_lines(texts)
+    assert {r.n_docs for r in grown.insert(odd).counts.collect()} == {r.n_docs for r in whole.counts.collect()}
     less = grown.delete(odd.filter("doc_id = 7"))
     rest = {i: t for i, t in texts.items() if i != 7}
     assert kept(odd.filter("doc_id != 7"), less) == expected_lines(rest) == rest
     assert kept(odd.limit(0), line_dedup.LineIndex.build(odd.limit(0))) == {}
 
 
+def test_filters_split_as_the_index_grows(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 10)
+    monkeypatch.setattr(line_dedup, "FILTER_BYTES", -1)
+    docs = spark.createDataFrame([(k, "\n".join(f"a line of some length {j}" for j in range(k, 50))) for k in range(9)], "doc_id int, text string")
+    grown = line_dedup.LineIndex.build(docs.limit(0)).insert(docs)
+    assert grown.shards > 4 and grown.filters.count() == grown.shards
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs, grown).collect()} == expected_lines(
+        {r.doc_id: r.text for r in docs.collect()})
+
+
 def test_cuckoo_filter():
     keys = [hashlib.md5(str(k).encode()).digest() for k in range(3000)]
     held = line_dedup.CuckooFilter()
@@ -197,6 +211,15 @@ def test_mixing(odd, corpus):
         assert mixing.mix(docs).columns == docs.columns
 
 
+def test_mix_takes_rows_without_or_with_shared_ids_like_others(spark):
+    rows = [(None if k % 2 else k // 7, "word " * (1 + k % 5), "abc"[k % 3]) for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string").repartition(5)
+    sizes = {s: sum(len(text.split()) for _, text, source in rows if source == s) for s in "abc"}
+    taken = {r.source: r.n for r in mixing.mix(docs).groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    for source, target in mixing.targets(sizes).items():
+        assert taken[source] == pytest.approx(target, rel=0.01)
+
+
 def test_secrets(spark, odd, tmp_path):
     # Made-up credentials.
     text = "Token: 'abcdefgh1' x secret=short AKIA0123456789AB " + "0af" * 12 + " https://me:pw@host"
