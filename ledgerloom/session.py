@@ -59,38 +59,3 @@ def shared_dir(spark: SparkSession) -> str:
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
             "to a folder every executor can reach")
     return path
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers (once per application).
-
-    Operators that run Python inside tasks (the workbook codec) call this. When the
-    package is already installed on the cluster the added copy is simply unused.
-    """
-    import os
-    import uuid
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    base = shared_dir(spark).rstrip("/")
-    if "://" in base and not base.startswith("file:"):
-        # A distributed file system: clusters install the package on every node.
-        _SHIPPED.add(app)
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{base}/ledgerloom-code-{uuid.uuid4().hex[:12]}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as z:
-        for root, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(root, name)
-                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(target)
-    _SHIPPED.add(app)
