@@ -26,8 +26,8 @@ from ledgerloom.operators.ordering import stable
 LONGEST = 3  # words in a phrase
 LEAST = 10  # times that a phrase occurs; rarer ones are also no part of a commoner one
 COVERED = 50  # per cent: a phrase goes if a longer one that holds it occurs so often
-BATCH_WORDS = 1 << 21
-RANGE_CHARACTERS = 1 << 23  # of text whose phrases one task unites, about
+BATCH_WORDS = 1 << 19
+RANGE_CHARACTERS = 1 << 22  # of text whose phrases one task unites, about
 MOST_RANGES = 50_000
 SAMPLES = 20  # phrases looked at for each range to place its ends
 BREAK = b"\xff"  # between pieces; no UTF-8 text holds this byte
@@ -96,7 +96,7 @@ class Transducer:
         parts = list(parts)
         words = sorted(set().union(*(part.words for part in parts)))
         place = {word: k for k, word in enumerate(words)}
-        labels = [np.fromiter(map(place.__getitem__, part.words), np.int64, len(part.words)) for part in parts]
+        labels = [np.fromiter(map(place.__getitem__, part.words), np.int32, len(part.words)) for part in parts]
         nodes, levels = [np.zeros(1, np.int64) for _ in parts], []
         for k in range(LONGEST + 1):
             own = [part.levels[k] for part in parts]
@@ -188,7 +188,7 @@ class Transducer:
     @classmethod
     def unpacked(cls, data: bytes) -> Transducer:
         words, levels = pickle.loads(data)
-        return cls(words, [tuple(x.astype(np.int64) for x in level) for level in levels])
+        return cls(words, [(parent, label, weight.astype(np.int64)) for parent, label, weight in levels])
 
 
 class Numbers(dict):
@@ -206,7 +206,7 @@ def text_transducers(batches: Iterator[pd.DataFrame]) -> Iterator[Transducer]:
     def flushed() -> Transducer:
         words = sorted(word for word in numbers if word != BREAK)
         place = {word: k for k, word in enumerate(words)}
-        moved = np.array([place.get(word, -1) for word in numbers], np.int64)
+        moved = np.array([place.get(word, -1) for word in numbers], np.int32)
         return Transducer.of_texts(moved[np.concatenate(tokens)],
                                    moved[np.repeat([x for x, _ in languages], [n for _, n in languages])], words)
 
@@ -216,7 +216,7 @@ def text_transducers(batches: Iterator[pd.DataFrame]) -> Iterator[Transducer]:
             if not found:
                 continue
             found.append(BREAK)
-            tokens.append(np.fromiter(map(numbers.__getitem__, found), np.int64, len(found)))
+            tokens.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
             languages.append((numbers[lang.encode("utf-8", "surrogatepass")], len(found)))
             size += len(found)
             if size >= BATCH_WORDS:
