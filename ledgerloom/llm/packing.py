@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ from ledgerloom.operators.ordering import stable
 CAPACITY = 4096
 END = 1  # id that closes a document
 ISLANDS, EPOCHS, PARENTS, CHILDREN = 3, 2, 4, 6
+LOOKUP = 1 << 20  # characters whose new words are encoded together
 BLOCK_SEQUENCES, BLOCK_PIECES = 1500, 50_000  # a block's sequences and pieces, about
 
 # A word of Latin letters with punctuation behind it, if any. Such words are encoded in two
@@ -42,7 +44,7 @@ class WordEncoder:
 
     PROBE = "Ab, cD\n\n e"
 
-    def __init__(self, tokenizer: str, most_words: int = 300_000, most_parts: int = 1_000_000):
+    def __init__(self, tokenizer: str, most_words: int = 600_000, most_parts: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
@@ -56,19 +58,33 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text. New words are looked up for about LOOKUP characters at once."""
         if not self.by_word:
-            return self.whole(text)
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            self.learn(set(words).difference(self.words), words)
-            return b"".join(map(self.words.__getitem__, words))
-
-    def learn(self, new: set[str], needed: list[str]) -> None:
+            yield from map(self.whole, texts)
+            return
+        group, size = [], 0
+        for text in texts:
+            group.append(text.replace("\n", " ").split(" "))
+            size += len(text)
+            if size >= LOOKUP:
+                yield from self.joined(group)
+                group, size = [], 0
+        yield from self.joined(group)
+
+    def joined(self, group: list[list[str]]) -> Iterator[bytes]:
+        every = set().union(*group)
+        if new := every.difference(self.words):
+            self.learn(new, every)
+        for words in group:
+            yield b"".join(map(self.words.__getitem__, words))
+
+    def learn(self, new: set[str], needed: set[str]) -> None:
         if len(self.words) > self.most_words:
             self.words.clear()
-            new = set(needed)
+            new = needed
         if len(self.parts) > self.most_parts:
             self.parts.clear()
         known, parts, later = self.words, self.parts, []
@@ -83,7 +99,7 @@ class WordEncoder:
                 later.append((word, letters, rest))
         unknown = list({part for _, *both in later for part in both if part not in parts})
         for part, encoded in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            parts[part] = np.array(encoded.ids, "<u4").tobytes()
+            parts[part] = struct.pack(f"<{len(ids := encoded.ids)}I", *ids)
         for word, letters, rest in later:
             known[word] = parts[letters] + parts[rest]
 
@@ -102,8 +118,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
         # A worker process keeps broadcast values from task to task, and so its encoder.
         encoder = shared.value.get("encoder") or shared.value.setdefault("encoder", WordEncoder(shared.value["vocabulary"]))
         out = []
-        for text in texts:
-            ids = encoder.encode(text) + END.to_bytes(4, "little")
+        for ids in encoder.encode_all(texts):
+            ids += END.to_bytes(4, "little")
             out.append([{"start": k // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part),
                          "ids": np.frombuffer(part, "<u4").tolist() if with_ids else None}
                         for k in range(0, len(ids), 4 * capacity) for part in [ids[k:k + 4 * capacity]]])
