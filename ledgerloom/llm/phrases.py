@@ -29,6 +29,7 @@ COVERED = 50  # per cent: a phrase goes if a longer one that holds it occurs so
 BATCH_WORDS = 1 << 19
 RANGE_CHARACTERS = 1 << 22  # of text whose phrases one task unites, about
 MOST_RANGES = 50_000
+PARTS = 64
 SAMPLES = 20  # phrases looked at for each range to place its ends
 BREAK = b"\xff"  # between pieces; no UTF-8 text holds this byte
 # A-Z becomes a-z, a tab a space, and what parts pieces a break.
@@ -346,7 +347,15 @@ def collocations(docs: DataFrame) -> DataFrame:
 
 
 def top_collocations(spark: SparkSession, folder: str, first: int = 2000) -> DataFrame:
-    """The first phrases of every language by score, then by count."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (collocations(documents(spark, folder)).withColumn("rank", F.row_number().over(order).cast("bigint"))
-            .filter(F.col("rank") <= first).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+    """The first phrases of every language by score, then by count.
+
+    A language's phrases are ranked in PARTS parts before the first ones of these are ranked
+    together, so that no task gets all phrases of a language.
+    """
+    order = F.desc("score"), F.desc("a"), F.asc("phrase")
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    own = F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("bigint")
+    found = collocations(documents(spark, folder)).withColumn("rank", own).filter(F.col("rank") <= first)
+    return (found.withColumn("rank", rank).filter(F.col("rank") <= first)
+            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
