@@ -220,10 +220,11 @@ def load_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
     """
     checked = _checked_lines(export, catalog)
     path, counts = _stage(store, table, checked)
+    staged = _read_stage(store, path, checked.drop("accepted").withColumn(STATUS, F.lit("")))
+    quarantine = staged.where(F.col(STATUS) == REJECTED).select("source_file", "row_no", "reasons")
     if counts.rejected:  # like the ledger itself, its quarantine grows with every load
         store.commit_segment(f"{table}_quarantine", f"{path}/{STATUS}={REJECTED}",
-                             ["source_file", "row_no", "reasons"], append=True)
-    staged = _read_stage(store, path, checked.drop("accepted").withColumn(STATUS, F.lit("")))
+                             quarantine.columns, append=True, schema=quarantine.schema)
     totals = staged.agg(
         F.coalesce(F.sum("debit_value"), F.lit(0)).cast("decimal(38,2)").alias("total_debit"),
         F.coalesce(F.sum("credit_value"), F.lit(0)).cast("decimal(38,2)").alias("total_credit"),
@@ -232,16 +233,26 @@ def load_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
         counts.processed == 0 or counts.rejected > counts.processed * specs.REFUSE_ERROR_SHARE)
     appended = staged.where(F.col(STATUS) == ACCEPTED).select(*LEDGER_NAMES)
     if counts.accepted and not refused:
-        out = store.commit_segment(table, f"{path}/{STATUS}={ACCEPTED}", LEDGER_NAMES, append=True)
+        out = store.commit_segment(table, f"{path}/{STATUS}={ACCEPTED}", LEDGER_NAMES, append=True,
+                                   schema=appended.schema)
     else:
         out = store.read(table) if store.exists(table) else None
         appended = appended.limit(0)
-    quarantine = staged.where(F.col(STATUS) == REJECTED).select("source_file", "row_no", "reasons")
     period_rows = lg.period_suffix_count(out, period_suffix) if out is not None else None
     return LedgerLoadResult(appended, out, quarantine, totals,
                             _summary(store, counts, not refused), period_rows)
 
 
+def _quarantine_once(store: TableStore, table: str, staged: DataFrame) -> None:
+    """Add the rejected lines that the table's quarantine does not hold yet."""
+    quarantine = f"{table}_quarantine"
+    rejected = staged.where(F.col(STATUS) == REJECTED).select("source_file", "row_no", "reasons")
+    if store.exists(quarantine):
+        rejected = rejected.join(store.read(quarantine), rejected.columns, "left_anti")
+    if not rejected.isEmpty():
+        store.append(quarantine, rejected)
+
+
 def catch_up_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
                     table: str = "ledger") -> DataFrame:
     """Append only the accepted lines that the stored ledger does not hold yet; returns them.
@@ -251,21 +262,47 @@ def catch_up_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
     checked = _checked_lines(export, catalog)
     path, _ = _stage(store, table, checked)
     staged = _read_stage(store, path, checked.drop("accepted").withColumn(STATUS, F.lit("")))
-    quarantine = f"{table}_quarantine"
-    rejected = staged.where(F.col(STATUS) == REJECTED).select("source_file", "row_no", "reasons")
-    if store.exists(quarantine):
-        rejected = rejected.join(store.read(quarantine), rejected.columns, "left_anti")
-    if not rejected.isEmpty():
-        store.append(quarantine, rejected)
+    _quarantine_once(store, table, staged)
     rows = lg.missing_rows(staged.where(F.col(STATUS) == ACCEPTED), store.read(table))
     segment = store.staging_path(table)
     rows.write.parquet(segment)
     appended = store.spark.read.schema(rows.schema).parquet(segment)
     if not appended.isEmpty():
-        store.commit_segment(table, segment, LEDGER_NAMES, append=True)
+        store.commit_segment(table, segment, LEDGER_NAMES, append=True, schema=rows.schema)
     return appended
 
 
+def restate_ledger(export: DataFrame, catalog: DataFrame, store: TableStore, period: str,
+                   table: str = "ledger") -> DataFrame:
+    """Replace the stored lines of one accounting period (``period`` as in period_sort) by the
+    accepted lines that a corrected export has for it; returns the whole ledger.
+
+    Old and new lines change places in one commit. Without a corrected line the ledger stays
+    as it was. A line that several files deliver goes in as often as the file that holds it
+    most often does. Only the segments that hold lines of the period are written anew, so a
+    ledger that is loaded month by month is mostly left in place.
+    """
+    checked = _checked_lines(export, catalog).where(~F.col("accepted") | (F.col("period_sort") == period))
+    path, counts = _stage(store, table, checked)
+    staged = _read_stage(store, path, checked.drop("accepted").withColumn(STATUS, F.lit("")))
+    _quarantine_once(store, table, staged)
+    ledger = store.read(table)
+    if not counts.accepted:
+        return ledger
+    lines = lg.missing_rows(staged.where(F.col(STATUS) == ACCEPTED), ledger.limit(0))
+    corrected = store.staging_path(table)
+    lines.write.parquet(corrected)
+    touched = store.segments_with(table, F.col("period_sort") == period)
+    segments = [s for s in store.current(table)[1] if s not in touched]
+    if touched:
+        others = store.staging_path(table)
+        (store.read_segments(table, touched).where(~F.col("period_sort").eqNullSafe(period))
+         .write.parquet(others))
+        segments.append(others)
+    store.commit_segments(table, [*segments, corrected], LEDGER_NAMES, lines.schema)
+    return store.read(table)
+
+
 # ---------------------------------------------------------------------------
 # Budget cycle
 # ---------------------------------------------------------------------------

@@ -165,6 +165,13 @@ def ledger_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.catch_up_ledger(_export(spark, folder), load(spark, folder, "column_catalog"), store)
 
 
+def ledger_restatement(spark: SparkSession, folder: str, period: str = "202501") -> DataFrame:
+    """Restatement job: the export's lines of ``period`` replace those stored for it; returns
+    the whole ledger afterwards."""
+    store = _store_with_ledger(spark, folder, "ledger_restatement")
+    return jobs.restate_ledger(_export(spark, folder), load(spark, folder, "column_catalog"), store, period)
+
+
 # --- stored ledger reports ------------------------------------------------------------
 
 def count_period_suffix(spark: SparkSession, folder: str, suffix: str = "25") -> DataFrame:

@@ -150,6 +150,17 @@ missing AS (SELECT d.*, d.due - COALESCE(h.held, 0) AS times FROM due d LEFT JOI
 SELECT {', '.join(LEDGER_NAMES)} FROM (SELECT *, unnest(range(times)) FROM missing WHERE times > 0)
 """
 
+LEDGER_RESTATEMENT_SQL = f"""
+WITH {CHECKED},
+per_file AS (SELECT source_file, {', '.join(LEDGER_NAMES)}, count(*) AS n FROM flagged
+             WHERE accepted AND period_sort = '202501' GROUP BY ALL),
+corrected AS (SELECT {', '.join(LEDGER_NAMES)}, max(n) AS times FROM per_file GROUP BY ALL)
+SELECT {', '.join(LEDGER_NAMES)} FROM ledger
+WHERE period_sort IS DISTINCT FROM '202501' OR NOT EXISTS (SELECT 1 FROM corrected)
+UNION ALL
+SELECT {', '.join(LEDGER_NAMES)} FROM (SELECT *, unnest(range(times)) FROM corrected)
+"""
+
 PARSE_AMOUNT_SQL = f"""
 WITH {LINES},
 v AS (SELECT source_file, row_no, {amount_value('debit_accounted_amount')} AS debit_value,
@@ -300,6 +311,7 @@ QUERIES = {
     "ledger_load": LEDGER_LOAD_SQL,
     "append_load": APPEND_LOAD_SQL,
     "ledger_catch_up": LEDGER_CATCH_UP_SQL,
+    "ledger_restatement": LEDGER_RESTATEMENT_SQL,
     "parse_amount": PARSE_AMOUNT_SQL,
     "repair_code": REPAIR_CODE_SQL,
     "split_period": SPLIT_PERIOD_SQL,

@@ -22,7 +22,7 @@ import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -105,6 +105,19 @@ class TableStore:
             out = out.select(*columns) if columns else out
         return out
 
+    def segments_with(self, name: str, condition: Column) -> list[str]:
+        """Segments of ``name``'s latest version that hold a row that meets ``condition``."""
+        segments = self.current(name)[1]
+        data = f"{self._table_dir(name)}/data/"
+        own = [s for s in segments if s.startswith(data)]
+        found = {s for s in segments if s not in own and not self.read_segments(name, [s]).where(condition).isEmpty()}
+        if own:
+            # One scan for all: a row's file tells its segment.
+            folder = F.regexp_extract(F.input_file_name(), r"/data/([0-9a-f]{32}.*)/[^/]*$", 1)
+            folders = [r[0] for r in self.read_segments(name, own).where(condition).select(folder).distinct().collect()]
+            found.update(s for s in own if any(f"{f}/".startswith(f"{s[len(data):]}/") for f in folders))
+        return [s for s in segments if s in found]
+
     def _commit(self, name: str, version: int, segments: list[str],
                 columns: list[str] | None = None, schema: str | None = None) -> None:
         schema = schema or self._schemas.get(name)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import specs
 from ledgerloom.operators import ledger as lg
-from ledgerloom.plans import jobs
+from ledgerloom.plans import expense, jobs
 from ledgerloom.sinks.store import job_store
 
 
@@ -124,6 +124,42 @@ def test_ledger_refusal_gate_keeps_old_rows(spark):
     assert result.quarantine.count() == 3
 
 
+def test_restatement_replaces_one_period(spark):
+    store = job_store(spark, "ledger-restate")
+    for first, period in ((14, "Jan-25"), (24, "Feb-25"), (34, "Mar-25")):
+        jobs.load_ledger(export(spark, [line(first + k, debit=str(k + 1), period=period) for k in range(5)]),
+                         catalog(spark), store)
+    before = store.current("ledger")[1]
+    table = store.read("ledger")
+    assert table._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+
+    # made-up correction: a repeated line, the same file under another name, one line too large
+    lines = [line(14, "7", period="Feb-25"), line(15, "7", period="Feb-25"), line(16, "8", period="Feb-25"),
+             line(17, "9", period="Jan-25"), line(18, "1" * 30, period="Feb-25")]
+    corrected = export(spark, lines + [("copy.xlsx", *row[1:]) for row in lines])
+    for _ in range(2):  # a second run changes nothing
+        table = jobs.restate_ledger(corrected, catalog(spark), store, "202502")
+        assert sorted((r.period_sort, int(r.debit_accounted_amount)) for r in table.collect()) == sorted(
+            [(p, k) for p in ("202501", "202503") for k in range(1, 6)] + [("202502", k) for k in (7, 7, 8)])
+        assert {before[0], before[2]} < set(store.current("ledger")[1])  # other months' files stay in place
+        assert store.read("ledger_quarantine").count() == 2
+    version = store.current("ledger")[0]
+    assert jobs.restate_ledger(corrected, catalog(spark), store, "202507").count() == 13
+    assert store.current("ledger")[0] == version
+
+
+def test_refused_refresh_is_reported(spark, tmp_path):
+    # made-up sheet whose rows mostly carry account codes that are too long
+    sheet(spark, 10, 6).write.parquet(str(tmp_path / "expense_sheet.parquet"))
+    catalog(spark).write.parquet(str(tmp_path / "column_catalog.parquet"))
+    schema = ", ".join(f"{n} {t}" for n, t in specs.EXPENSE_COLUMNS)
+    spark.createDataFrame([tuple([None] * len(specs.EXPENSE_COLUMNS))] * 3, schema).write.parquet(
+        str(tmp_path / "expense.parquet"))
+    report = expense.refresh_summary(spark, str(tmp_path)).first()
+    assert (report.processed, report.inserted, report.errors) == (10, 0, 6)
+    assert (report.success_pct, report.ok, report.stored_rows) == (0.0, False, 3)
+
+
 def _existing_ledger(spark, root):
     path = f"{root}/existing-ledger"
     schema = ", ".join(f"{n} {t}" for n, t in specs.LEDGER_COLUMNS)
