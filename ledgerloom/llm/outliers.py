@@ -26,7 +26,8 @@ CORE = 0.75  # share of a group's documents that the estimate rests on
 CORE_SCALE = 1.41
 CUTOFF = 37.0  # squared distance that one of a million normal vectors exceeds
 STEPS = 4
-SMALLEST_GROUP = 200  # documents; smaller groups are judged with others of their language
+GROUPS = ("lang", "source")
+PRIOR = 50  # documents' worth of the wider group's estimate that counts in a group's own
 SENT_GROUPS = 50_000  # up to so many groups, their estimates are sent to all tasks
 
 
@@ -76,21 +77,10 @@ def with_statistics(docs: DataFrame) -> DataFrame:
                         | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))))
 
 
-def grouped(rows: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Add ``part``: language and source, or less where that leaves too few documents.
-
-    Also returns how to join a table with one row for each part. It is broadcast as long as
-    there are at most SENT_GROUPS, so that no document moves; beyond that, Spark decides.
-    """
-    sizes = stable(rows.groupBy("lang", "source").agg(F.count("*").alias("n")))
-    sent = F.broadcast if sizes.count() <= SENT_GROUPS else lambda table: table
-    languages = sizes.filter(F.col("n") < SMALLEST_GROUP).groupBy(F.col("lang").alias("l")).agg(F.sum("n").alias("rest"))
-    name = F.when(F.col("n") >= SMALLEST_GROUP, F.to_json(F.array("lang", "source"))).when(
-        F.col("rest") >= SMALLEST_GROUP, F.to_json(F.array("lang"))).otherwise("")
-    parts = sizes.join(languages, F.col("lang").eqNullSafe(F.col("l")), "left").select(
-        F.col("lang").alias("l"), F.col("source").alias("s"), name.alias("part"))
-    same = F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))
-    return rows.join(sent(parts), same).drop("l", "s"), sent
+def part(level: int) -> Column:
+    """Name of a document's group at ``level``: all documents, its language, or its language
+    and source."""
+    return F.to_json(F.array(*(F.col(f"row.{c}") for c in GROUPS[:level]))) if level else F.lit("")
 
 
 def squared_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -107,51 +97,81 @@ def squared_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return joined.withColumn("distance", sum(x * x for x in solved)).select(*rows.columns, "distance")
 
 
-def estimate(core: DataFrame) -> DataFrame:
-    """Mean of each part's rows and the triangular root of their covariance, by Cholesky's
-    method."""
+def estimate(core: DataFrame, wider: DataFrame | None) -> DataFrame:
+    """Mean of each part's rows, their covariance and its triangular root, by Cholesky's
+    method. PRIOR documents that scatter as ``wider`` says are added to every part's own."""
     names = list(STATISTICS)
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    found = core.groupBy("part").agg(
+    found = core.groupBy("part", "wider").agg(
+        (F.count("*") / (F.count("*") + (0 if wider is None else PRIOR))).alias("own"),
         *(F.avg(name).alias(f"mean{i}") for i, name in enumerate(names)),
         *(F.covar_pop(names[i], names[j]).alias(f"cov{i}{j}") for i, j in pairs))
+    if wider is not None:
+        usual = wider.select(F.col("part").alias("wider"), *(F.col(c).alias(f"usual_{c}") for c in wider.columns if c[:3] in ("mea", "cov")))
+
+        def mixed(name: str) -> Column:
+            return F.col("own") * F.col(name) + (1 - F.col("own")) * F.col(f"usual_{name}")
+
+        def apart(i: int) -> Column:
+            return F.col(f"mean{i}") - F.col(f"usual_mean{i}")
+
+        found = found.join(usual, "wider").select(
+            "part", *(mixed(f"mean{i}").alias(f"mean{i}") for i in range(len(names))),
+            *((mixed(f"cov{i}{j}") + F.col("own") * (1 - F.col("own")) * apart(i) * apart(j)).alias(f"cov{i}{j}") for i, j in pairs))
     for i, j in pairs:
         rest = F.col(f"cov{i}{j}") * CORE_SCALE + (STATISTICS[names[i]] ** 2 if i == j else 0.0)
         for k in range(j):
             rest = rest - F.col(f"root{i}{k}") * F.col(f"root{j}{k}")
         found = found.withColumn(f"root{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"root{j}{j}"))
-    return stable(found.drop(*(f"cov{i}{j}" for i, j in pairs)))
+    return stable(found.drop("own", "wider"))
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Statistics of every row of ``docs``, with ``base_failed`` and ``kept``.
+def core_estimates(vectors: DataFrame, wider: DataFrame | None, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Estimate of every part from the share CORE of its documents that scatter least.
 
-    Null languages and sources are groups of their own. The estimates start from the
-    documents closest to the part's medians; each step then takes those closest to the
-    last estimate, which never increases the determinant of the covariance.
+    The search starts from the documents closest to the part's medians; each step then takes
+    those closest to the last estimate, which never increases the determinant of the
+    covariance.
     """
-    rows = stable(with_statistics(docs))
-    usual = F.sum("word_chars") / F.sum("n_words")
-    parts, sent = grouped(rows.filter(~F.col("base_failed")))
-    means = stable(parts.groupBy("part").agg(usual.alias("usual")))
-    # Shares are taken as if the text had some more ordinary words, for short texts' sake.
-    words = F.col("n_words")
-    vectors = stable(parts.join(sent(means), "part").select(
-        "doc_id", "part", F.struct(*rows.columns).alias("row"), F.log1p(words).alias("length"),
-        ((F.col("word_chars") - F.col("usual") * words) / (words + 100)).alias("word_length"),
-        *((F.col(c) / (words + 20)).alias(name) for c, name in (
-            ("n_symbols", "symbols"), ("n_dup_lines", "repeated_lines"), ("n_repeat_words", "repeated_words")))))
     quarters = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     middle = stable(vectors.groupBy("part").agg(
         *(F.percentile(F.round(name, 3), quarters).alias(f"q{i}") for i, name in enumerate(STATISTICS))))
     distant = vectors.join(sent(middle), "part").withColumn("distance", sum(
         F.abs(F.col(name) - F.col(f"q{i}")[1]) / (F.col(f"q{i}")[2] - F.col(f"q{i}")[0] + least)
         for i, (name, least) in enumerate(STATISTICS.items()))).select(*vectors.columns, "distance")
+    # Rounded logarithms take few different values, so a part of any size is counted in little memory.
+    rank = F.round(F.log1p("distance"), 3)
     for _ in range(STEPS):
-        limits = stable(distant.groupBy("part").agg(F.percentile(F.round("distance", 2), F.lit(CORE)).alias("limit")))
-        estimates = estimate(distant.join(sent(limits), "part").filter(F.round("distance", 2) <= F.col("limit")))
+        limits = distant.groupBy("part").agg(F.percentile(rank, F.lit(CORE)).alias("limit"))
+        estimates = estimate(distant.join(sent(limits), "part").filter(rank <= F.col("limit")), wider)
         distant = squared_distance(vectors, sent(estimates))
-    judged = distant.select("row.*", (F.col("distance") <= CUTOFF).alias("kept"), "distance")
+    return estimates
+
+
+def judge(docs: DataFrame) -> DataFrame:
+    """Statistics of every row of ``docs``, with ``base_failed`` and ``kept``.
+
+    Documents are judged with those of the same language and source; null languages and
+    sources are groups of their own. The fewer documents a group has, the more its estimate
+    leans on that of its language, and this one on that of all documents.
+    """
+    rows = stable(with_statistics(docs))
+    passed = rows.filter(~F.col("base_failed"))
+    # Estimates are sent to all tasks as long as there are few groups; beyond that, Spark decides.
+    sent = F.broadcast if passed.select(*GROUPS).distinct().count() <= SENT_GROUPS else lambda table: table
+    means = stable(passed.groupBy(F.col("lang").alias("l")).agg((F.sum("word_chars") / F.sum("n_words")).alias("usual")))
+    # Shares are taken as if the text had some more ordinary words, for short texts' sake.
+    words = F.col("n_words")
+    vectors = stable(passed.join(sent(means), F.col("lang").eqNullSafe(F.col("l"))).select(
+        F.struct(*rows.columns).alias("row"), F.log1p(words).alias("length"),
+        ((F.col("word_chars") - F.col("usual") * words) / (words + 100)).alias("word_length"),
+        *((F.col(c) / (words + 20)).alias(name) for c, name in (
+            ("n_symbols", "symbols"), ("n_dup_lines", "repeated_lines"), ("n_repeat_words", "repeated_words")))))
+    estimates = None
+    for level in range(len(GROUPS) + 1):
+        parted = vectors.withColumns({"part": part(level), "wider": part(max(level - 1, 0))})
+        estimates = core_estimates(parted, estimates, sent)
+    judged = squared_distance(parted, sent(estimates)).select("row.*", (F.col("distance") <= CUTOFF).alias("kept"), "distance")
     return judged.unionByName(rows.filter("base_failed").select("*", F.lit(False).alias("kept"),
                                                                 F.lit(None).cast("double").alias("distance")))
 

@@ -263,6 +263,35 @@ def test_quality_rules(odd, corpus, monkeypatch):
     assert {i: r.kept for i, r in by_id(outliers.judge(corpus)).items()} == kept
 
 
+def test_small_groups_lean_on_wider_ones(spark):
+    rng = np.random.default_rng(3)
+    names = list(outliers.STATISTICS)
+    # As many documents in the wider group as count in a small one's estimate.
+    wide, own = rng.normal(size=(outliers.PRIOR, 5)), rng.normal(2, 3, size=(7, 5))
+
+    def table(rows, part):
+        return spark.createDataFrame([(part, "all", *map(float, row)) for row in rows], ", ".join(["part string, wider string", *(f"{n} double" for n in names)]))
+
+    found = outliers.estimate(table(own, "small"), outliers.estimate(table(wide, "all"), None)).first()
+    both = np.concatenate([wide, own])
+    spread = np.cov(both.T, bias=True) * outliers.CORE_SCALE + np.diag([least ** 2 for least in outliers.STATISTICS.values()])
+    root = np.linalg.cholesky(spread)
+    assert [found[f"mean{i}"] for i in range(5)] == pytest.approx(both.mean(axis=0))
+    assert [found[f"root{i}{j}"] for i in range(5) for j in range(i + 1)] == pytest.approx([root[i, j] for i in range(5) for j in range(i + 1)])
+
+
+def test_a_source_is_judged_by_its_own_habits(spark):
+    # Made-up texts: one small source always uses symbols, the others never do.
+    def text(k, symbols):
+        return " ".join(f"word{(7 * k + i) % 997}" for i in range(60 + k % 40)) + " #" * symbols
+
+    rows = [(k, text(k, 0), "en", "plain") for k in range(300)]
+    rows += [(1000 + k, text(k, 12 + k % 5), "en", "code") for k in range(60)]
+    rows += [(2000, text(1, 14), "en", "plain"), (2001, text(1, 0), "en", None), (2002, text(2, 0), None, None)]
+    got = by_id(outliers.judge(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")))
+    assert [k for k, r in got.items() if not r.kept] == [2000] and len(got) == len(rows)
+
+
 def test_packing(odd):
     from tokenizers import Tokenizer
 
