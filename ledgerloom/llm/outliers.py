@@ -8,6 +8,7 @@ these, by Mahalanobis distance, are rejected. Everything here is a Spark express
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ FEWEST_WORDS, MOST_REPEATED = 10, 20  # words; per cent of the words
 # The compared statistics and the least standard deviation that is taken for each, so that
 # a source where hardly any document has symbols doesn't reject the first one that does.
 STATISTICS = {"length": 0.5, "word_length": 0.15, "symbols": 0.02, "repeated_lines": 0.02, "repeated_words": 0.03}
+PAIRS = [(i, j) for i in range(len(STATISTICS)) for j in range(i + 1)]
 CORE = 0.75  # share of a group's documents that the estimate rests on
 # The covariance of the nearest three quarters of five normal variables is too small by this
 # factor: 0.75 / P(chi2(7) <= quantile(chi2(5), 0.75)).
@@ -77,74 +79,77 @@ def with_statistics(docs: DataFrame) -> DataFrame:
                         | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))))
 
 
-def part(level: int) -> Column:
-    """Name of a document's group at ``level``: all documents, its language, or its language
-    and source."""
-    return F.to_json(F.array(*(F.col(f"row.{c}") for c in GROUPS[:level]))) if level else F.lit("")
+def groups() -> Column:
+    """The groups that a document belongs to: all documents, its language, and its language
+    and source. Each comes with its level and with the group that it is a part of."""
+    names = [F.to_json(F.array(*GROUPS[:level])) if level else F.lit("") for level in range(len(GROUPS) + 1)]
+    return F.array(*(F.struct(F.lit(level).alias("level"), name.alias("part"), names[max(level - 1, 0)].alias("wider"))
+                     for level, name in enumerate(names)))
 
 
 def squared_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add ``distance``, the squared Mahalanobis distance from the part's estimate. It is
     the length of the solution of a triangular system, whose matrix ``estimates`` holds."""
-    solved: list[Column] = []
     joined = rows.join(estimates, "part")
     for i, name in enumerate(STATISTICS):
-        rest = F.col(name) - F.col(f"mean{i}")
-        for j in range(i):
-            rest = rest - F.col(f"root{i}{j}") * F.col(f"solved{j}")
-        joined = joined.withColumn(f"solved{i}", rest / F.col(f"root{i}{i}"))
-        solved.append(F.col(f"solved{i}"))
-    return joined.withColumn("distance", sum(x * x for x in solved)).select(*rows.columns, "distance")
+        rest = "".join(f" - root{i}{j} * solved{j}" for j in range(i))
+        joined = joined.withColumn(f"solved{i}", F.expr(f"({name} - mean{i}{rest}) / root{i}{i}"))
+    return joined.selectExpr(*rows.columns, " + ".join(f"solved{i} * solved{i}" for i in range(len(STATISTICS))) + " AS distance")
 
 
-def estimate(core: DataFrame, wider: DataFrame | None) -> DataFrame:
-    """Mean of each part's rows, their covariance and its triangular root, by Cholesky's
-    method. PRIOR documents that scatter as ``wider`` says are added to every part's own."""
+def moments(core: DataFrame) -> DataFrame:
+    """Number, mean and covariance of each part's rows."""
     names = list(STATISTICS)
-    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    found = core.groupBy("part", "wider").agg(
-        (F.count("*") / (F.count("*") + (0 if wider is None else PRIOR))).alias("own"),
-        *(F.avg(name).alias(f"mean{i}") for i, name in enumerate(names)),
-        *(F.covar_pop(names[i], names[j]).alias(f"cov{i}{j}") for i, j in pairs))
-    if wider is not None:
-        usual = wider.select(F.col("part").alias("wider"), *(F.col(c).alias(f"usual_{c}") for c in wider.columns if c[:3] in ("mea", "cov")))
-
-        def mixed(name: str) -> Column:
-            return F.col("own") * F.col(name) + (1 - F.col("own")) * F.col(f"usual_{name}")
-
-        def apart(i: int) -> Column:
-            return F.col(f"mean{i}") - F.col(f"usual_mean{i}")
-
-        found = found.join(usual, "wider").select(
-            "part", *(mixed(f"mean{i}").alias(f"mean{i}") for i in range(len(names))),
-            *((mixed(f"cov{i}{j}") + F.col("own") * (1 - F.col("own")) * apart(i) * apart(j)).alias(f"cov{i}{j}") for i, j in pairs))
-    for i, j in pairs:
-        rest = F.col(f"cov{i}{j}") * CORE_SCALE + (STATISTICS[names[i]] ** 2 if i == j else 0.0)
-        for k in range(j):
-            rest = rest - F.col(f"root{i}{k}") * F.col(f"root{j}{k}")
-        found = found.withColumn(f"root{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"root{j}{j}"))
-    return stable(found.drop("own", "wider"))
-
-
-def core_estimates(vectors: DataFrame, wider: DataFrame | None, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return core.groupBy("level", "part", "wider").agg(
+        F.count("*").alias("n"), *(F.expr(f"avg({name}) AS mean{i}") for i, name in enumerate(names)),
+        *(F.expr(f"covar_pop({names[i]}, {names[j]}) AS cov{i}{j}") for i, j in PAIRS))
+
+
+def leaning(own: DataFrame, wider: DataFrame) -> DataFrame:
+    """The moments ``own`` after PRIOR documents that scatter as the ``wider`` part says are
+    added to every part."""
+    names = [*(f"mean{i}" for i in range(len(STATISTICS))), *(f"cov{i}{j}" for i, j in PAIRS)]
+    usual = wider.selectExpr("part AS wider", *(f"{name} AS usual_{name}" for name in names))
+    mixed = {name: f"share * {name} + (1 - share) * usual_{name}" for name in names}
+    for i, j in PAIRS:  # parts whose means lie apart scatter more together than each by itself
+        mixed[f"cov{i}{j}"] += f" + share * (1 - share) * (mean{i} - usual_mean{i}) * (mean{j} - usual_mean{j})"
+    return (own.withColumn("share", F.col("n") / (F.col("n") + PRIOR)).join(usual, "wider")
+            .selectExpr("level", "part", "wider", "n", *(f"{value} AS {name}" for name, value in mixed.items())))
+
+
+def with_roots(found: DataFrame) -> DataFrame:
+    """``part``, its mean and the triangular root of its covariance, by Cholesky's method."""
+    least = list(STATISTICS.values())
+    for i, j in PAIRS:
+        rest = f"cov{i}{j} * {CORE_SCALE}D" + "".join(f" - root{i}{k} * root{j}{k}" for k in range(j))
+        found = found.withColumn(f"root{i}{j}", F.expr(f"sqrt({rest} + {least[i] ** 2}D)" if i == j else f"({rest}) / root{j}{j}"))
+    return found.select("part", *(c for c in found.columns if c.startswith(("mean", "root"))))
+
+
+def core_estimates(vectors: DataFrame, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Estimate of every part from the share CORE of its documents that scatter least.
 
     The search starts from the documents closest to the part's medians; each step then takes
     those closest to the last estimate, which never increases the determinant of the
-    covariance.
+    covariance. All parts, narrow and wide, take each step together.
     """
+    rows = vectors.select(F.explode("groups").alias("group"), *STATISTICS).select("group.*", *STATISTICS)
     quarters = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    middle = stable(vectors.groupBy("part").agg(
+    middle = stable(rows.groupBy("part").agg(
         *(F.percentile(F.round(name, 3), quarters).alias(f"q{i}") for i, name in enumerate(STATISTICS))))
-    distant = vectors.join(sent(middle), "part").withColumn("distance", sum(
+    distant = rows.join(sent(middle), "part").withColumn("distance", sum(
         F.abs(F.col(name) - F.col(f"q{i}")[1]) / (F.col(f"q{i}")[2] - F.col(f"q{i}")[0] + least)
-        for i, (name, least) in enumerate(STATISTICS.items()))).select(*vectors.columns, "distance")
+        for i, (name, least) in enumerate(STATISTICS.items()))).select(*rows.columns, "distance")
     # Rounded logarithms take few different values, so a part of any size is counted in little memory.
     rank = F.round(F.log1p("distance"), 3)
     for _ in range(STEPS):
         limits = distant.groupBy("part").agg(F.percentile(rank, F.lit(CORE)).alias("limit"))
-        estimates = estimate(distant.join(sent(limits), "part").filter(rank <= F.col("limit")), wider)
-        distant = squared_distance(vectors, sent(estimates))
+        own = stable(moments(distant.join(sent(limits), "part").filter(rank <= F.col("limit"))))
+        levels = [own.filter("level = 0")]
+        for level in range(1, len(GROUPS) + 1):
+            levels.append(leaning(own.filter(F.col("level") == level), levels[-1]))
+        estimates = stable(with_roots(reduce(DataFrame.unionByName, levels)))
+        distant = squared_distance(rows, sent(estimates))
     return estimates
 
 
@@ -163,15 +168,13 @@ def judge(docs: DataFrame) -> DataFrame:
     # Shares are taken as if the text had some more ordinary words, for short texts' sake.
     words = F.col("n_words")
     vectors = stable(passed.join(sent(means), F.col("lang").eqNullSafe(F.col("l"))).select(
-        F.struct(*rows.columns).alias("row"), F.log1p(words).alias("length"),
+        F.struct(*rows.columns).alias("row"), groups().alias("groups"), F.log1p(words).alias("length"),
         ((F.col("word_chars") - F.col("usual") * words) / (words + 100)).alias("word_length"),
         *((F.col(c) / (words + 20)).alias(name) for c, name in (
             ("n_symbols", "symbols"), ("n_dup_lines", "repeated_lines"), ("n_repeat_words", "repeated_words")))))
-    estimates = None
-    for level in range(len(GROUPS) + 1):
-        parted = vectors.withColumns({"part": part(level), "wider": part(max(level - 1, 0))})
-        estimates = core_estimates(parted, estimates, sent)
-    judged = squared_distance(parted, sent(estimates)).select("row.*", (F.col("distance") <= CUTOFF).alias("kept"), "distance")
+    narrowest = vectors.withColumn("part", F.element_at("groups", -1)["part"])
+    judged = (squared_distance(narrowest, sent(core_estimates(vectors, sent)))
+              .select("row.*", (F.col("distance") <= CUTOFF).alias("kept"), "distance"))
     return judged.unionByName(rows.filter("base_failed").select("*", F.lit(False).alias("kept"),
                                                                 F.lit(None).cast("double").alias("distance")))
 

@@ -269,10 +269,12 @@ def test_small_groups_lean_on_wider_ones(spark):
     # As many documents in the wider group as count in a small one's estimate.
     wide, own = rng.normal(size=(outliers.PRIOR, 5)), rng.normal(2, 3, size=(7, 5))
 
-    def table(rows, part):
-        return spark.createDataFrame([(part, "all", *map(float, row)) for row in rows], ", ".join(["part string, wider string", *(f"{n} double" for n in names)]))
+    def moments(rows, level, part):
+        return outliers.moments(spark.createDataFrame(
+            [(level, part, "all", *map(float, row)) for row in rows],
+            ", ".join(["level int, part string, wider string", *(f"{n} double" for n in names)])))
 
-    found = outliers.estimate(table(own, "small"), outliers.estimate(table(wide, "all"), None)).first()
+    found = outliers.with_roots(outliers.leaning(moments(own, 1, "small"), moments(wide, 0, "all"))).first()
     both = np.concatenate([wide, own])
     spread = np.cov(both.T, bias=True) * outliers.CORE_SCALE + np.diag([least ** 2 for least in outliers.STATISTICS.values()])
     root = np.linalg.cholesky(spread)
