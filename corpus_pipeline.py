@@ -2,7 +2,8 @@
 
 Each stage takes (session, documents, folder of tables) and works on all that the one
 before it kept. ``run`` writes every stage's result to the shared folder and goes on from
-there, so a lost executor costs one stage's work at most.
+there, so a lost executor costs one stage's work at most. A stage's result is removed once
+the next one is written, so that only the last stays.
 """
 
 from __future__ import annotations
@@ -76,11 +77,19 @@ STAGES = [
 ]
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder from the store that Spark reads it from."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
     base = f"{shared_dir(spark).rstrip('/')}/ledgerloom/corpus-{uuid.uuid4().hex}"
     docs = documents(spark, folder)
     for number, (_, stage) in enumerate(STAGES):
         path = f"{base}/{number}"
         stage(spark, docs, folder).write.parquet(path)
+        if number:
+            remove(spark, f"{base}/{number - 1}")
         docs = spark.read.parquet(path)
     return docs
