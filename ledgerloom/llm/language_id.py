@@ -57,15 +57,20 @@ def text_blocks(texts: Iterable[str], size: int = 1 << 20) -> Iterator[tuple[np.
         yield block()
 
 
-def train(docs: DataFrame, per_language: int = 5000, smoothing: float = 0.1) -> LanguageModel:
+def train(docs: DataFrame, per_language: int = 5000, smoothing: float = 0.1, most_languages: int = 200) -> LanguageModel:
     """Learn from the text of documents whose ``lang`` is known.
 
     At most about ``per_language`` documents of each language are read, chosen by a hash
     of their text; the shares of the languages are counted over all of them. Rows
     without a text or a language teach nothing.
+
+    The driver holds 2 ** BITS numbers for each language. More than ``most_languages``
+    different values of ``lang`` are an error: such a column hardly names languages.
     """
     known = docs.select("text", "lang").filter("text is not null and lang is not null")
-    shares = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}
+    shares = {row.lang: row["count"] for row in known.groupBy("lang").count().limit(most_languages + 1).collect()}
+    if len(shares) > most_languages:
+        raise ValueError(f"lang has more than {most_languages} different values; clean the column or raise most_languages")
     languages = sorted(shares)
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((0, 1 << BITS)))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import documents, held_out, per_text, pieces, sampled
+from ledgerloom.operators.ordering import stable
 from ledgerloom.sources.tables import load
 
 BITS = 17  # character trigrams are hashed into 2 ** BITS columns
@@ -90,12 +91,14 @@ def fit_probability(margins: np.ndarray, labels: np.ndarray, steps: int = 50) ->
     return max(float(fit[0]), 0.0), float(fit[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, at_most: int = 8000, cost: float = 0.01) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, at_most: int = 8000, cost: float = 0.01,
+          most_columns: int = 50_000_000) -> QualityModel:
     """Learn ``labels.quality`` (0 or 1) from the texts of labelled documents.
 
-    About ``at_most`` labelled documents are used, chosen by a hash of doc_id; this bounds
-    what the driver receives, a list of column numbers for each. A fifth of them sets
-    the probabilities. Documents without a text count as empty ones. With one label only,
+    About ``at_most`` labelled documents are used, chosen by a hash of doc_id. The driver
+    receives a list of column numbers for each; should these be more than ``most_columns``
+    in all, as with very long texts, it takes fewer documents. A fifth of them sets the
+    probabilities. Documents without a text count as empty ones. With one label only,
     or none, every score is that label's share (0.5 for none).
     """
     known = labels.select("doc_id", "quality").filter("doc_id is not null and quality in (0, 1)")
@@ -105,9 +108,15 @@ def train(docs: DataFrame, labels: DataFrame, at_most: int = 8000, cost: float =
         seen = np.zeros(COLUMNS, bool)
         return pd.DataFrame({"columns": [indicators(text, seen) for text in texts]})
 
-    found = (docs.select("doc_id", "text").join(chosen, "doc_id")
-             .withColumn("found", per_text(columns, "columns array<int>")(F.col("text")))
-             .select("doc_id", "quality", "found.columns").toPandas().sort_values("doc_id", ignore_index=True))
+    known = stable(docs.select("doc_id", "text").join(chosen, "doc_id")
+                   .withColumn("found", per_text(columns, "columns array<int>")(F.col("text")))
+                   .select("doc_id", "quality", "found.columns"))
+    total = known.agg(F.sum(F.size("columns").cast("bigint"))).first()[0] or 0
+    if total > most_columns:
+        # Not the hash that chose the documents, whose values here are no longer spread evenly.
+        place = F.pmod(F.xxhash64("doc_id", F.lit("columns")), F.lit(1_000_003))
+        known = known.filter(place < int(1_000_003 * most_columns / total))
+    found = known.toPandas().sort_values("doc_id", ignore_index=True)
     rows, quality = list(found["columns"]), found["quality"].to_numpy(int) * 2 - 1
     if len(set(quality)) < 2:
         share = (quality.mean() + 1) / 2 if len(quality) else 0.5

@@ -252,6 +252,14 @@ def repeated_words(text):
     return len({k + j for k, w in enumerate(windows) if counts[w] > 1 for j in range(5)})
 
 
+def test_training_is_bounded(spark, corpus, data_root):
+    labels = spark.read.parquet(os.path.join(data_root, "sf0.001", "labels.parquet"))
+    few = quality.train(corpus, labels, most_columns=5000)
+    assert 0 < np.count_nonzero(few.weights) < np.count_nonzero(quality.train(corpus, labels).weights)
+    with pytest.raises(ValueError, match="more than 2 different"):
+        language_id.train(corpus, most_languages=2)
+
+
 def test_quality_rules(odd, corpus, monkeypatch):
     for docs in (odd.filter("doc_id != 9"), corpus, odd.limit(0)):
         texts = {r.doc_id: r.text or "" for r in docs.collect()}
