@@ -205,8 +205,8 @@ class LedgerLoadResult:
     period_rows: DataFrame
 
 
-def _checked_lines(export: DataFrame, catalog: DataFrame) -> DataFrame:
-    return lg.with_reasons(lg.candidates(export), column_rules(catalog, specs.LEDGER_TABLE)).select(
+def _checked_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    return lg.with_reasons(lines, column_rules(catalog, specs.LEDGER_TABLE)).select(
         "source_file", "row_no", *LEDGER_NAMES, "debit_value", "credit_value", "reasons", "accepted")
 
 
@@ -218,7 +218,7 @@ def load_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
     Totals cover every candidate, rejected ones included. With
     ``refuse_over_share`` the append is skipped when rejects exceed half the rows.
     """
-    checked = _checked_lines(export, catalog)
+    checked = _checked_lines(lg.candidates(export), catalog)
     path, counts = _stage(store, table, checked)
     staged = _read_stage(store, path, checked.drop("accepted").withColumn(STATUS, F.lit("")))
     quarantine = staged.where(F.col(STATUS) == REJECTED).select("source_file", "row_no", "reasons")
@@ -243,10 +243,19 @@ def load_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
                             _summary(store, counts, not refused), period_rows)
 
 
+def _stage_delivered(store: TableStore, table: str, checked: DataFrame) -> DataFrame:
+    """Write checked lines as they are read, with a number of their own in ``row``. Lines
+    delivered twice stay, so nothing is shuffled or sorted yet."""
+    path = store.staging_path(table)
+    numbered = checked.withColumn("row", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    return _read_stage(store, path, numbered)
+
+
 def _quarantine_once(store: TableStore, table: str, staged: DataFrame) -> None:
     """Add the rejected lines that the table's quarantine does not hold yet."""
     quarantine = f"{table}_quarantine"
-    rejected = staged.where(F.col(STATUS) == REJECTED).select("source_file", "row_no", "reasons")
+    rejected = staged.where(~F.col("accepted")).select("source_file", "row_no", "reasons").dropDuplicates(list(lg.LINE_KEYS))
     if store.exists(quarantine):
         rejected = rejected.join(store.read(quarantine), rejected.columns, "left_anti")
     if not rejected.isEmpty():
@@ -259,11 +268,9 @@ def catch_up_ledger(export: DataFrame, catalog: DataFrame, store: TableStore,
 
     A file delivered again, or a second run, adds neither ledger rows nor quarantined ones.
     """
-    checked = _checked_lines(export, catalog)
-    path, _ = _stage(store, table, checked)
-    staged = _read_stage(store, path, checked.drop("accepted").withColumn(STATUS, F.lit("")))
+    staged = _stage_delivered(store, table, _checked_lines(lg.delivered(export), catalog))
     _quarantine_once(store, table, staged)
-    rows = lg.missing_rows(staged.where(F.col(STATUS) == ACCEPTED), store.read(table))
+    rows = lg.missing_rows(staged.where("accepted"), store.read(table))
     segment = store.staging_path(table)
     rows.write.parquet(segment)
     appended = store.spark.read.schema(rows.schema).parquet(segment)
@@ -282,14 +289,13 @@ def restate_ledger(export: DataFrame, catalog: DataFrame, store: TableStore, per
     most often does. Only the segments that hold lines of the period are written anew, so a
     ledger that is loaded month by month is mostly left in place.
     """
-    checked = _checked_lines(export, catalog).where(~F.col("accepted") | (F.col("period_sort") == period))
-    path, counts = _stage(store, table, checked)
-    staged = _read_stage(store, path, checked.drop("accepted").withColumn(STATUS, F.lit("")))
+    checked = _checked_lines(lg.delivered(export), catalog).where(~F.col("accepted") | (F.col("period_sort") == period))
+    staged = _stage_delivered(store, table, checked)
     _quarantine_once(store, table, staged)
-    ledger = store.read(table)
-    if not counts.accepted:
+    ledger, accepted = store.read(table), staged.where("accepted")
+    if accepted.isEmpty():
         return ledger
-    lines = lg.missing_rows(staged.where(F.col(STATUS) == ACCEPTED), ledger.limit(0))
+    lines = lg.missing_rows(accepted, ledger.limit(0))
     corrected = store.staging_path(table)
     lines.write.parquet(corrected)
     touched = store.segments_with(table, F.col("period_sort") == period)

@@ -3,6 +3,9 @@ depend on the number of partitions."""
 
 import os
 
+from pyspark.sql import functions as F
+
+from ledgerloom.operators import ledger as lg
 from ledgerloom.plans import budget, expense, ledger
 
 
@@ -32,3 +35,11 @@ def test_partition_count_independence(spark, data_root):
         results.append(sorted(map(tuple, ledger.batch_subtotals(spark, folder).collect()), key=repr))
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert results[0] == results[1]
+
+
+
+def test_missing_ledger_rows_are_fetched_without_sorting_them(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    stored = spark.read.parquet(os.path.join(folder, "ledger.parquet"))
+    lines = stored.withColumns({"source_file": F.lit("a"), "row_no": F.lit(1), "row": F.monotonically_increasing_id()})
+    assert "ShuffledHashJoin [row#" in plan_text(lg.missing_rows(lines, stored))
