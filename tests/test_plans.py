@@ -43,3 +43,14 @@ def test_missing_ledger_rows_are_fetched_without_sorting_them(spark, data_root):
     stored = spark.read.parquet(os.path.join(folder, "ledger.parquet"))
     lines = stored.withColumns({"source_file": F.lit("a"), "row_no": F.lit(1), "row": F.monotonically_increasing_id()})
     assert "ShuffledHashJoin [row#" in plan_text(lg.missing_rows(lines, stored))
+
+
+def test_head_rows_ranks_only_lines_near_the_top(spark):
+    numbers = {"dense": range(14, 2000), "sparse": range(5000, 5_000_000, 5000), "short": (3, 1)}
+    rows = [(f, r) for f, rs in numbers.items() for r in rs]
+    lines = spark.createDataFrame(rows + rows[:5], "source_file string, row_no bigint")
+    head = lg.head_rows(lines, 3)
+    assert "BroadcastHashJoin" in plan_text(head).split("WindowGroupLimit")[-1]
+    assert sorted(map(tuple, head.collect())) == [
+        ("dense", 14), ("dense", 15), ("dense", 16), ("short", 1), ("short", 3),
+        ("sparse", 5000), ("sparse", 10000), ("sparse", 15000)]
