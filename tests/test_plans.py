@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cleaning import parse_date
 from ledgerloom.operators import ledger as lg
 from ledgerloom.plans import budget, expense, ledger
 
@@ -37,6 +38,12 @@ def test_partition_count_independence(spark, data_root):
     assert results[0] == results[1]
 
 
+def test_dates_are_cast_rather_than_parsed_by_format(spark):
+    texts = spark.createDataFrame([("7-sEp-25",)], "c string").repartition(1)
+    dates = texts.select(parse_date("c").cast("string"))
+    assert "gettimestamp" not in plan_text(dates).lower()
+    assert dates.first()[0] == "2025-09-07 00:00:00"
+
 
 def test_missing_ledger_rows_are_fetched_without_sorting_them(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
