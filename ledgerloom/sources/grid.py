@@ -127,7 +127,8 @@ def lines_by_header(grid: DataFrame, header_row: int, headers: dict[str, str],
     positions = header_positions(grid, header_row, headers).drop("complete")
     found = F.greatest(*[F.col(f"pos_{name}") for name in headers]) >= 0
     refusal = F.raise_error(F.concat(F.lit("none of the expected headers in sheet "), "sheet", F.lit(" of "), "source_file"))
-    rows = (grid.where(F.col("row_no") > header_row).join(positions, list(SHEET_KEYS), "left")
+    # One row for each sheet, so the wide data rows stay where they are read.
+    rows = (grid.where(F.col("row_no") > header_row).join(F.broadcast(positions), list(SHEET_KEYS), "left")
             .where(F.when(found, True).otherwise(refusal.cast("boolean"))))
     picked = rows.select("source_file", "row_no", *[cell(F.col(f"pos_{name}")).alias(name) for name in headers])
     return picked.withColumns({name: F.when(~F.col(name).isin(*tokens), F.col(name)) for name in headers})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.cleaning import parse_date
 from ledgerloom.operators import ledger as lg
 from ledgerloom.plans import budget, expense, ledger
+from ledgerloom.sources import grid as gd
 
 
 def plan_text(df):
@@ -61,3 +62,16 @@ def test_head_rows_ranks_only_lines_near_the_top(spark):
     assert sorted(map(tuple, head.collect())) == [
         ("dense", 14), ("dense", 15), ("dense", 16), ("short", 1), ("short", 3),
         ("sparse", 5000), ("sparse", 10000), ("sparse", 15000)]
+
+
+def test_sheet_rows_are_not_shuffled_to_meet_their_header(spark):
+    sheets = spark.createDataFrame([("a", "s", 1, ["L", "K"]), ("a", "s", 2, ["y", "x"])],
+                                   "source_file string, sheet string, row_no bigint, cells array<string>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = gd.lines_by_header(sheets, 1, {"k": "K", "l": "L"})
+        assert "hashpartitioning" not in plan_text(lines)
+        assert [tuple(r) for r in lines.collect()] == [("a", 2, "x", "y")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
