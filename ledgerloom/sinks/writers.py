@@ -16,8 +16,11 @@ def stored_months(df: DataFrame, path: str, names: list[str]) -> DataFrame | Non
     """The months called ``names`` that ``path`` holds, in the form of ``df``, or None before
     the first write. No other month's files are read."""
     schema = StructType([*df.schema, StructField(MONTH_FILE, StringType())])
+    chosen = F.col(MONTH_FILE).isin(names)
+    if "" in names:  # a folder name can't be empty, so Spark reads this one back as NULL
+        chosen = chosen | F.col(MONTH_FILE).isNull()
     try:
-        return df.sparkSession.read.schema(schema).parquet(path).where(F.col(MONTH_FILE).isin(names)).select(*df.columns)
+        return df.sparkSession.read.schema(schema).parquet(path).where(chosen).select(*df.columns)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
