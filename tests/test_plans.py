@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerloom import specs
 from ledgerloom.functions.cleaning import parse_date
 from ledgerloom.operators import ledger as lg
 from ledgerloom.plans import budget, expense, ledger
@@ -46,9 +47,8 @@ def test_dates_are_cast_rather_than_parsed_by_format(spark):
     assert dates.first()[0] == "2025-09-07 00:00:00"
 
 
-def test_missing_ledger_rows_are_fetched_without_sorting_them(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    stored = spark.read.parquet(os.path.join(folder, "ledger.parquet"))
+def test_missing_ledger_rows_are_fetched_without_sorting_them(spark):
+    stored = spark.range(2).select(*[F.lit(None).cast(kind).alias(name) for name, kind in specs.LEDGER_COLUMNS])
     lines = stored.withColumns({"source_file": F.lit("a"), "row_no": F.lit(1), "row": F.monotonically_increasing_id()})
     assert "ShuffledHashJoin [row#" in plan_text(lg.missing_rows(lines, stored))
 
