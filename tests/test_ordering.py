@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import ordering
 from ledgerloom.operators.ordering import running_offsets
 
 
@@ -24,3 +25,11 @@ def test_running_offsets_match_brute_force(spark):
     assert got == expected
     ungrouped = {r.f: r.offset for r in running_offsets(df.where(F.col("g") == "hot"), [], "f", "n", 4).collect()}
     assert ungrouped == {f: 3 * i for i, f in enumerate(sorted(ungrouped))}
+
+
+def test_one_row_is_kept_for_each_key(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), ("a", 2, "x"), (None, 1, "z"), (None, 1, "z")],
+                                 "file string, n int, text string")
+    kept = ordering.one_per_key(rows, ["file", "n"])
+    assert kept.columns == rows.columns
+    assert sorted(((r.file, r.n) for r in kept.collect()), key=repr) == [("a", 1), ("a", 2), (None, 1)]

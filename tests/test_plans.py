@@ -1,7 +1,10 @@
 """Physical plans: no Python in the data path, filters reach the scan, results do not
 depend on the number of partitions."""
 
+import contextlib
+import io
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -16,6 +19,14 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def longest_method(df):
+    """Bytes of the longest method generated for ``df``; the JVM compiles none of over 8,000."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("codegen")
+    return max(int(n) for n in re.findall(r"maxMethodCodeSize:([0-9]+)", text.getvalue()))
+
+
 def test_no_python_evaluation(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     for fn in (budget.plan_metrics, expense.apply_cleaning_spec, expense.update_matched,
@@ -75,3 +86,8 @@ def test_sheet_rows_are_not_shuffled_to_meet_their_header(spark):
         assert [tuple(r) for r in lines.collect()] == [("a", 2, "x", "y")]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_ledger_cleaning_is_short_enough_to_be_compiled(spark, data_root):
+    export = spark.read.parquet(os.path.join(data_root, "sf0.001", "ledger_export.parquet"))
+    assert longest_method(lg.delivered(export)) < 8000
