@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import specs
 from ledgerloom.functions.cleaning import parse_date
+from ledgerloom.operators import expense as ex
 from ledgerloom.operators import ledger as lg
 from ledgerloom.plans import budget, expense, ledger
 from ledgerloom.sources import grid as gd
@@ -91,3 +92,8 @@ def test_sheet_rows_are_not_shuffled_to_meet_their_header(spark):
 def test_ledger_cleaning_is_short_enough_to_be_compiled(spark, data_root):
     export = spark.read.parquet(os.path.join(data_root, "sf0.001", "ledger_export.parquet"))
     assert longest_method(lg.delivered(export)) < 8000
+
+
+def test_budget_cleaning_is_short_enough_to_be_compiled(spark, data_root):
+    sheet = spark.read.parquet(os.path.join(data_root, "sf0.001", "expense_sheet.parquet"))
+    assert longest_method(ex.apply_cleaning_spec(sheet)) < 8000
